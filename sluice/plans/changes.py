@@ -61,3 +61,57 @@ def ddl_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
 def ddl_latest_table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source table, the columns of its latest catalogued ``CREATE TABLE``."""
     return ddl.latest_table_schema(ddl_column_catalog(spark, data_dir))
+
+
+# Reference statements for DuckDB over the same tables.
+def _header_duckdb(name: str) -> str:
+    return f"\"values\"[list_position(list_transform(headers, lambda h: lower(h)), '{name}')]"
+
+
+def _kind_table_duckdb() -> str:
+    from sluice.functions.event_kinds import KIND_BY_CODE
+    rows = ", ".join(f"({code}, '{kind}')" for code, kind in sorted(KIND_BY_CODE.items()))
+    return f"(VALUES {rows}) AS kinds(code, kind)"
+
+
+CHANGE_EVENTS_FLATTEN_DUCKDB = f"""
+SELECT lsn, {_header_duckdb('schema')} AS schema, {_header_duckdb('table')} AS table_name,
+       coalesce({_header_duckdb('sql')}, {_header_duckdb('content')}) AS sql,
+       {_header_duckdb('tableidentifier')} AS table_identifier, {_header_duckdb('type')} AS type,
+       {_header_duckdb('lsn')} AS event_lsn, row_kind
+FROM change_events
+"""
+
+_CLASSIFIED_DUCKDB = f"""
+WITH typed AS (SELECT *, {_header_duckdb('type')} AS t FROM change_events),
+coded AS (
+  SELECT typed.*, coalesce(CASE WHEN regexp_full_match(t, '[+-]?[0-9]+') THEN by_code.code
+                                ELSE by_name.code END, -1) AS code
+  FROM typed
+  LEFT JOIN {_kind_table_duckdb().replace('kinds', 'by_code')}
+         ON regexp_full_match(t, '[+-]?[0-9]+') AND TRY_CAST(t AS INTEGER) = by_code.code
+  LEFT JOIN {_kind_table_duckdb().replace('kinds', 'by_name')}
+         ON NOT regexp_full_match(t, '[+-]?[0-9]+') AND upper(t) = by_name.kind),
+classified AS (
+  SELECT coded.*, k.kind FROM coded JOIN {_kind_table_duckdb().replace('kinds', 'k')} ON coded.code = k.code)
+"""
+
+CHANGE_EVENTS_CLASSIFY_DUCKDB = _CLASSIFIED_DUCKDB + """
+SELECT lsn, kind, CAST(code AS INTEGER) AS code, kind <> 'UNKNOWN' AS is_known,
+       kind = 'INSERT' AS is_insert, kind = 'UPDATE' AS is_update, kind = 'DELETE' AS is_delete,
+       kind = 'QUERY' AS is_query, kind IN ('INSERT', 'DELETE', 'UPDATE', 'QUERY') AS is_dml,
+       kind NOT IN ('INSERT', 'DELETE', 'UPDATE', 'QUERY') AS is_ddl
+FROM classified
+"""
+
+CHANGE_EVENTS_DEDUP_DUCKDB = """
+SELECT DISTINCT * FROM change_events
+"""
+
+CHANGE_EVENT_KIND_COUNTS_DUCKDB = _CLASSIFIED_DUCKDB + f"""
+SELECT schema, kind, make_timestamp(w) AS window_start, count(DISTINCT lsn) AS ct
+FROM (SELECT lsn, kind, {_header_duckdb('schema')} AS schema,
+             CAST(floor(epoch_us(captured_at) / 600000000) AS BIGINT) * 600000000 AS w
+      FROM classified)
+GROUP BY schema, kind, w
+"""

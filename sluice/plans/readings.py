@@ -212,3 +212,170 @@ def over_named_multi(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = S.with_position(_readings(spark, data_dir), ["id"], ["seq"])
     S.frame_buckets(ranked, "rn", 2).createOrReplaceTempView("positioned_readings")
     return spark.sql(OVER_NAMED_MULTI).where(~F.col("_halo")).drop("_halo")
+
+
+# Reference statements of the results above, for DuckDB over the same tables
+# (views named after the tables). Window bounds are UTC timestamps.
+
+FILTERED_WINDOW_COUNT_SUM_DUCKDB = """
+SELECT id, make_timestamp(CAST(floor(ts / 5) * 5 AS BIGINT) * 1000000) AS window_start,
+       make_timestamp((CAST(floor(ts / 5) * 5 AS BIGINT) + 5) * 1000000) AS window_end,
+       count(*) AS ct, CAST(sum(vc) AS BIGINT) AS sum_vc
+FROM sensor_readings WHERE vc >= 20 AND ts IS NOT NULL
+GROUP BY id, CAST(floor(ts / 5) * 5 AS BIGINT)
+"""
+
+TUMBLE_EVENT_TIME_DUCKDB = """
+SELECT id, make_timestamp(CAST(floor(ts / 5) * 5 AS BIGINT) * 1000000) AS window_start,
+       make_timestamp((CAST(floor(ts / 5) * 5 AS BIGINT) + 5) * 1000000) AS window_end,
+       count(id) AS ct, CAST(sum(vc) AS BIGINT) AS sum_vc
+FROM sensor_readings WHERE ts IS NOT NULL
+GROUP BY id, CAST(floor(ts / 5) * 5 AS BIGINT)
+"""
+
+TUMBLE_PROC_TIME_DUCKDB = """
+SELECT id, make_timestamp(s) AS window_start, make_timestamp(s + 5000000) AS window_end, count(*) AS ct
+FROM (SELECT id, CAST(floor(epoch_us(pt) / 5000000) AS BIGINT) * 5000000 AS s FROM sensor_readings)
+GROUP BY id, s
+"""
+
+TUMBLE_SQL_START_DUCKDB = """
+SELECT id, make_timestamp(s) AS window_start, count(id) AS ct
+FROM (SELECT id, CAST(floor(epoch_us(pt) / 5000000) AS BIGINT) * 5000000 AS s FROM sensor_readings)
+GROUP BY id, s
+"""
+
+HOP_EVENT_TIME_DUCKDB = """
+SELECT id, make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 5) * 1000000) AS window_end,
+       count(id) AS ct, CAST(sum(vc) AS BIGINT) AS sum_vc
+FROM (SELECT id, vc, ts, CAST(floor(ts / 2) * 2 AS BIGINT) - 2 * k AS s
+      FROM sensor_readings, range(3) AS g(k) WHERE ts IS NOT NULL)
+WHERE ts < s + 5
+GROUP BY id, s
+"""
+
+HOP_PROC_TIME_DUCKDB = """
+SELECT id, make_timestamp(s) AS window_start, make_timestamp(s + 5000000) AS window_end, count(*) AS ct
+FROM (SELECT id, epoch_us(pt) AS t, CAST(floor(epoch_us(pt) / 2000000) AS BIGINT) * 2000000 - 2000000 * k AS s
+      FROM sensor_readings, range(3) AS g(k))
+WHERE t < s + 5000000
+GROUP BY id, s
+"""
+
+HOP_SQL_START_DUCKDB = """
+SELECT id, make_timestamp(s) AS window_start, count(id) AS ct
+FROM (SELECT id, epoch_us(pt) AS t, CAST(floor(epoch_us(pt) / 2000000) AS BIGINT) * 2000000 - 2000000 * k AS s
+      FROM sensor_readings, range(3) AS g(k))
+WHERE t < s + 6000000
+GROUP BY id, s
+"""
+
+SESSION_EVENT_TIME_DUCKDB = """
+SELECT id, make_timestamp(min(ts) * 1000000) AS window_start, make_timestamp((max(ts) + 5) * 1000000) AS window_end,
+       count(*) AS ct
+FROM (SELECT *, sum(brk) OVER (PARTITION BY id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS sid
+      FROM (SELECT id, ts, seq, CASE WHEN ts - lag(ts) OVER (PARTITION BY id ORDER BY ts, seq) <= 5
+                                     THEN 0 ELSE 1 END AS brk
+            FROM sensor_readings WHERE ts IS NOT NULL))
+GROUP BY id, sid
+"""
+
+SESSION_PROC_TIME_DUCKDB = """
+SELECT id, make_timestamp(min(t)) AS window_start, make_timestamp(max(t) + 5000000) AS window_end, count(*) AS ct
+FROM (SELECT *, sum(brk) OVER (PARTITION BY id ORDER BY t, seq ROWS UNBOUNDED PRECEDING) AS sid
+      FROM (SELECT id, epoch_us(pt) AS t, seq,
+                   CASE WHEN epoch_us(pt) - lag(epoch_us(pt)) OVER (PARTITION BY id ORDER BY epoch_us(pt), seq)
+                             <= 5000000 THEN 0 ELSE 1 END AS brk
+            FROM sensor_readings))
+GROUP BY id, sid
+"""
+
+SESSION_STATS_BY_SENSOR_DUCKDB = """
+SELECT id, count(*) AS sessions, max(span) AS longest_s, CAST(sum(n) AS DOUBLE) / count(*) AS avg_readings
+FROM (SELECT id, sid, count(*) AS n, max(ts) - min(ts) AS span
+      FROM (SELECT *, sum(brk) OVER (PARTITION BY id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS sid
+            FROM (SELECT id, ts, seq, CASE WHEN ts - lag(ts) OVER (PARTITION BY id ORDER BY ts, seq) <= 5
+                                           THEN 0 ELSE 1 END AS brk
+                  FROM sensor_readings WHERE ts IS NOT NULL))
+      GROUP BY id, sid)
+GROUP BY id
+"""
+
+MINUTE_ROLLUP_DUCKDB = """
+SELECT id, make_timestamp(CAST(floor(ts / 60) * 60 AS BIGINT) * 1000000) AS window_start, count(*) AS ct,
+       min(vc) AS min_vc, max(vc) AS max_vc, avg(vc) AS avg_vc
+FROM sensor_readings WHERE ts IS NOT NULL
+GROUP BY id, CAST(floor(ts / 60) * 60 AS BIGINT)
+"""
+
+SENSOR_TOTALS_DUCKDB = """
+SELECT id, count(*) AS readings, count(ts) AS ct_ts, CAST(sum(vc) AS BIGINT) AS sum_vc,
+       min(vc) AS min_vc, max(vc) AS max_vc
+FROM sensor_readings GROUP BY id
+"""
+
+TOP_SENSORS_BY_READINGS_DUCKDB = """
+SELECT CAST(row_number() OVER (ORDER BY readings DESC, id) AS INTEGER) AS rank_no, id, readings
+FROM (SELECT id, count(*) AS readings FROM sensor_readings GROUP BY id)
+ORDER BY readings DESC, id LIMIT 10
+"""
+
+DEDUP_REDELIVERED_READINGS_DUCKDB = """
+SELECT seq, id, ts, vc, pt
+FROM (SELECT *, row_number() OVER (PARTITION BY id, ts, vc ORDER BY seq) AS rn FROM sensor_readings)
+WHERE rn = 1
+"""
+
+LATE_READING_AUDIT_DUCKDB = """
+SELECT seq, id, ts, make_timestamp(CAST(floor(ts / 5) * 5 AS BIGINT) * 1000000) AS window_start,
+       CAST(wm - ts AS BIGINT) AS lag_s
+FROM (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2 AS wm
+      FROM sensor_readings WHERE ts IS NOT NULL)
+WHERE wm IS NOT NULL AND CAST(floor(ts / 5) * 5 AS BIGINT) + 5 <= wm
+"""
+
+TIME_EVENT_DUCKDB = """
+SELECT seq, id, ts, vc, make_timestamp(ts * 1000000) AS rt FROM sensor_readings
+"""
+
+FILTER_EQ_DUCKDB = """
+SELECT seq, id, ts, vc FROM sensor_readings WHERE id = 'hub-east-01'
+"""
+
+PROJECT_DUCKDB = """
+SELECT seq, id, vc AS level FROM sensor_readings
+"""
+
+TUMBLE_COUNT_DUCKDB = """
+SELECT id, CAST((rn - 1) // 5 AS BIGINT) AS group_no, max(seq) AS last_seq, count(*) AS ct,
+       CAST(sum(vc) AS BIGINT) AS sum_vc
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn FROM sensor_readings)
+GROUP BY id, (rn - 1) // 5
+HAVING count(*) = 5
+"""
+
+HOP_COUNT_DUCKDB = """
+SELECT id, seq AS end_seq, ct, sum_vc
+FROM (SELECT id, seq, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn,
+             count(*) OVER w AS ct, CAST(sum(vc) OVER w AS BIGINT) AS sum_vc
+      FROM sensor_readings
+      WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN 4 PRECEDING AND CURRENT ROW))
+WHERE rn % 2 = 0
+"""
+
+OVER_RUNNING_DUCKDB = """
+SELECT seq, id, vc, CAST(sum(vc) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS BIGINT) AS run_sum
+FROM sensor_readings
+"""
+
+OVER_ROWS_DUCKDB = """
+SELECT seq, id, vc,
+       CAST(sum(vc) OVER (PARTITION BY id ORDER BY seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS BIGINT) AS sum3
+FROM sensor_readings
+"""
+
+OVER_NAMED_MULTI_DUCKDB = """
+SELECT seq, id, vc, CAST(sum(vc) OVER w AS BIGINT) AS sum3, count(id) OVER w AS cnt3
+FROM sensor_readings
+WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""

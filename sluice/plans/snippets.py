@@ -32,3 +32,10 @@ def token_search(spark: SparkSession, data_dir: str, lexeme: str = DEFAULT_LEXEM
 def snippet_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct snippet text once, with its first id and number of copies."""
     return tokens.distinct_texts(_snippets(spark, data_dir))
+
+
+# Reference statement for DuckDB over the same table.
+SNIPPET_DEDUP_DUCKDB = """
+SELECT min(snippet_id) AS first_id, count(*) AS copies, CAST(length(body) AS INTEGER) AS body_chars
+FROM source_snippets WHERE body IS NOT NULL GROUP BY body
+"""
