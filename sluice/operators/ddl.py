@@ -39,13 +39,14 @@ def _mapped_column(c: Column) -> Column:
     )
 
 
-def read_events(events: DataFrame) -> DataFrame:
+def read_events(events: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Distinct events with ``lsn, schema, table_name, sql, reason, columns``.
 
     ``columns`` is the parsed, type-mapped column list, or empty when the
-    statement could not be read.
+    statement could not be read. Pass ``deduplicate=False`` for input already
+    free of repeated events (such as a stream de-duplicated within a watermark).
     """
-    base = dedup(events).select(
+    base = (dedup(events) if deduplicate else events).select(
         "lsn", header_value("schema").alias("schema"), header_value("table").alias("table_name"),
         statement().alias("sql"))
     stmt = F.col("sql")
@@ -67,6 +68,11 @@ def read_events(events: DataFrame) -> DataFrame:
     return staged.select("lsn", "schema", "table_name", "sql", reason.alias("reason"), "columns")
 
 
+def read_events_stream(events: DataFrame) -> DataFrame:
+    """:func:`read_events` for a stream whose repeats were already dropped."""
+    return read_events(events, deduplicate=False)
+
+
 def column_catalog(read: DataFrame) -> DataFrame:
     """One row per column of every readable ``CREATE TABLE`` event (type mapping not required)."""
     ok = read.where(F.col("reason").isNull() | (F.col("reason") == UNMAPPED_TYPE))

@@ -1,0 +1,166 @@
+"""Keyed state functions for ``applyInPandasWithState``.
+
+Spark hands a key's rows of one micro-batch to one call, in chunks and in no
+particular order. Each function concatenates the chunks, sorts them by the
+arrival order column and works with vectorised numpy, carrying a few numbers
+per key in state. Results do not depend on how the stream is cut into batches
+as long as each key's rows arrive in order across batches, which holds for an
+arrival log replayed oldest file first.
+
+A key's rows of one micro-batch are processed in one task; bound the batch size
+with ``maxFilesPerTrigger`` (files) or ``maxOffsetsPerTrigger`` (topics).
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# Ship these functions to Python workers by value, so workers need numpy and
+# pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _batch(pdfs: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return pd.DataFrame()
+    pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+    return pdf.sort_values(list(order), kind="stable").reset_index(drop=True)
+
+
+def _schema_text(fields: Sequence[tuple[str, str]]) -> str:
+    return ", ".join(f"{n} {t}" for n, t in fields)
+
+
+def changelog(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[tuple[str, str]],
+              value: str = "ct", measure: str | None = None) -> DataFrame:
+    """Withdraw/add changelog of a running count (``measure`` None) or running sum per key.
+
+    Output: ``keys, carry, is_add, value``. The first row of a key emits one add;
+    every later row emits the withdrawal of the previous value and the new add.
+    State per key: the running value and the number of rows seen.
+    """
+    keys, order = list(keys), list(order)
+    key_types = [(f.name, f.dataType.simpleString()) for f in df.schema.fields if f.name in keys]
+    out_fields = key_types + list(carry) + [("is_add", "boolean"), (value, "bigint")]
+    carry_names = [c for c, _ in carry]
+
+    def step(key, pdfs, state: GroupState):
+        total, seen = state.get if state.exists else (0, 0)
+        pdf = _batch(pdfs, order)
+        if pdf.empty:
+            return
+        n = len(pdf)
+        inc = np.ones(n, dtype=np.int64) if measure is None else pdf[measure].to_numpy(dtype=np.int64)
+        run = total + np.cumsum(inc)
+        first = (seen + np.arange(1, n + 1)) == 1
+        reps = np.where(first, 1, 2)
+        idx = np.repeat(np.arange(n), reps)
+        is_add = np.ones(len(idx), dtype=bool)
+        vals = run[idx].copy()
+        starts = np.cumsum(reps) - reps
+        withdraw_at = starts[~first]
+        is_add[withdraw_at] = False
+        vals[withdraw_at] = (run - inc)[~first]
+        out = {k: [key[i]] * len(idx) for i, k in enumerate(keys)}
+        for c in carry_names:
+            out[c] = pdf[c].to_numpy()[idx]
+        out["is_add"] = is_add
+        out[value] = vals
+        state.update((int(run[-1]), int(seen + n)))
+        yield pd.DataFrame(out)
+
+    return df.groupBy(*keys).applyInPandasWithState(
+        step, _schema_text(out_fields), "total long, seen long", "append", GroupStateTimeout.NoTimeout)
+
+
+def count_groups(df: DataFrame, key: str, order: str, measure: str, size: int = 5) -> DataFrame:
+    """Complete groups of ``size`` consecutive rows per key, emitted as soon as they fill.
+
+    Output: ``key, group_no, last_<order>, ct, sum_<measure>`` (sum of non-null
+    values, null when all are null). State: rows seen and the partial group's
+    sum and non-null count.
+    """
+    key_type = df.schema[key].dataType.simpleString()
+    out = f"{key} {key_type}, group_no long, last_{order} long, ct long, sum_{measure} long"
+
+    def step(k, pdfs, state: GroupState):
+        seen, part_sum, part_nn = state.get if state.exists else (0, 0, 0)
+        pdf = _batch(pdfs, [order])
+        if pdf.empty:
+            return
+        vals = pdf[measure]
+        nn = vals.notna().to_numpy(dtype=np.int64)
+        filled = vals.fillna(0).to_numpy(dtype=np.int64)
+        csum = np.concatenate([[part_sum], filled]).cumsum()
+        cnn = np.concatenate([[part_nn], nn]).cumsum()
+        pos = seen + np.arange(1, len(pdf) + 1)
+        done = np.flatnonzero(pos % size == 0)
+        if len(done):
+            ends = done + 1
+            begins = np.concatenate([[0], ends[:-1]])
+            sums = csum[ends] - np.where(begins == 0, 0, csum[begins])
+            nns = cnn[ends] - np.where(begins == 0, 0, cnn[begins])
+            result = pd.DataFrame({
+                key: [k[0]] * len(done), "group_no": (pos[done] // size - 1).astype(np.int64),
+                f"last_{order}": pdf[order].to_numpy(dtype=np.int64)[done],
+                "ct": np.full(len(done), size, dtype=np.int64),
+                f"sum_{measure}": pd.array(np.where(nns > 0, sums, 0), dtype="Int64"),
+            })
+            result.loc[nns == 0, f"sum_{measure}"] = pd.NA
+            last = ends[-1]
+            part_sum, part_nn = int(csum[-1] - csum[last]), int(cnn[-1] - cnn[last])
+            yield result
+        else:
+            part_sum, part_nn = int(csum[-1]), int(cnn[-1])
+        state.update((int(pos[-1]), part_sum, part_nn))
+
+    return df.groupBy(key).applyInPandasWithState(
+        step, out, "seen long, part_sum long, part_nn long", "append", GroupStateTimeout.NoTimeout)
+
+
+def recent_rows_frame(df: DataFrame, key: str, order: str, measure: str, carry: Sequence[tuple[str, str]],
+                      preceding: int = 2) -> DataFrame:
+    """For each row, sum of non-null ``measure`` and row count over it and its key's ``preceding`` rows before it.
+
+    Output: ``carry`` columns (include the key), ``sum<k>`` and ``cnt<k>`` with
+    ``k = preceding + 1``. State: the key's last ``preceding`` values and row count.
+    """
+    k = preceding + 1
+    out = _schema_text(list(carry) + [(f"sum{k}", "bigint"), (f"cnt{k}", "bigint")])
+    state_fields = ", ".join([f"v{i} long" for i in range(preceding)] + [f"h{i} boolean" for i in range(preceding)]
+                             + ["seen long"])
+
+    def step(key_value, pdfs, state: GroupState):
+        if state.exists:
+            st = state.get
+            prev = [st[i] if st[preceding + i] else np.nan for i in range(preceding)]
+            seen = st[-1]
+        else:
+            prev, seen = [np.nan] * preceding, 0
+        pdf = _batch(pdfs, [order])
+        if pdf.empty:
+            return
+        have = min(seen, preceding)
+        series = pd.Series(prev[preceding - have:] + pdf[measure].astype("float64").tolist(), dtype="float64")
+        sums = series.rolling(k, min_periods=1).sum().to_numpy()[have:]
+        counts = np.minimum(seen + np.arange(1, len(pdf) + 1), k)
+        result = pd.DataFrame({c: pdf[c].to_numpy() for c, _ in carry})
+        result[f"sum{k}"] = pd.array([None if np.isnan(s) else int(round(s)) for s in sums], dtype="Int64")
+        result[f"cnt{k}"] = counts.astype(np.int64)
+        tail = series.tolist()[-preceding:]
+        tail = [np.nan] * (preceding - len(tail)) + tail
+        values = [0 if np.isnan(v) else int(v) for v in tail]
+        flags = [not np.isnan(v) for v in tail]
+        state.update(tuple(values + flags + [int(seen + len(pdf))]))
+        yield result
+
+    return df.groupBy(key).applyInPandasWithState(step, out, state_fields, "append", GroupStateTimeout.NoTimeout)
