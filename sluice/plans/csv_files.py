@@ -16,10 +16,15 @@ def csv_count_changelog(spark: SparkSession, csv_path: str, table: str = CSV_TAB
 
     The changelog is computed in arrival order with skew-safe block prefixes:
     ``(id, seq, is_add, ct)``, one add for a sensor's first record and a
-    withdraw/add pair for each later one.
+    withdraw/add pair for each later one. Accepted records are written once
+    and the changelog reads that copy: the prefix computation scans its input
+    twice, and two differently pruned CSV scans need not agree on which
+    records are malformed.
     """
     root = scratch_path(spark, "csv_count_changelog")
     declare_csv_readings(spark, table, csv_path)
     ok, rejected = split_csv_readings(spark.table(table))
     rejected.write.parquet(f"{root}/quarantine")
-    return count_changelog(ok, ["id"], ["seq"], ["seq"], value="ct").select("id", "seq", "is_add", "ct")
+    ok.write.parquet(f"{root}/accepted")
+    accepted = spark.read.parquet(f"{root}/accepted")
+    return count_changelog(accepted, ["id"], ["seq"], ["seq"], value="ct").select("id", "seq", "is_add", "ct")

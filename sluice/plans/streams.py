@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 from sluice.functions.timing import event_time
 from sluice.operators import ddl
 from sluice.operators import tokens
+from sluice.plans.lines import _PARSED_LINES_DUCKDB
+from sluice.plans.readings import SESSION_EVENT_TIME_DUCKDB, TUMBLE_COUNT_DUCKDB, TUMBLE_PROC_TIME_DUCKDB
+from sluice.plans.topics import SOURCE_TOPIC_CSV_DUCKDB, SOURCE_TOPIC_JSON_DUCKDB
 from sluice.schemas import READINGS, SNIPPETS, TABLES
 from sluice.session import scratch_path
 from sluice.sources import catalog as catalogs
@@ -367,3 +370,92 @@ def snippet_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     toks = tokens.token_table(snippets)
     run_to_end(_sink(toks, f"{root}/tokens", f"{root}/_checkpoints/tokens"))
     return spark.read.parquet(f"{root}/tokens")
+
+
+# Reference statements for DuckDB over the same tables: the final tables of the
+# jobs above, which equal batch computations when no row is late.
+
+RUNNING_SUM_UPSERT_DUCKDB = """
+SELECT id, count(*) AS ct, CAST(sum(vc) AS BIGINT) AS sum_vc, max(seq) AS last_seq
+FROM sensor_readings WHERE vc >= 20 GROUP BY id
+"""
+
+EVENT_TIME_WINDOW_COUNTS_DUCKDB = """
+SELECT id, make_timestamp(CAST(floor(ts / 5) * 5 AS BIGINT) * 1000000) AS window_start,
+       make_timestamp((CAST(floor(ts / 5) * 5 AS BIGINT) + 5) * 1000000) AS window_end, count(*) AS ct
+FROM sensor_readings WHERE ts IS NOT NULL
+GROUP BY id, CAST(floor(ts / 5) * 5 AS BIGINT)
+"""
+
+SESSION_WATERMARK_STREAM_DUCKDB = SESSION_EVENT_TIME_DUCKDB
+
+READINGS_COUNT_CHANGELOG_DUCKDB = """
+WITH r AS (SELECT id, seq, row_number() OVER (PARTITION BY id ORDER BY seq) AS n FROM sensor_readings)
+SELECT id, seq, true AS is_add, n AS ct FROM r
+UNION ALL
+SELECT id, seq, false AS is_add, n - 1 AS ct FROM r WHERE n > 1
+"""
+
+TUMBLE_COUNT_STREAM_DUCKDB = TUMBLE_COUNT_DUCKDB
+
+OVER_ROWS_STREAM_DUCKDB = """
+SELECT seq, id, CAST(sum(vc) OVER w AS BIGINT) AS sum3, count(*) OVER w AS cnt3
+FROM sensor_readings
+WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
+INSERT_SELECT_FILTERED_DUCKDB = """
+SELECT seq, id, ts, vc, pt FROM sensor_readings WHERE id = 'hub-east-01'
+"""
+
+PROC_TIME_TUMBLE_STREAM_DUCKDB = TUMBLE_PROC_TIME_DUCKDB
+
+CATALOG_TABLE_SCAN_DUCKDB = """
+SELECT seq, id, ts, vc, pt FROM sensor_readings
+"""
+
+SINK_TOPIC_JSON_DUCKDB = """
+SELECT seq, id AS key, id, ts, vc FROM sensor_readings
+"""
+
+LINES_FILTERED_SUM_CHANGELOG_DUCKDB = _PARSED_LINES_DUCKDB + """,
+kept AS (SELECT raw_id AS id, seq, raw_vc AS vc FROM parsed WHERE reason IS NULL AND raw_vc >= 20),
+r AS (SELECT id, seq, vc, row_number() OVER (PARTITION BY id ORDER BY seq) AS n,
+             sum(vc) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS s FROM kept)
+SELECT id, seq, true AS is_add, CAST(s AS BIGINT) AS sum_vc FROM r
+UNION ALL
+SELECT id, seq, false AS is_add, CAST(s - vc AS BIGINT) AS sum_vc FROM r WHERE n > 1
+"""
+
+CSV_COUNT_CHANGELOG_DUCKDB = _PARSED_LINES_DUCKDB + """,
+r AS (SELECT raw_id AS id, seq, row_number() OVER (PARTITION BY raw_id ORDER BY seq) AS n
+      FROM parsed WHERE reason IS NULL)
+SELECT id, seq, true AS is_add, n AS ct FROM r
+UNION ALL
+SELECT id, seq, false AS is_add, n - 1 AS ct FROM r WHERE n > 1
+"""
+
+LINES_TO_CSV_FOLDER_DUCKDB = _PARSED_LINES_DUCKDB + """
+SELECT raw_id AS id, raw_ts AS ts, raw_vc AS vc FROM parsed WHERE reason IS NULL
+"""
+
+LINES_TO_TOPIC_CSV_DUCKDB = _PARSED_LINES_DUCKDB + """
+SELECT seq, raw_id || ',' || CAST(raw_ts AS VARCHAR) || ',' || CAST(raw_vc AS VARCHAR) AS value
+FROM parsed WHERE reason IS NULL
+"""
+
+TOPIC_CSV_COUNT_CHANGELOG_DUCKDB = f"""
+WITH src AS ({SOURCE_TOPIC_CSV_DUCKDB}),
+r AS (SELECT id, "partition", "offset",
+             row_number() OVER (PARTITION BY id ORDER BY "timestamp", "partition", "offset") AS n FROM src)
+SELECT id, "partition", "offset", true AS is_add, n AS ct FROM r
+UNION ALL
+SELECT id, "partition", "offset", false AS is_add, n - 1 AS ct FROM r WHERE n > 1
+"""
+
+TOPIC_JSON_FANOUT_DUCKDB = f"""
+WITH src AS ({SOURCE_TOPIC_JSON_DUCKDB})
+SELECT 'sink_a' AS sink, "partition", "offset", id, ts, vc FROM src
+UNION ALL
+SELECT 'sink_b' AS sink, "partition", "offset", id, ts, vc FROM src
+"""

@@ -2,8 +2,10 @@
 
 Records are read with quoting, escaping and trimming off, so field text
 reaches the typed columns unchanged; Spark's CSV parser converts integers
-strictly (a blank, a trailing carriage return or an overflow makes a record
-malformed). Malformed and short records are quarantined, not guessed at.
+strictly (a blank, a trailing carriage return or an overflow nulls that field
+and marks the record malformed). A record is accepted when its typed fields
+are all present: fields after the fourth are ignored even though the parser
+flags them. Rejected records are quarantined, not guessed at.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ def declare_csv_readings(spark: SparkSession, name: str, path: str) -> str:
 
 def split_csv_readings(table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted readings ``seq, id, ts, vc``, rejected records ``seq, record, reason``)."""
-    bad = F.col("_corrupt").isNotNull() | F.col("ts").isNull() | F.col("vc").isNull() | F.col("seq").isNull()
+    bad = F.col("ts").isNull() | F.col("vc").isNull() | F.col("seq").isNull()
     ok = table.where(~bad).select("seq", F.coalesce("id", F.lit("")).alias("id"), "ts", "vc")
     rejected = table.where(bad).select(
         "seq", F.col("_corrupt").alias("record"),
