@@ -176,6 +176,21 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bit
     return prints.join(members, "fp").select(F.col("id").alias(id_col), F.col("fp").alias("fingerprint"), "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, *,
+                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Keep one row of each group of near-duplicates: the one with the smallest id.
+
+    Rows are told apart by id and text, so that repeated ids with different
+    texts are judged each by its own text, and of equal rows one stays.
+    """
+    columns = F.col(f"`{id_col}`"), F.col(f"`{text_col}`")
+    marks = F.xxhash64(*columns).alias("__a"), F.hash(*columns).alias("__b")
+    keyed = docs.select(F.struct(columns[0].alias("id"), *marks).alias("key"), columns[1].alias("text"))
+    first = (near_duplicate_groups(keyed, shingle, max_bits, id_col="key", text_col="text")
+             .where(F.col("key").eqNullSafe(F.col("component_id"))).select("key.__a", "key.__b").distinct())
+    return (docs.select("*", *marks).join(first, ["__a", "__b"]).dropDuplicates(["__a", "__b"]).select(*docs.columns))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint (16 hex digits) and group of near-duplicates of every document."""
     groups = near_duplicate_groups(corpus_table(spark, data_dir, "documents"))
