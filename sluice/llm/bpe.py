@@ -12,6 +12,8 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
+from array import array
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +24,9 @@ from sluice.llm.tables import corpus_table
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Words that byte-level BPE encodes apart from each other.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Distinct words a task remembers before it starts a new table.
-TABLE_WORDS = 500_000
+WORD_PATTERN = r" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Distinct words a task remembers before it starts a new table, and words encoded at once.
+TABLE_WORDS, ENCODE_WORDS = 400_000, 10_000
 
 
 def _printable_bytes() -> dict[str, int]:
@@ -48,7 +50,7 @@ class WordTable:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.words = regex.compile(WORD_PATTERN).findall
         self.special = {t["content"]: t["id"] for t in json.loads(vocabulary)["added_tokens"]}
-        self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split if self.special else None
+        self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split if self.special else None
         self.ids: dict[str, bytes] = {}
         as_byte = _printable_bytes()
         pieces = self.tokenizer.get_vocab(with_added_tokens=True)
@@ -64,12 +66,15 @@ class WordTable:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [self.split(text) for text in texts]
-        new = list({w for words in split for w in words if w not in self.ids})
+        seen = set().union(*split)
+        new = list(seen.difference(self.ids))
         if len(self.ids) + len(new) > TABLE_WORDS:
             self.ids = {}
-            new = list({w for words in split for w in words})
-        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.ids[word] = np.array(code.ids, "<u4").tobytes()
+            new = list(seen)
+        for a in range(0, len(new), ENCODE_WORDS):
+            words = new[a:a + ENCODE_WORDS]
+            for word, code in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+                self.ids[word] = array("I", code.ids).tobytes()
         return [np.frombuffer(b"".join(map(self.ids.__getitem__, words)), "<u4") for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
