@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 19
 TEXT = "__text"
 
 
@@ -55,3 +57,12 @@ def annotate(docs: DataFrame, start: Callable[[], Callable[[list], list]], colum
                 yield pa.RecordBatch.from_arrays([*old, *new], names=arrow.names)
 
     return source.mapInArrow(run, schema)
+
+
+def number_words(split: list[list[bytes]]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Distinct words of several texts in order of appearance, the number of each word in text order, and words per text."""
+    words = list(chain.from_iterable(split))
+    table = dict.fromkeys(words)
+    table = dict(zip(table, range(len(table)), strict=True))
+    return (list(table), np.fromiter(map(table.__getitem__, words), np.int64, len(words)),
+            np.fromiter(map(len, split), np.int64, len(split)))

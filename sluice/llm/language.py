@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.batches import annotate
+from sluice.llm.batches import annotate, number_words
 from sluice.llm.samples import fold
 from sluice.llm.tables import corpus_table
 
@@ -104,11 +104,9 @@ class LanguageModel:
     def word_languages(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """For all words of all texts in order: text numbers, and probabilities by language."""
         split = [words_of(text) for text in texts]
-        counts = np.array([len(words) for words in split])
-        table = {word: i for i, word in enumerate(dict.fromkeys(w for words in split for w in words))}
-        if not table or not self.languages:
+        distinct, word, counts = number_words(split)
+        if not distinct or not self.languages:
             return np.empty(0, int), np.empty((0, len(self.languages)))
-        word = np.fromiter((table[w] for words in split for w in words), np.int64, counts.sum())
         owner = np.repeat(np.arange(len(texts)), counts)
         place = np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts)
         new = place % CHAIN == 0
@@ -116,7 +114,7 @@ class LanguageModel:
         lengths = np.bincount(chain)
         grid = np.zeros((len(lengths), min(CHAIN, lengths.max())), np.int64)
         grid[chain, place % CHAIN] = word
-        marginal, _ = forward_backward(self._emission(list(table))[grid], lengths, self.transition)
+        marginal, _ = forward_backward(self._emission(distinct)[grid], lengths, self.transition)
         return owner, marginal[chain, place % CHAIN]
 
     def predict(self, texts: list[bytes | None]) -> tuple[list[str], np.ndarray]:

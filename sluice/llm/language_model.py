@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.batches import annotate
+from sluice.llm.batches import SLICE_BYTES, annotate, number_words
 from sluice.llm.samples import fold
 from sluice.llm.tables import corpus_table, stored
 
@@ -45,10 +45,10 @@ _START = np.uint64(0)
 
 def _tokens(texts: list[bytes | None]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """Distinct tokens, their numbers in text order, and tokens per text; each text ends with END."""
-    split = [[*(text or b"").lower().split(), END] for text in texts]
-    table = {word: i for i, word in enumerate(dict.fromkeys(w for words in split for w in words))}
-    lengths = np.array([len(words) for words in split])
-    return list(table), np.fromiter((table[w] for words in split for w in words), np.int64, lengths.sum()), lengths
+    split = [(text or b"").lower().split() for text in texts]
+    for words in split:
+        words.append(END)
+    return number_words(split)
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
@@ -156,7 +156,7 @@ def _train_pass(docs: DataFrame, model: ClassModel, text_col: str) -> np.ndarray
             for text in texts:
                 group.append(text)
                 size += len(text or b"")
-                if size > 1 << 20:
+                if size > SLICE_BYTES:
                     learn(group)
                     size, group = 0, []
             if group:
