@@ -32,7 +32,6 @@ CLASSES = 32
 #: The most frequent words, each of which is a class of its own; the others share classes by their endings.
 OWN_CLASS = 12
 FEATURE_BITS = 13
-FEATURES = 3
 #: Most frequent words sent to every task (16 bytes each).
 SHARED_WORDS = 300_000
 STEP_TOKENS = 16_384
@@ -106,14 +105,14 @@ def _features(hashes: np.ndarray, number: np.ndarray, lengths: np.ndarray) -> np
     place = np.arange(len(number)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     last = np.where(place > 0, np.roll(word, 1), _START)
     skip = np.where(place > 1, np.roll(word, 2), _START)
-    mix = np.stack([last, skip * np.uint64(3) + np.uint64(1), (last ^ skip * np.uint64(5)) + np.uint64(2)], 1)
+    mix = np.stack([last, skip * np.uint64(3) + np.uint64(1), (last ^ skip * np.uint64(5)) + np.uint64(2)])
     return (mix * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
 
 
 def _class_probability(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    z = weights[features[:, 0]]
-    for i in range(1, FEATURES):
-        z += weights[features[:, i]]
+    z = weights.take(features[0], axis=0)
+    for row in features[1:]:
+        z += weights.take(row, axis=0)
     z += bias
     z -= z.max(1, keepdims=True)
     np.exp(z, out=z)
@@ -134,12 +133,14 @@ def _train_pass(docs: DataFrame, model: ClassModel, text_col: str) -> np.ndarray
         def step(features, classes):
             error = -_class_probability(weights, bias, features)
             error[np.arange(len(classes)), classes] += 1
-            rows = features.T.ravel()
+            rows = features.ravel()
             order = np.argsort(rows.astype(np.uint16), kind="stable")
             ordered = rows[order]
             starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
             touched = ordered[starts]
-            slope = np.add.reduceat(error[order % len(classes)], starts, axis=0)
+            # Pairs of floats are added as complex numbers, which halves the number of sums.
+            pairs = error.take(order % len(classes), axis=0).view(np.complex64)
+            slope = np.add.reduceat(pairs, starts, axis=0).view(np.float32)
             square[touched] += slope * slope
             weights[touched] += RATE * slope / np.sqrt(square[touched])
             met[touched] += np.diff(np.append(starts, len(ordered)))
@@ -149,7 +150,7 @@ def _train_pass(docs: DataFrame, model: ClassModel, text_col: str) -> np.ndarray
             hashes = _hashes(words)
             features, classes = _features(hashes, number, lengths), model.classes(words, hashes)[number]
             for a in range(0, len(number), STEP_TOKENS):
-                step(features[a:a + STEP_TOKENS], classes[a:a + STEP_TOKENS])
+                step(features[:, a:a + STEP_TOKENS], classes[a:a + STEP_TOKENS])
 
         for batch in batches:
             texts, size, group = batch.column(0).to_pylist(), 0, []
@@ -211,7 +212,7 @@ def _score_texts(model: ClassModel, texts: list[bytes | None], first_row: int) -
     within = -np.log10(model.class_tokens + model.class_words + 1)
     features, token_class = _features(hashes, number, lengths), classes[number]
     log_class = np.concatenate([
-        np.log10(_class_probability(model.weights, model.bias(), features[a:a + STEP_TOKENS])[
+        np.log10(_class_probability(model.weights, model.bias(), features[:, a:a + STEP_TOKENS])[
             np.arange(min(STEP_TOKENS, len(number) - a)), token_class[a:a + STEP_TOKENS]]) for a in range(0, len(number), STEP_TOKENS)])
     starts = np.cumsum(lengths) - lengths
     total = lambda values: np.add.reduceat(values.astype(np.float64), starts)
