@@ -7,6 +7,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,17 +17,16 @@ SLICE_BYTES = 1 << 19
 TEXT = "__text"
 
 
-def _slices(texts: list[bytes | None]) -> Iterator[tuple[int, int]]:
+def _slices(sizes: list[int]) -> Iterator[tuple[int, int]]:
     """Ranges of rows with at most SLICE_BYTES of text each; a longer text stands alone."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        n = len(text or b"")
-        if i > start and size + n > SLICE_BYTES:
+    start = total = 0
+    for i, size in enumerate(sizes):
+        if i > start and total + size > SLICE_BYTES:
             yield start, i
-            start, size = i, 0
-        size += n
-    if start < len(texts):
-        yield start, len(texts)
+            start, total = i, 0
+        total += size
+    if start < len(sizes):
+        yield start, len(sizes)
 
 
 def annotate(docs: DataFrame, start: Callable[[], Callable[[list], list]], columns: str, *,
@@ -41,20 +41,26 @@ def annotate(docs: DataFrame, start: Callable[[], Callable[[list], list]], colum
     """
     added = T.StructType.fromDDL(columns)
     kept = [c for c in (docs.columns if keep is None else keep) if c not in added.names]
-    source = docs.select(*(F.col(f"`{c}`") for c in kept),
-                         F.col(f"`{text_col}`").cast("string").cast("binary").alias(TEXT))
-    schema = T.StructType([*source.schema.fields[:-1], *added.fields])
+    source = docs.select(*(F.col(f"`{c}`") for c in kept))
+    if text_col in kept and dict(source.dtypes)[text_col] == "string":
+        at = kept.index(text_col)  # the text travels once
+    else:
+        at = len(kept)
+        source = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text_col}`").cast("string").alias(TEXT))
+    schema = T.StructType([*source.schema.fields[:len(kept)], *added.fields])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1).to_pylist()
-            for a, b in _slices(texts):
+            column = batch.column(at).cast(pa.binary())
+            for a, b in _slices(pc.fill_null(pc.binary_length(column), 0).to_pylist()):
                 new = [pa.array(values, field.type) for values, field
-                       in zip(work(texts[a:b]), list(arrow)[len(kept):], strict=True)]
+                       in zip(work(column.slice(a, b - a).to_pylist()), list(arrow)[len(kept):], strict=True)]
                 old = [batch.column(i).slice(a, b - a) for i in range(len(kept))]
                 yield pa.RecordBatch.from_arrays([*old, *new], names=arrow.names)
+        del work
+        pa.default_memory_pool().release_unused()  # the worker process lives on for other tasks
 
     return source.mapInArrow(run, schema)
 

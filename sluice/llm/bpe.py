@@ -26,7 +26,7 @@ VOCABULARY = "byte_bpe_50k.json"
 #: Words that byte-level BPE encodes apart from each other.
 WORD_PATTERN = r" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Distinct words a task remembers before it starts a new table, and words encoded at once.
-TABLE_WORDS, ENCODE_WORDS = 400_000, 10_000
+TABLE_WORDS, ENCODE_WORDS = 250_000, 10_000
 
 
 def _printable_bytes() -> dict[str, int]:
