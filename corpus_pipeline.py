@@ -45,9 +45,9 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document; ``restored`` says that decoding them gives the text back."""
-    coded = encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
-                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    coded = encode_documents(docs, vocabulary, decoded=False, keep=["doc_id"])
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "restored")
 
 
 STAGES = [

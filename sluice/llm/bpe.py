@@ -89,13 +89,14 @@ def _read_text(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
-def encode_documents(docs: DataFrame, vocabulary_path: str, *, text_col: str = "text",
+def encode_documents(docs: DataFrame, vocabulary_path: str, *, decoded: bool = True, text_col: str = "text",
                      keep: list[str] | None = None) -> DataFrame:
     """Append ``ids``, the token ids of each text, and ``decoded``, the text they give back.
 
     The ids equal those of the tokenizers library without its special-token
     template; a special token that occurs in a text gets its own id. Null and
-    empty texts have no ids and decode to an empty text.
+    empty texts have no ids and decode to an empty text. Without ``decoded``
+    there is ``restored`` instead, which says whether the text came back.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_read_text(docs.sparkSession, vocabulary_path))
 
@@ -103,11 +104,14 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, *, text_col: str = "
         table = WordTable(shared.value)
 
         def work(texts):
-            ids = table.encode([(text or b"").decode("utf-8", "replace") for text in texts])
-            return [[x.astype(np.int32) for x in ids], [table.decode(x) for x in ids]]
+            texts = [(text or b"").decode("utf-8", "replace") for text in texts]
+            ids = table.encode(texts)
+            back = map(table.decode, ids)
+            return [[x.view(np.int32) for x in ids], list(back) if decoded else list(map(str.__eq__, texts, back))]
         return work
 
-    return annotate(docs, start, "ids array<int>, decoded string", text_col=text_col, keep=keep)
+    return annotate(docs, start, "ids array<int>, " + ("decoded string" if decoded else "restored boolean"),
+                    text_col=text_col, keep=keep)
 
 
 def encoding_digests(docs: DataFrame, vocabulary_path: str, *, text_col: str = "text",
