@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators.changelog import count_changelog
 from sluice.session import scratch_path
+from sluice.sources.catalog import name_for
 from sluice.sources.csv_files import declare_csv_readings, split_csv_readings
 
 CSV_TABLE = "sensor_csv"
 
 
-def csv_count_changelog(spark: SparkSession, csv_path: str, table: str = CSV_TABLE) -> DataFrame:
+def csv_count_changelog(spark: SparkSession, csv_path: str, table: str | None = None) -> DataFrame:
     """Declare the CSV folder as a table, quarantine bad records, and emit each sensor's count changelog.
 
     The changelog is computed in arrival order with skew-safe block prefixes:
@@ -22,6 +23,7 @@ def csv_count_changelog(spark: SparkSession, csv_path: str, table: str = CSV_TAB
     records are malformed.
     """
     root = scratch_path(spark, "csv_count_changelog")
+    table = table or name_for(CSV_TABLE, csv_path)
     declare_csv_readings(spark, table, csv_path)
     ok, rejected = split_csv_readings(spark.table(table))
     rejected.write.parquet(f"{root}/quarantine")

@@ -2,8 +2,9 @@
 
 Each job takes ``(spark, data_dir)``, runs over everything available (streams
 use ``availableNow``), and returns the table it wrote, read back. Checkpoints
-and outputs live in a fresh folder under ``spark.checkpoint.dir``; a job run
-again with the same folder resumes from its checkpoint instead of repeating work.
+and outputs live in ``root``, by default a fresh folder under ``spark.checkpoint.dir``;
+a stream run again with the same ``root`` resumes from its checkpoint and reads only
+what has arrived since. ``files_per_batch`` bounds the files of one micro-batch.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from sluice.sources.lines import parse_lines as parse
 from sluice.sources.tables import read_table, stream_files, stream_table, table_path
 from sluice.streaming import state
 from sluice.streaming.sinks import UpsertLog, run_to_end
-from sluice.streaming.windows import end_of_input_marker, flush_marker_stream, with_marker_flag
+from sluice.streaming.windows import open_windows
 
 DEFAULT_SENSOR = "hub-east-01"
 
@@ -57,14 +58,15 @@ def _quarantine_lines(lines: DataFrame, root: str) -> None:
 
 # Readings -------------------------------------------------------------------
 
-def running_sum_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_sum_upsert(spark: SparkSession, data_dir: str, *,
+                       root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Per sensor count, sum and last seq of readings with vc >= 20, upserted into a table each micro-batch.
 
     The aggregate's state lives in the checkpoint; each batch's updated rows are
     merged into the table by sensor id, idempotently by batch id.
     """
-    root = scratch_path(spark, "running_sum_upsert")
-    readings = stream_table(spark, data_dir, "sensor_readings").where(F.col("vc") >= 20)
+    root = root or scratch_path(spark, "running_sum_upsert")
+    readings = stream_table(spark, data_dir, "sensor_readings", files_per_batch).where(F.col("vc") >= 20)
     totals = readings.groupBy("id").agg(F.count(F.lit(1)).alias("ct"), F.sum("vc").cast("bigint").alias("sum_vc"),
                                         F.max("seq").alias("last_seq"))
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("ct", T.LongType()),
@@ -75,88 +77,88 @@ def running_sum_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.current(spark)
 
 
-def event_time_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_time_window_counts(spark: SparkSession, data_dir: str, *,
+                             root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Per sensor 5 s event-time window counts, each emitted once when a 2 s watermark closes it.
 
-    Rows behind the watermark for a closed window are dropped. When the input is
-    exhausted, an end-of-input marker advances the watermark so that windows
-    still open are flushed.
+    Rows behind the watermark for a closed window are dropped. Windows still open
+    at the end of the input are returned as they stand, and go on when it does.
     """
-    root = scratch_path(spark, "event_time_window_counts")
-    marker_dir = f"{root}/_end_marker"
-    readings = with_marker_flag(stream_table(spark, data_dir, "sensor_readings"))
-    stream = readings.unionByName(flush_marker_stream(spark, marker_dir))
-    stream = stream.withColumn("_end", F.coalesce(F.col("_end"), F.lit(False)))
-    timed = stream.where(F.col("ts").isNotNull()).withColumn("rt", event_time(F.col("ts"))).withWatermark("rt", "2 seconds")
-    counts = timed.groupBy("_end", "id", F.window("rt", "5 seconds").alias("w")).agg(F.count(F.lit(1)).alias("ct"))
-    out = counts.select("_end", "id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ct")
-    writer = _sink(out, f"{root}/windows", f"{root}/_checkpoints/windows")
-    run_to_end(writer)
-    end_of_input_marker(spark, marker_dir)
-    run_to_end(writer)
-    return spark.read.parquet(f"{root}/windows").where(~F.col("_end")).drop("_end")
-
-
-def session_watermark_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = root or scratch_path(spark, "event_time_window_counts")
+    readings = stream_table(spark, data_dir, "sensor_readings", files_per_batch).where(F.col("ts").isNotNull())
+    timed = readings.withColumn("rt", event_time(F.col("ts"))).withWatermark("rt", "2 seconds")
+    counts = timed.groupBy("id", F.window("rt", "5 seconds").alias("w")).agg(F.count(F.lit(1)).alias("ct"))
+    out = counts.select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ct")
+    run_to_end(_sink(out, f"{root}/windows", f"{root}/_checkpoints/windows"))
+    still_open = open_windows(spark, f"{root}/_checkpoints/windows").select(
+        "key.id", F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
+        F.col("value.count").alias("ct"))
+    return spark.read.schema(out.schema).parquet(f"{root}/windows").union(still_open)
+
+
+def session_watermark_stream(spark: SparkSession, data_dir: str, *,
+                             root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Per sensor 5 s-gap event-time sessions, each emitted once after a 2 s watermark passes its end."""
-    root = scratch_path(spark, "session_watermark_stream")
-    marker_dir = f"{root}/_end_marker"
-    readings = with_marker_flag(stream_table(spark, data_dir, "sensor_readings"))
-    stream = readings.unionByName(flush_marker_stream(spark, marker_dir))
-    stream = stream.withColumn("_end", F.coalesce(F.col("_end"), F.lit(False)))
-    timed = stream.where(F.col("ts").isNotNull()).withColumn("rt", event_time(F.col("ts"))).withWatermark("rt", "2 seconds")
-    sessions = timed.groupBy("_end", "id", F.session_window("rt", "5 seconds").alias("w")).agg(
+    root = root or scratch_path(spark, "session_watermark_stream")
+    readings = stream_table(spark, data_dir, "sensor_readings", files_per_batch).where(F.col("ts").isNotNull())
+    timed = readings.withColumn("rt", event_time(F.col("ts"))).withWatermark("rt", "2 seconds")
+    sessions = timed.groupBy("id", F.session_window("rt", "5 seconds").alias("w")).agg(
         F.count(F.lit(1)).alias("ct"), F.max("rt").alias("last_rt"))
-    out = sessions.select("_end", "id", F.col("w.start").alias("window_start"),
-                          (F.col("last_rt") + F.expr("INTERVAL 5 SECONDS")).alias("window_end"), "ct")
-    writer = _sink(out, f"{root}/sessions", f"{root}/_checkpoints/sessions")
-    run_to_end(writer)
-    end_of_input_marker(spark, marker_dir)
-    run_to_end(writer)
-    return spark.read.parquet(f"{root}/sessions").where(~F.col("_end")).drop("_end")
+    end = lambda last: (last + F.expr("INTERVAL 5 SECONDS")).alias("window_end")
+    out = sessions.select("id", F.col("w.start").alias("window_start"), end(F.col("last_rt")), "ct")
+    run_to_end(_sink(out, f"{root}/sessions", f"{root}/_checkpoints/sessions"))
+    still_open = open_windows(spark, f"{root}/_checkpoints/sessions").select(
+        "value.id", F.col("value.session_window.start").alias("window_start"), end(F.col("value.max")),
+        F.col("value.count").alias("ct"))
+    return spark.read.schema(out.schema).parquet(f"{root}/sessions").union(still_open)
 
 
-def readings_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_count_changelog(spark: SparkSession, data_dir: str, *,
+                             root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Withdraw/add changelog of each sensor's reading count, with the count kept in keyed state."""
-    root = scratch_path(spark, "readings_count_changelog")
-    readings = stream_table(spark, data_dir, "sensor_readings").select("id", "seq")
+    root = root or scratch_path(spark, "readings_count_changelog")
+    readings = stream_table(spark, data_dir, "sensor_readings", files_per_batch).select("id", "seq")
     log = state.changelog(readings, ["id"], ["seq"], [("seq", "bigint")], value="ct")
     run_to_end(_sink(log, f"{root}/changelog", f"{root}/_checkpoints/changelog"))
     return spark.read.parquet(f"{root}/changelog")
 
 
-def tumble_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def tumble_count_stream(spark: SparkSession, data_dir: str, *,
+                        root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Each sensor's complete groups of 5 consecutive readings, emitted as soon as they fill."""
-    root = scratch_path(spark, "tumble_count_stream")
-    readings = stream_table(spark, data_dir, "sensor_readings").select("id", "seq", "vc")
+    root = root or scratch_path(spark, "tumble_count_stream")
+    readings = stream_table(spark, data_dir, "sensor_readings", files_per_batch).select("id", "seq", "vc")
     groups = state.count_groups(readings, "id", "seq", "vc", 5)
     run_to_end(_sink(groups, f"{root}/groups", f"{root}/_checkpoints/groups"))
     return spark.read.parquet(f"{root}/groups")
 
 
-def over_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def over_rows_stream(spark: SparkSession, data_dir: str, *,
+                     root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """For each arriving reading, sum and count over it and its sensor's two previous readings."""
-    root = scratch_path(spark, "over_rows_stream")
-    readings = stream_table(spark, data_dir, "sensor_readings").select("id", "seq", "vc")
+    root = root or scratch_path(spark, "over_rows_stream")
+    readings = stream_table(spark, data_dir, "sensor_readings", files_per_batch).select("id", "seq", "vc")
     framed = state.recent_rows_frame(readings, "id", "seq", "vc", [("seq", "bigint"), ("id", "string")], 2)
     run_to_end(_sink(framed, f"{root}/frames", f"{root}/_checkpoints/frames"))
     return spark.read.parquet(f"{root}/frames")
 
 
-def insert_select_filtered(spark: SparkSession, data_dir: str, sensor: str = DEFAULT_SENSOR) -> DataFrame:
+def insert_select_filtered(spark: SparkSession, data_dir: str, sensor: str = DEFAULT_SENSOR, *,
+                           root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Continuously insert one sensor's readings into a declared table; the file sink's log makes it exactly-once."""
-    root = scratch_path(spark, "insert_select_filtered")
-    name = catalogs.declare_table(spark, "sensor_copies", f"{root}/table", READINGS, "parquet")
-    selected = stream_table(spark, data_dir, "sensor_readings").where(F.col("id") == F.lit(sensor))
+    root = root or scratch_path(spark, "insert_select_filtered")
+    name = catalogs.declare_table(spark, catalogs.name_for("sensor_copies", root), f"{root}/table", READINGS, "parquet")
+    selected = stream_table(spark, data_dir, "sensor_readings", files_per_batch).where(F.col("id") == F.lit(sensor))
     run_to_end(_sink(selected, f"{root}/table", f"{root}/_checkpoints/insert"))
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
-def proc_time_tumble_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def proc_time_tumble_stream(spark: SparkSession, data_dir: str, *,
+                            root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Per sensor 5 s arrival-time window counts, updated as rows arrive and upserted into a table."""
-    root = scratch_path(spark, "proc_time_tumble_stream")
-    readings = stream_table(spark, data_dir, "sensor_readings").withWatermark("pt", "0 seconds")
+    root = root or scratch_path(spark, "proc_time_tumble_stream")
+    readings = stream_table(spark, data_dir, "sensor_readings", files_per_batch)
     counts = readings.groupBy("id", F.window("pt", "5 seconds").alias("w")).agg(F.count(F.lit(1)).alias("ct"))
     out = counts.select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ct")
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("window_start", T.TimestampType()),
@@ -170,9 +172,10 @@ def proc_time_tumble_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the readings table in a catalog database, then resolve it by name and scan it."""
     root = scratch_path(spark, "catalog_table_scan")
-    catalogs.register_table(spark, "sensor_fleet", "sensor_readings", table_path(data_dir, "sensor_readings"),
-                            "parquet", database_location=f"{root}/sensor_fleet.db")
-    return catalogs.scan_table(spark, "spark_catalog", "sensor_fleet", "sensor_readings")
+    location = table_path(data_dir, "sensor_readings")
+    database = catalogs.name_for("sensor_fleet", location)
+    catalogs.register_table(spark, database, "sensor_readings", location, "parquet", database_location=f"{root}/{database}.db")
+    return catalogs.scan_table(spark, "spark_catalog", database, "sensor_readings")
 
 
 def sink_topic_json(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -199,13 +202,14 @@ def parse_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     bad = spark.read.parquet(f"{root}/quarantine").select(
         "seq", F.lit(None).cast("string").alias("id"), F.lit(None).cast("bigint").alias("ts"),
         F.lit(None).cast("int").alias("vc"), "reason")
-    return ok.unionByName(bad)
+    return ok.unionByName(bad).dropDuplicates(["lsn"])
 
 
-def lines_filtered_sum_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+def lines_filtered_sum_changelog(spark: SparkSession, data_dir: str, *,
+                                 root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Lines streamed and parsed; readings with vc >= 20 give a retraction changelog of each sensor's running sum."""
-    root = scratch_path(spark, "lines_filtered_sum_changelog")
-    lines = stream_table(spark, data_dir, "sensor_lines")
+    root = root or scratch_path(spark, "lines_filtered_sum_changelog")
+    lines = stream_table(spark, data_dir, "sensor_lines", files_per_batch)
     _quarantine_lines(lines, root)
     readings = parse(lines).where(F.col("reason").isNull() & (F.col("vc") >= 20)).select("id", "seq", "vc")
     log = state.changelog(readings, ["id"], ["seq"], [("seq", "bigint")], value="sum_vc", measure="vc")
@@ -213,10 +217,11 @@ def lines_filtered_sum_changelog(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.parquet(f"{root}/changelog")
 
 
-def lines_to_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+def lines_to_csv_folder(spark: SparkSession, data_dir: str, *,
+                        root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Lines streamed and parsed; every valid reading written once to headerless CSV files, then read back."""
-    root = scratch_path(spark, "lines_to_csv_folder")
-    lines = stream_table(spark, data_dir, "sensor_lines")
+    root = root or scratch_path(spark, "lines_to_csv_folder")
+    lines = stream_table(spark, data_dir, "sensor_lines", files_per_batch)
     _quarantine_lines(lines, root)
     readings = parse(lines).where(F.col("reason").isNull()).select("id", "ts", "vc")
     run_to_end(_sink(readings, f"{root}/csv", f"{root}/_checkpoints/csv", fmt="csv", options=CSV_OPTIONS))
@@ -224,11 +229,12 @@ def lines_to_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(F.coalesce("id", F.lit("")).alias("id"), "ts", "vc")
 
 
-def lines_to_topic_csv(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def lines_to_topic_csv(spark: SparkSession, data_dir: str, location: str | None = None, *,
+                       root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Lines streamed and parsed; each valid reading published as a CSV record; returns the published records."""
-    root = scratch_path(spark, "lines_to_topic_csv")
+    root = root or scratch_path(spark, "lines_to_topic_csv")
     topic_dir = location or f"{root}/topic"
-    lines = stream_table(spark, data_dir, "sensor_lines")
+    lines = stream_table(spark, data_dir, "sensor_lines", files_per_batch)
     _quarantine_lines(lines, root)
     readings = parse(lines).where(F.col("reason").isNull())
     records = TP.with_headers(TP.encode_csv(readings, ("id", "ts", "vc")), {"seq": F.col("seq")})
@@ -240,8 +246,9 @@ def lines_to_topic_csv(spark: SparkSession, data_dir: str, location: str | None
 
 # Topics ---------------------------------------------------------------------
 
-def _topic_stream(spark: SparkSession, data_dir: str, topics: list[str]) -> DataFrame:
-    return TP.read_topic(spark, table_path(data_dir, "topic_records"), topics, streaming=True)
+def _topic_stream(spark: SparkSession, data_dir: str, topics: list[str], files_per_batch: int | None = None) -> DataFrame:
+    return TP.read_topic(spark, table_path(data_dir, "topic_records"), topics, streaming=True,
+                         max_files_per_trigger=files_per_batch)
 
 
 def _quarantine_records(decoded: DataFrame, root: str, allowed: tuple[str, ...] = ()) -> None:
@@ -250,10 +257,11 @@ def _quarantine_records(decoded: DataFrame, root: str, allowed: tuple[str, ...]
     run_to_end(_sink(bad, f"{root}/quarantine", f"{root}/_checkpoints/quarantine"))
 
 
-def topic_csv_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_csv_count_changelog(spark: SparkSession, data_dir: str, *,
+                              root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """CSV topic consumed from the earliest offset; retraction changelog of each sensor's record count."""
-    root = scratch_path(spark, "topic_csv_count_changelog")
-    decoded = TP.decode_csv(_topic_stream(spark, data_dir, [TP.CSV_TOPIC]), ("partition", "offset", "timestamp"))
+    root = root or scratch_path(spark, "topic_csv_count_changelog")
+    decoded = TP.decode_csv(_topic_stream(spark, data_dir, [TP.CSV_TOPIC], files_per_batch), ("partition", "offset", "timestamp"))
     _quarantine_records(decoded, root)
     ok = decoded.where(F.col("reason").isNull()).select("id", "partition", "offset", "timestamp")
     log = state.changelog(ok, ["id"], ["timestamp", "partition", "offset"],
@@ -262,10 +270,11 @@ def topic_csv_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/changelog")
 
 
-def topic_json_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_json_fanout(spark: SparkSession, data_dir: str, *,
+                      root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """JSON topic consumed from the earliest offset and inserted into two JSON sinks, each with its own progress."""
-    root = scratch_path(spark, "topic_json_fanout")
-    records = _topic_stream(spark, data_dir, [TP.JSON_TOPIC])
+    root = root or scratch_path(spark, "topic_json_fanout")
+    records = _topic_stream(spark, data_dir, [TP.JSON_TOPIC], files_per_batch)
     records.createOrReplaceTempView("sensor_topic")
     decoded = TP.decode_json(spark.table("sensor_topic"), ("partition", "offset"))
     _quarantine_records(decoded, root, (TP.MISSING_FIELD,))
@@ -276,16 +285,17 @@ def topic_json_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     out = []
     for sink in ("sink_a", "sink_b"):
         path = f"{root}/{sink}"
-        catalogs.declare_table(spark, sink, path, schema, "json", {"ignoreNullFields": "false"})
+        catalogs.declare_table(spark, catalogs.name_for(sink, root), path, schema, "json", {"ignoreNullFields": "false"})
         run_to_end(_sink(rows, path, f"{root}/_checkpoints/{sink}", fmt="json", options={"ignoreNullFields": "false"}))
         out.append(spark.read.schema(schema).json(path).select(F.lit(sink).alias("sink"), "*"))
     return out[0].unionByName(out[1])
 
 
-def topic_readings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_readings_merge(spark: SparkSession, data_dir: str, *,
+                         root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Both topics decoded and upserted into one readings table keyed by topic position; replays change nothing."""
-    root = scratch_path(spark, "topic_readings_merge")
-    records = _topic_stream(spark, data_dir, [TP.CSV_TOPIC, TP.JSON_TOPIC])
+    root = root or scratch_path(spark, "topic_readings_merge")
+    records = _topic_stream(spark, data_dir, [TP.CSV_TOPIC, TP.JSON_TOPIC], files_per_batch)
     keep = ("topic", "partition", "offset")
     csv = TP.decode_csv(records.where(F.col("topic") == TP.CSV_TOPIC), keep)
     js = TP.decode_json(records.where(F.col("topic") == TP.JSON_TOPIC), keep)
@@ -310,10 +320,11 @@ def ddl_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/rejects")
 
 
-def ddl_latest_table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def ddl_latest_table_schema(spark: SparkSession, data_dir: str, *,
+                            root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Per source table, the column catalog of its latest catalogued CREATE TABLE, merged batch by batch."""
-    root = scratch_path(spark, "ddl_latest_table_schema")
-    events = stream_table(spark, data_dir, "change_events")
+    root = root or scratch_path(spark, "ddl_latest_table_schema")
+    events = stream_table(spark, data_dir, "change_events", files_per_batch)
     column = T.StructType([T.StructField(n, t) for n, t in [
         ("pos", T.IntegerType()), ("name", T.StringType()), ("source_type", T.StringType()),
         ("length", T.IntegerType()), ("nullable", T.BooleanType()), ("default_value", T.StringType())]])
@@ -334,14 +345,14 @@ def ddl_latest_table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         "schema", "table_name", "lsn", "c.*")
 
 
-def ddl_event_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def ddl_event_conversion(spark: SparkSession, data_dir: str, *,
+                         root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Change events streamed; converted DDL and dead letters written to two tables, returned together.
 
-    Repeated events are dropped by log position within a one-hour capture-time watermark.
+    Repeated events are written again and count once by log position when the tables are read.
     """
-    root = scratch_path(spark, "ddl_event_conversion")
-    events = (stream_table(spark, data_dir, "change_events").withWatermark("captured_at", "1 hour")
-              .dropDuplicatesWithinWatermark(["lsn"]))
+    root = root or scratch_path(spark, "ddl_event_conversion")
+    events = stream_table(spark, data_dir, "change_events", files_per_batch)
     read = ddl.read_events_stream(events)
     converted = ddl.render(read)
     rejects = ddl.dead_letter(read)
@@ -351,7 +362,7 @@ def ddl_event_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
                                                         F.lit(None).cast("string").alias("reason"))
     bad = spark.read.parquet(f"{root}/dead_letter").select("lsn", "schema", "table_name",
                                                            F.lit(None).cast("string").alias("ddl"), "reason")
-    return ok.unionByName(bad)
+    return ok.unionByName(bad).dropDuplicates(["lsn"])
 
 
 # Snippets -------------------------------------------------------------------
@@ -363,10 +374,11 @@ def text_token_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/tokens")
 
 
-def snippet_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+def snippet_tokenize(spark: SparkSession, data_dir: str, *,
+                     root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Snippets streamed as they are submitted and appended to a token table for counts and search."""
-    root = scratch_path(spark, "snippet_tokenize")
-    snippets = stream_table(spark, data_dir, "source_snippets")
+    root = root or scratch_path(spark, "snippet_tokenize")
+    snippets = stream_table(spark, data_dir, "source_snippets", files_per_batch)
     toks = tokens.token_table(snippets)
     run_to_end(_sink(toks, f"{root}/tokens", f"{root}/_checkpoints/tokens"))
     return spark.read.parquet(f"{root}/tokens")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -10,13 +13,33 @@ def _ddl_columns(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def name_for(prefix: str, location: str) -> str:
+    """A table or database name that belongs to one location."""
+    return f"{prefix}_{zlib.crc32(location.encode()):08x}"
+
+
+def _location(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return rows[0].data_type if rows else ""
+
+
+def _check_location(spark: SparkSession, name: str, location: str) -> None:
+    """Refuse a table of the same name that holds other data."""
+    path = lambda text: re.sub(r"^file:/*", "/", text).rstrip("/")
+    if path(found := _location(spark, name)) != path(location):
+        raise ValueError(f"table {name} exists already, over {found}")
+
+
 def declare_table(spark: SparkSession, name: str, location: str, schema: StructType, fmt: str,
                   options: dict[str, str] | None = None) -> str:
-    """Declare an external table over ``location`` with a fixed schema; returns its name."""
+    """Declare an external table over ``location`` with a fixed schema; returns its name.
+
+    A table of that name over the same location is kept; one over another location is an error.
+    """
     opts = ", ".join(f"'{k}' '{v}'" for k, v in (options or {}).items())
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({_ddl_columns(schema)}) USING {fmt} "
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl_columns(schema)}) USING {fmt} "
               f"{'OPTIONS (' + opts + ') ' if opts else ''}LOCATION '{location}'")
+    _check_location(spark, name, location)
     return name
 
 
@@ -26,11 +49,17 @@ def register_table(spark: SparkSession, database: str, name: str, location: str,
     where = f" LOCATION '{database_location}'" if database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} USING {fmt} LOCATION '{location}'")
+    _check_location(spark, f"{database}.{name}", location)
     return f"{database}.{name}"
 
 
 def scan_table(spark: SparkSession, catalog: str, database: str, name: str) -> DataFrame:
-    """Choose the catalog and database, then resolve ``name`` in them and return all rows."""
-    spark.catalog.setCurrentCatalog(catalog)
-    spark.catalog.setCurrentDatabase(database)
-    return spark.table(name)
+    """Choose the catalog and database, resolve ``name`` in them, and go back to the session's own."""
+    before = spark.catalog.currentCatalog(), spark.catalog.currentDatabase()
+    try:
+        spark.catalog.setCurrentCatalog(catalog)
+        spark.catalog.setCurrentDatabase(database)
+        return spark.table(name)
+    finally:
+        spark.catalog.setCurrentCatalog(before[0])
+        spark.catalog.setCurrentDatabase(before[1])

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -40,7 +41,9 @@ class UpsertLog:
         schema = StructType(list(self.schema.fields)).add(BATCH_COLUMN, "long")
         try:
             log = spark.read.schema(schema).parquet(self.path)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # no batch has been written yet
+                raise
             return spark.createDataFrame([], self.schema)
         rest = [c for c in self.schema.fieldNames() if c not in self.keys]
         rank = F.struct(*([F.col(self.order)] if self.order else []), F.col(BATCH_COLUMN))

@@ -1,48 +1,15 @@
-"""End-of-input flush for event-time windows in append mode.
-
-A window is emitted once the watermark passes its end, and the watermark moves
-only when rows arrive, so the last windows of a finite replay would stay open.
-The stream is unioned with a second file source, empty while the replay runs.
-When the input is exhausted, one marker row with a far-future event time is
-written there and the query is restarted from its checkpoint: the marker moves
-the watermark past every real window, which are then emitted exactly once.
-
-The marker is told apart by the ``_end`` column, which is part of the grouping
-key and is filtered out after aggregation. A filter before the aggregation
-would be pushed below the watermark into the scan and hide the marker from it.
-"""
+"""Windows that a stream has not closed yet."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from sluice.schemas import READINGS
-
-# Largest event time in seconds that still renders as a timestamp (9999-12-31 23:59:59 UTC).
-FAR_FUTURE_SECONDS = 253402300799
-
-MARKED_READINGS = T.StructType(list(READINGS.fields) + [T.StructField("_end", T.BooleanType())])
-
-
-def with_marker_flag(df: DataFrame) -> DataFrame:
-    return df.withColumn("_end", F.lit(False))
-
-
-def _mkdirs(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
-
 
-def flush_marker_stream(spark: SparkSession, marker_dir: str) -> DataFrame:
-    """Stream of end-of-input markers (readings layout plus ``_end``)."""
-    _mkdirs(spark, marker_dir)
-    return spark.readStream.schema(MARKED_READINGS).parquet(marker_dir)
 
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Current state of a stopped window aggregation: columns ``key`` and ``value``.
 
-def end_of_input_marker(spark: SparkSession, marker_dir: str) -> None:
-    """Write the single marker row that closes every open window."""
-    row = [(-1, "", FAR_FUTURE_SECONDS, None, None, True)]
-    spark.createDataFrame(row, MARKED_READINGS).coalesce(1).write.mode("append").parquet(marker_dir)
+    A window is emitted once the watermark passes its end, so the last windows
+    of a replay are still in the state store. Reading them there leaves the
+    watermark alone: readings that come later are counted as usual.
+    """
+    return spark.read.format("statestore").load(checkpoint)

@@ -1,5 +1,6 @@
 """Stream jobs: results independent of batch cuts, restarts resume, late rows dropped, windows flushed."""
 
+import datetime
 import os
 import time
 
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 
 from sluice.operators import changelog
 from sluice.operators import sequence as S
+from sluice.plans import streams
 from sluice.schemas import READINGS
 from sluice.session import scratch_path
+from sluice.sources import catalog
 from sluice.sources.tables import stream_files
 from sluice.streaming import state
 from sluice.streaming.sinks import UpsertLog, run_to_end
-from sluice.streaming.windows import end_of_input_marker, flush_marker_stream, with_marker_flag
 
 
 def _rows(n=90):
@@ -29,9 +31,9 @@ def _write_files(spark, folder, rows, per_file):
     """Write rows in arrival order, one file per slice, oldest first."""
     base = time.time() - 1000
     for i in range(0, len(rows), per_file):
-        path = f"{folder}/part{i:05d}"
+        path = f"{folder}/part{rows[i][0]:05d}"
         spark.createDataFrame(rows[i:i + per_file], READINGS).coalesce(1).write.parquet(path)
-        stamp = base + i
+        stamp = base + rows[i][0]
         for name in os.listdir(path):
             os.utime(os.path.join(path, name), (stamp, stamp))
 
@@ -94,25 +96,30 @@ def test_state_jobs_resume_after_restart(spark, folder):
     assert _collect(spark.read.parquet(f"{folder}/frames"), cols) == _collect(framed, cols)
 
 
-def test_late_rows_dropped_and_open_windows_flushed(spark, folder):
-    rows = [(i, "k", ts, 1, None) for i, ts in enumerate([1, 7, 2, 3, 20])]
-    _write_files(spark, f"{folder}/in", rows, 1)
-    marker_dir = f"{folder}/marker"
-    stream = with_marker_flag(stream_files(spark, f"{folder}/in", READINGS, max_files_per_trigger=1))
-    stream = stream.unionByName(flush_marker_stream(spark, marker_dir))
-    stream = stream.withColumn("_end", F.coalesce("_end", F.lit(False)))
-    timed = stream.withColumn("rt", F.timestamp_seconds("ts")).withWatermark("rt", "2 seconds")
-    counts = timed.groupBy("_end", "id", F.window("rt", "5 seconds").alias("w")).agg(F.count(F.lit(1)).alias("ct"))
-    out = counts.select("_end", "id", F.unix_seconds(F.col("w.start")).alias("s"), "ct")
-    writer = (out.writeStream.format("parquet").option("path", f"{folder}/out")
-              .option("checkpointLocation", f"{folder}/ck"))
-    run_to_end(writer)
-    before = {(r.s, r.ct) for r in spark.read.parquet(f"{folder}/out").where(~F.col("_end")).collect()}
-    assert before == {(0, 2), (5, 1)}
-    end_of_input_marker(spark, marker_dir)
-    run_to_end(writer)
-    after = {(r.s, r.ct) for r in spark.read.parquet(f"{folder}/out").where(~F.col("_end")).collect()}
-    assert after == {(0, 2), (5, 1), (20, 1)}
+def test_late_rows_dropped_and_open_windows_go_on(spark, folder):
+    table = f"{folder}/sensor_readings.parquet"
+    read = lambda: sorted((r.window_start.second, r.ct) for r in streams.event_time_window_counts(
+        spark, folder, root=f"{folder}/root", files_per_batch=1).collect())
+    _write_files(spark, table, [(i, "k", ts, 1, None) for i, ts in enumerate([1, 7, 2, 3, 20])], 1)
+    assert read() == [(0, 2), (5, 1), (20, 1)]
+    _write_files(spark, table, [(9, "k", 21, 1, None)], 1)
+    assert read() == [(0, 2), (5, 1), (20, 2)]
+
+
+READING_STREAMS = ["running_sum_upsert", "event_time_window_counts", "session_watermark_stream", "readings_count_changelog",
+                   "tumble_count_stream", "over_rows_stream", "insert_select_filtered", "proc_time_tumble_stream"]
+
+
+@pytest.mark.parametrize("job", READING_STREAMS)
+def test_a_stopped_stream_goes_on_with_later_files(spark, folder, job):
+    # The busy key is the sensor that the filtering stream selects.
+    rows = [(r[0], r[1].replace("hot", streams.DEFAULT_SENSOR), *r[2:4], datetime.datetime(2026, 1, 1) + datetime.timedelta(seconds=i)) for i, r in enumerate(_rows(60))]
+    run = lambda root: getattr(streams, job)(spark, folder, root=f"{folder}/{root}")
+    _write_files(spark, f"{folder}/sensor_readings.parquet", rows[:30], 10)
+    run("resumed").count()
+    _write_files(spark, f"{folder}/sensor_readings.parquet", rows[30:], 10)
+    resumed, whole = run("resumed"), run("whole")
+    assert _collect(resumed, resumed.columns) == _collect(whole, resumed.columns) != []
 
 
 def test_upsert_log_replay_is_idempotent(spark, folder):
@@ -122,3 +129,15 @@ def test_upsert_log_replay_is_idempotent(spark, folder):
     table.write(spark.createDataFrame([("a", 2)], schema), 1)
     table.write(spark.createDataFrame([("a", 2)], schema), 1)
     assert _collect(table.current(spark), ["id", "ct"]) == [("a", 2), ("b", 1)]
+
+
+def test_tables_of_two_folders_stay_apart(spark, folder):
+    database = spark.catalog.currentDatabase()
+    for name, n in (("one", 3), ("two", 5)):
+        spark.createDataFrame(_rows(n), READINGS).write.parquet(f"{folder}/{name}/sensor_readings.parquet")
+    scans = [streams.catalog_table_scan(spark, f"{folder}/{name}") for name in ("one", "two", "one")]
+    assert [df.count() for df in scans] == [3, 5, 3]
+    assert spark.catalog.currentDatabase() == database
+    with pytest.raises(ValueError, match="exists already"):
+        catalog.register_table(spark, catalog.name_for("sensor_fleet", f"{folder}/one/sensor_readings.parquet"),
+                               "sensor_readings", f"{folder}/two/sensor_readings.parquet")
