@@ -26,7 +26,7 @@ VOCABULARY = "byte_bpe_50k.json"
 #: Words that byte-level BPE encodes apart from each other.
 WORD_PATTERN = r" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Distinct words a task remembers before it starts a new table, and words encoded at once.
-TABLE_WORDS, ENCODE_WORDS = 250_000, 10_000
+TABLE_WORDS, ENCODE_WORDS = 200_000, 5_000
 
 
 def _printable_bytes() -> dict[str, int]:
@@ -47,6 +47,7 @@ class WordTable:
         import regex
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads only hold memory
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.words = regex.compile(WORD_PATTERN).findall
         self.special = {t["content"]: t["id"] for t in json.loads(vocabulary)["added_tokens"]}
