@@ -4,25 +4,30 @@ An updating aggregate is written as appended rows: a key's first change emits
 ``(is_add=true, value)``; each later change emits ``(false, previous value)``
 then ``(true, new value)``. Folding adds and withdrawals gives the current
 aggregate. The batch form computes running values with skew-safe block
-prefixes; the streaming form keeps the value in keyed state.
+prefixes; the streaming form carries them from batch to batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators.sequence import running_totals
 
 
-def _emit(df: DataFrame, keys: Sequence[str], carry: Sequence[str], value: str, step: str, first: str) -> DataFrame:
-    add = F.struct(F.lit(True).alias("is_add"), F.col(value).alias(value))
-    withdraw = F.struct(F.lit(False).alias("is_add"), (F.col(value) - F.col(step)).alias(value))
-    changes = F.when(F.col(first) == 1, F.array(add)).otherwise(F.array(withdraw, add))
-    return (df.select(*keys, *carry, F.explode(changes).alias("_c"))
-            .select(*keys, *carry, "_c.is_add", F.col(f"_c.{value}").cast("bigint").alias(value)))
+def emit_changes(df: DataFrame, keep: Sequence[str], steps: dict[str, Column], position: str) -> DataFrame:
+    """Rows with running values as changes: ``keep``, ``is_add`` and the values.
+
+    ``steps`` names the running values and how much the row added to each;
+    ``position`` is the row's number within its key.
+    """
+    add = F.struct(F.lit(True).alias("is_add"), *[F.col(v).cast("long").alias(v) for v in steps])
+    withdraw = F.struct(F.lit(False).alias("is_add"),
+                        *[(F.col(v) - step).cast("long").alias(v) for v, step in steps.items()])
+    changes = F.when(F.col(position) == 1, F.array(add)).otherwise(F.array(withdraw, add))
+    return df.select(*keep, F.explode(changes).alias("_c")).select(*keep, "_c.*")
 
 
 def count_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],
@@ -30,8 +35,7 @@ def count_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[str], ca
     """Changelog of the running row count per key, one or two rows per input row."""
     running = running_totals(df, keys, order, {value: ("sum", F.lit(1).cast("long"))},
                              rows_per_block=rows_per_block)
-    running = running.withColumn("_step", F.lit(1)).withColumn("_first", F.col(value))
-    return _emit(running, keys, carry, value, "_step", "_first")
+    return emit_changes(running, [*keys, *carry], {value: F.lit(1)}, value)
 
 
 def sum_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],
@@ -41,4 +45,4 @@ def sum_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[str], carr
         df.where(F.col(measure).isNotNull()), keys, order,
         {value: ("sum", F.col(measure).cast("long")), "_first": ("sum", F.lit(1).cast("long"))},
         rows_per_block=rows_per_block)
-    return _emit(running.withColumn("_step", F.col(measure)), keys, carry, value, "_step", "_first")
+    return emit_changes(running, [*keys, *carry], {value: F.col(measure)}, "_first")

@@ -3,17 +3,19 @@
 Running totals, positions within a key, row frames and gap sessions all need
 the rows of a key in order. A plain ``Window.partitionBy(key)`` puts every row
 of a key in one task, which fails when one sensor sends a third of all rows.
-Instead the order column is cut into blocks of bounded size:
+Instead the rows of a key that has more than ``rows_per_block`` are cut into
+blocks along the order column:
 
-1. a small aggregate gives each ``(key, block)`` its totals;
+1. a small aggregate gives each ``(key, block)`` of such a key its totals;
 2. a window over that small table gives each block the totals of the blocks
    before it (its offset);
-3. the rows, shuffled by ``(key, block)``, get in-block running values from a
-   window and add the block offset.
+3. a window over ``(key, block)`` gives running values within the block, to
+   which the offset is added.
 
-Only the block table is ever ordered per key, and it has one row per block.
-The block width is chosen from the data so that a block holds about
-``rows_per_block`` rows in total, whatever the key distribution.
+All other keys are one block each and need no offset. A key has about one block
+for every ``rows_per_block`` of its rows, so the tables of busy keys and of
+offsets hold about ``rows / rows_per_block`` rows; that bound is what allows
+them to be broadcast. Rows with a null order value come first in their key.
 """
 
 from __future__ import annotations
@@ -29,33 +31,46 @@ DEFAULT_ROWS_PER_BLOCK = 1_000_000
 _UNBOUNDED = Window.unboundedPreceding
 
 
-def block_width(df: DataFrame, order: str, rows_per_block: int | None = None) -> tuple[int, int]:
-    """Lower bound and width of order-value blocks that hold about ``rows_per_block`` rows.
+#: Block of rows without an order value, before all others.
+_FIRST_BLOCK = -(1 << 62)
 
-    Runs one aggregate over the order column (pruned to that column at the scan)
-    and returns two numbers to the driver.
-    """
-    target = rows_per_block or DEFAULT_ROWS_PER_BLOCK
-    st = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")).first()
-    if st is None or st["n"] == 0:
-        return 0, 1
-    lo, hi, n = int(st["lo"]), int(st["hi"]), int(st["n"])
-    width = max(1, math.ceil((hi - lo + 1) * target / n))
-    return lo, width
 
+def order_spread(df: DataFrame, order: str) -> tuple[int, int, int]:
+    """Low end and range of the order column, and its number of values.
+
+    A hundredth of the values at either end is left out of the range, so that a
+    few wrong clocks do not stretch the blocks. One aggregate over one column.
+    """
+    st = df.agg(F.percentile_approx(order, [0.01, 0.99], 1000).alias("q"), F.count(order).alias("n")).first()
+    if not st["n"]:
+        return 0, 1, 0
+    low, high = (int(q) for q in st["q"])
+    return low, high - low + 1, st["n"]
 
-def with_blocks(df: DataFrame, order: str, rows_per_block: int | None = None, name: str = "_blk") -> DataFrame:
-    lo, width = block_width(df, order, rows_per_block)
-    return df.withColumn(name, F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long"))
 
+def with_blocks(df: DataFrame, keys: Sequence[str], order: str, rows_per_block: int | None = None) -> DataFrame:
+    """Add ``_blk``, the block of each row of a busy key; null for all other keys.
 
-def _null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner join on columns that may hold nulls, keeping the left columns once."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on],
-                     *[c for c in right.columns if c not in on])
+    Without ``keys`` all rows count as one busy key.
+    """
+    target = rows_per_block or DEFAULT_ROWS_PER_BLOCK
+    low, span, rows = order_spread(df, order)
+    block = lambda width: F.coalesce(F.floor((F.col(order) - F.lit(low)) / width).cast("long"), F.lit(_FIRST_BLOCK))
+    if not keys:
+        return df.withColumn("_blk", block(F.lit(max(1, math.ceil(span * target / max(rows, 1))))))
+    if rows <= target:
+        return df.withColumn("_blk", F.lit(None).cast("long"))
+    busy = df.groupBy(*keys).agg(F.count(order).alias("_n")).where(F.col("_n") > target)
+    busy = busy.select(*keys, F.greatest(F.lit(1), F.ceil(F.lit(float(span * target)) / F.col("_n"))).alias("_width"))
+    wide = _attach(df, busy, keys)
+    return wide.withColumn("_blk", F.when(F.col("_width").isNotNull(), block(F.col("_width")))).drop("_width")
+
+
+def _attach(rows: DataFrame, small: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add the columns of a table with one row per busy key or block; null where it has none."""
+    right = small.select(*[F.col(c).alias(f"_r_{c}") for c in on], *[c for c in small.columns if c not in on])
     cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in on]
-    joined = left.join(r, on=cond, how="inner")
-    return joined.drop(*[f"_r_{c}" for c in on])
+    return rows.join(F.broadcast(right), on=cond, how="left").drop(*[f"_r_{c}" for c in on])
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -65,20 +80,20 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     ``measures`` maps an output name to ``("sum" | "max", expression)``. With
     ``inclusive`` the row itself counts; otherwise only rows strictly before it.
-    The first ``order`` column must be numeric (or a timestamp cast to long) and
-    non-null; the rest break ties.
+    The first ``order`` column must be an integer (or a timestamp cast to long);
+    the rest break ties.
     """
     keys, order = list(keys), list(order)
     base = df.select("*", *[expr.alias(f"_m_{n}") for n, (_, expr) in measures.items()])
-    blocked = with_blocks(base, order[0], rows_per_block)
+    blocked = with_blocks(base, keys, order[0], rows_per_block)
     agg_of = {"sum": F.sum, "max": F.max}
-    stats = blocked.groupBy(*keys, "_blk").agg(
+    stats = blocked.where(F.col("_blk").isNotNull()).groupBy(*keys, "_blk").agg(
         *[agg_of[kind](f"_m_{n}").alias(f"_b_{n}") for n, (kind, _) in measures.items()])
     before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(_UNBOUNDED, -1)
     offsets = stats.select(*keys, "_blk",
                            *[agg_of[kind](f"_b_{n}").over(before).alias(f"_o_{n}")
                              for n, (kind, _) in measures.items()])
-    joined = _null_safe_join(blocked, offsets, [*keys, "_blk"])
+    joined = _attach(blocked, offsets, [*keys, "_blk"])
     inner = Window.partitionBy(*keys, "_blk").orderBy(*order).rowsBetween(_UNBOUNDED, 0 if inclusive else -1)
     out = []
     for n, (kind, _) in measures.items():
@@ -143,17 +158,17 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], time: str, gap: int, tiebre
     Session numbers are unique within a key and increase with time.
     """
     keys = list(keys)
-    blocked = with_blocks(df, time, rows_per_block)
-    stats = blocked.groupBy(*keys, "_blk").agg(F.max(time).alias("_bmax"))
+    blocked = with_blocks(df, keys, time, rows_per_block)
+    stats = blocked.where(F.col("_blk").isNotNull()).groupBy(*keys, "_blk").agg(F.max(time).alias("_bmax"))
     before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(_UNBOUNDED, -1)
     offsets = stats.select(*keys, "_blk", F.max("_bmax").over(before).alias("_prev_max"))
-    joined = _null_safe_join(blocked, offsets, [*keys, "_blk"])
+    joined = _attach(blocked, offsets, [*keys, "_blk"])
     inner = Window.partitionBy(*keys, "_blk").orderBy(time, *tiebreak)
     prev = F.coalesce(F.lag(time).over(inner), F.col("_prev_max"))
     starts = joined.withColumn("_brk", F.when(prev.isNull() | (F.col(time) - prev > gap), 1).otherwise(0))
     starts = starts.withColumn("_local", F.sum("_brk").over(inner.rowsBetween(_UNBOUNDED, 0)))
-    totals = starts.groupBy(*keys, "_blk").agg(F.sum("_brk").alias("_bb"))
+    totals = starts.where(F.col("_blk").isNotNull()).groupBy(*keys, "_blk").agg(F.sum("_brk").alias("_bb"))
     boffsets = totals.select(*keys, "_blk", F.sum("_bb").over(before).alias("_boff"))
-    numbered = _null_safe_join(starts, boffsets, [*keys, "_blk"])
+    numbered = _attach(starts, boffsets, [*keys, "_blk"])
     session = (F.coalesce(F.col("_boff"), F.lit(0)) + F.col("_local")).cast("long")
     return numbered.withColumn(name, session).drop("_blk", "_prev_max", "_brk", "_local", "_boff")

@@ -16,8 +16,10 @@ from pyspark.sql import types as T
 from sluice.functions.timing import event_time
 from sluice.operators import ddl
 from sluice.operators import tokens
-from sluice.plans.lines import _PARSED_LINES_DUCKDB
-from sluice.plans.readings import SESSION_EVENT_TIME_DUCKDB, TUMBLE_COUNT_DUCKDB, TUMBLE_PROC_TIME_DUCKDB
+from sluice.operators.changelog import emit_changes
+from sluice.plans.lines import _PARSED_LINES_DUCKDB, SENSOR_VIEW
+from sluice.plans.readings import (HOP_COUNT_DUCKDB, SESSION_EVENT_TIME_DUCKDB, TUMBLE_COUNT_DUCKDB,
+                                   TUMBLE_PROC_TIME_DUCKDB)
 from sluice.plans.topics import SOURCE_TOPIC_CSV_DUCKDB, SOURCE_TOPIC_JSON_DUCKDB
 from sluice.schemas import READINGS, SNIPPETS, TABLES
 from sluice.session import scratch_path
@@ -25,7 +27,7 @@ from sluice.sources import catalog as catalogs
 from sluice.sources import topics as TP
 from sluice.sources.lines import parse_lines as parse
 from sluice.sources.tables import read_table, stream_files, stream_table, table_path
-from sluice.streaming import state
+from sluice.streaming.running import RunningRows
 from sluice.streaming.sinks import UpsertLog, run_to_end
 from sluice.streaming.windows import open_windows
 
@@ -115,12 +117,22 @@ def session_watermark_stream(spark: SparkSession, data_dir: str, *,
 
 def readings_count_changelog(spark: SparkSession, data_dir: str, *,
                              root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Withdraw/add changelog of each sensor's reading count, with the count kept in keyed state."""
+    """Withdraw/add changelog of each sensor's reading count, with the count carried from batch to batch."""
     root = root or scratch_path(spark, "readings_count_changelog")
     readings = stream_table(spark, data_dir, "sensor_readings", files_per_batch).select("id", "seq")
-    log = state.changelog(readings, ["id"], ["seq"], [("seq", "bigint")], value="ct")
-    run_to_end(_sink(log, f"{root}/changelog", f"{root}/_checkpoints/changelog"))
-    return spark.read.parquet(f"{root}/changelog")
+    changes = lambda rows: emit_changes(rows.withColumn("ct", F.col("n")), ["id", "seq"], {"ct": F.lit(1)}, "n")
+    return RunningRows(f"{root}/changelog", "id", ["seq"], F.lit(None), changes,
+                       "id string, seq long, is_add boolean, ct long").follow(readings)
+
+
+def over_running_stream(spark: SparkSession, data_dir: str, *,
+                        root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """For each arriving reading, the sum of its sensor's ``vc`` so far; null until there is one."""
+    root = root or scratch_path(spark, "over_running_stream")
+    readings = stream_table(spark, data_dir, "sensor_readings", files_per_batch).select("id", "seq", "vc")
+    sums = lambda rows: rows.select("seq", "id", F.when(F.col("known") > 0, F.col("total")).alias("run_sum"))
+    return RunningRows(f"{root}/sums", "id", ["seq"], F.col("vc"), sums,
+                       "seq long, id string, run_sum long").follow(readings)
 
 
 def tumble_count_stream(spark: SparkSession, data_dir: str, *,
@@ -128,9 +140,22 @@ def tumble_count_stream(spark: SparkSession, data_dir: str, *,
     """Each sensor's complete groups of 5 consecutive readings, emitted as soon as they fill."""
     root = root or scratch_path(spark, "tumble_count_stream")
     readings = stream_table(spark, data_dir, "sensor_readings", files_per_batch).select("id", "seq", "vc")
-    groups = state.count_groups(readings, "id", "seq", "vc", 5)
-    run_to_end(_sink(groups, f"{root}/groups", f"{root}/_checkpoints/groups"))
-    return spark.read.parquet(f"{root}/groups")
+    full = lambda rows: rows.where("n % 5 = 0").select(
+        "id", (F.col("n") / 5 - 1).cast("long").alias("group_no"), F.col("seq").alias("last_seq"),
+        F.col("frame_count").alias("ct"), F.col("frame_sum").alias("sum_vc"))
+    return RunningRows(f"{root}/groups", "id", ["seq"], F.col("vc"), full,
+                       "id string, group_no long, last_seq long, ct long, sum_vc long", preceding=4).follow(readings)
+
+
+def hop_count_stream(spark: SparkSession, data_dir: str, *,
+                     root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """At every second reading of a sensor, count and sum over its last five readings, as soon as it arrives."""
+    root = root or scratch_path(spark, "hop_count_stream")
+    readings = stream_table(spark, data_dir, "sensor_readings", files_per_batch).select("id", "seq", "vc")
+    frames = lambda rows: rows.where("n % 2 = 0").select(
+        "id", F.col("seq").alias("end_seq"), F.col("frame_count").alias("ct"), F.col("frame_sum").alias("sum_vc"))
+    return RunningRows(f"{root}/frames", "id", ["seq"], F.col("vc"), frames,
+                       "id string, end_seq long, ct long, sum_vc long", preceding=4).follow(readings)
 
 
 def over_rows_stream(spark: SparkSession, data_dir: str, *,
@@ -138,9 +163,9 @@ def over_rows_stream(spark: SparkSession, data_dir: str, *,
     """For each arriving reading, sum and count over it and its sensor's two previous readings."""
     root = root or scratch_path(spark, "over_rows_stream")
     readings = stream_table(spark, data_dir, "sensor_readings", files_per_batch).select("id", "seq", "vc")
-    framed = state.recent_rows_frame(readings, "id", "seq", "vc", [("seq", "bigint"), ("id", "string")], 2)
-    run_to_end(_sink(framed, f"{root}/frames", f"{root}/_checkpoints/frames"))
-    return spark.read.parquet(f"{root}/frames")
+    frames = lambda rows: rows.select("seq", "id", F.col("frame_sum").alias("sum3"), F.col("frame_count").alias("cnt3"))
+    return RunningRows(f"{root}/frames", "id", ["seq"], F.col("vc"), frames,
+                       "seq long, id string, sum3 long, cnt3 long", preceding=2).follow(readings)
 
 
 def insert_select_filtered(spark: SparkSession, data_dir: str, sensor: str = DEFAULT_SENSOR, *,
@@ -212,9 +237,29 @@ def lines_filtered_sum_changelog(spark: SparkSession, data_dir: str, *,
     lines = stream_table(spark, data_dir, "sensor_lines", files_per_batch)
     _quarantine_lines(lines, root)
     readings = parse(lines).where(F.col("reason").isNull() & (F.col("vc") >= 20)).select("id", "seq", "vc")
-    log = state.changelog(readings, ["id"], ["seq"], [("seq", "bigint")], value="sum_vc", measure="vc")
-    run_to_end(_sink(log, f"{root}/changelog", f"{root}/_checkpoints/changelog"))
-    return spark.read.parquet(f"{root}/changelog")
+    changes = lambda rows: emit_changes(rows.withColumn("sum_vc", F.col("total")), ["id", "seq"],
+                                        {"sum_vc": F.col("step")}, "n")
+    return RunningRows(f"{root}/changelog", "id", ["seq"], F.col("vc"), changes,
+                       "id string, seq long, is_add boolean, sum_vc long").follow(readings)
+
+
+# Event times and levels of accepted lines, over the view of the parsed stream.
+LINES_VIEW_READINGS = """
+SELECT id, seq, vc FROM sensor WHERE ts IS NOT NULL
+"""
+
+
+def lines_view_changelog(spark: SparkSession, data_dir: str, *,
+                         root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """SQL on the view ``sensor`` of the parsed line stream; changelog of each sensor's count and sum of ``vc``."""
+    root = root or scratch_path(spark, "lines_view_changelog")
+    lines = stream_table(spark, data_dir, "sensor_lines", files_per_batch)
+    _quarantine_lines(lines, root)
+    parse(lines).where(F.col("reason").isNull()).createOrReplaceTempView(SENSOR_VIEW)
+    changes = lambda rows: emit_changes(rows.withColumn("ct", F.col("n")).withColumn("sum_vc", F.col("total")),
+                                        ["id", "seq"], {"ct": F.lit(1), "sum_vc": F.col("step")}, "n")
+    return RunningRows(f"{root}/changelog", "id", ["seq"], F.col("vc"), changes,
+                       "id string, seq long, is_add boolean, ct long, sum_vc long").follow(spark.sql(LINES_VIEW_READINGS))
 
 
 def lines_to_csv_folder(spark: SparkSession, data_dir: str, *,
@@ -263,11 +308,11 @@ def topic_csv_count_changelog(spark: SparkSession, data_dir: str, *,
     root = root or scratch_path(spark, "topic_csv_count_changelog")
     decoded = TP.decode_csv(_topic_stream(spark, data_dir, [TP.CSV_TOPIC], files_per_batch), ("partition", "offset", "timestamp"))
     _quarantine_records(decoded, root)
-    ok = decoded.where(F.col("reason").isNull()).select("id", "partition", "offset", "timestamp")
-    log = state.changelog(ok, ["id"], ["timestamp", "partition", "offset"],
-                          [("partition", "int"), ("offset", "bigint")], value="ct")
-    run_to_end(_sink(log, f"{root}/changelog", f"{root}/_checkpoints/changelog"))
-    return spark.read.parquet(f"{root}/changelog")
+    ok = decoded.where(F.col("reason").isNull()).select("id", "partition", "offset", F.unix_micros("timestamp").alias("at"))
+    changes = lambda rows: emit_changes(rows.withColumn("ct", F.col("n")), ["id", "partition", "offset"],
+                                        {"ct": F.lit(1)}, "n")
+    return RunningRows(f"{root}/changelog", "id", ["at", "partition", "offset"], F.lit(None), changes,
+                       "id string, partition int, offset long, is_add boolean, ct long").follow(ok)
 
 
 def topic_json_fanout(spark: SparkSession, data_dir: str, *,
@@ -410,6 +455,13 @@ SELECT id, seq, false AS is_add, n - 1 AS ct FROM r WHERE n > 1
 
 TUMBLE_COUNT_STREAM_DUCKDB = TUMBLE_COUNT_DUCKDB
 
+HOP_COUNT_STREAM_DUCKDB = HOP_COUNT_DUCKDB
+
+OVER_RUNNING_STREAM_DUCKDB = """
+SELECT seq, id, CAST(sum(vc) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS BIGINT) AS run_sum
+FROM sensor_readings
+"""
+
 OVER_ROWS_STREAM_DUCKDB = """
 SELECT seq, id, CAST(sum(vc) OVER w AS BIGINT) AS sum3, count(*) OVER w AS cnt3
 FROM sensor_readings
@@ -439,6 +491,14 @@ UNION ALL
 SELECT id, seq, false AS is_add, CAST(s - vc AS BIGINT) AS sum_vc FROM r WHERE n > 1
 """
 
+LINES_VIEW_CHANGELOG_DUCKDB = _PARSED_LINES_DUCKDB + """,
+r AS (SELECT raw_id AS id, seq, raw_vc AS vc, row_number() OVER w AS n, sum(raw_vc) OVER w AS s
+      FROM parsed WHERE reason IS NULL WINDOW w AS (PARTITION BY raw_id ORDER BY seq ROWS UNBOUNDED PRECEDING))
+SELECT id, seq, true AS is_add, n AS ct, CAST(s AS BIGINT) AS sum_vc FROM r
+UNION ALL
+SELECT id, seq, false AS is_add, n - 1 AS ct, CAST(s - vc AS BIGINT) AS sum_vc FROM r WHERE n > 1
+"""
+
 CSV_COUNT_CHANGELOG_DUCKDB = _PARSED_LINES_DUCKDB + """,
 r AS (SELECT raw_id AS id, seq, row_number() OVER (PARTITION BY raw_id ORDER BY seq) AS n
       FROM parsed WHERE reason IS NULL)

@@ -94,7 +94,11 @@ def test_late_readings_global_watermark(df, pdf):
     assert got == want
 
 
-def test_block_width_bounds_rows(df):
-    lo, width = S.block_width(df, "seq", rows_per_block=50)
-    blocks = df.select(F.floor((F.col("seq") - lo) / width).alias("b")).groupBy("b").count().collect()
-    assert max(r["count"] for r in blocks) <= 100
+def test_blocks_stay_small_despite_a_wrong_clock(spark):
+    """A busy key is cut into blocks of bounded size, other keys not at all."""
+    rows = [(i, "hot" if i % 2 else f"k{i % 20}") for i in range(1000, 3000)] + [(0, "hot"), (None, "hot")]
+    blocked = S.with_blocks(spark.createDataFrame(rows, "t long, id string"), ["id"], "t", rows_per_block=200)
+    sizes = {(r.id, r._blk): r["count"] for r in blocked.groupBy("id", "_blk").count().collect()}
+    assert {blk for key, blk in sizes if key != "hot"} == {None}
+    assert max(n for (key, _), n in sizes.items() if key == "hot") <= 400
+    assert sum(sizes.values()) == len(rows)

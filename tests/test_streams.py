@@ -7,14 +7,12 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.operators import changelog
-from sluice.operators import sequence as S
 from sluice.plans import streams
 from sluice.schemas import READINGS
 from sluice.session import scratch_path
 from sluice.sources import catalog
 from sluice.sources.tables import stream_files
-from sluice.streaming import state
+from sluice.streaming.running import RunningRows
 from sluice.streaming.sinks import UpsertLog, run_to_end
 
 
@@ -51,49 +49,33 @@ def _collect(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-@pytest.mark.parametrize("per_file", [1, 7, 90])
-def test_count_changelog_independent_of_batch_cuts(spark, folder, per_file):
+@pytest.mark.parametrize("rows_per_block", [7, None])
+@pytest.mark.parametrize("per_file", [9, 90])
+def test_running_rows_independent_of_batch_cuts_and_blocks(spark, folder, per_file, rows_per_block):
     rows = _rows()
     _write_files(spark, f"{folder}/in", rows, per_file)
-    stream = stream_files(spark, f"{folder}/in", READINGS, max_files_per_trigger=2).select("id", "seq")
-    log = state.changelog(stream, ["id"], ["seq"], [("seq", "bigint")], value="ct")
-    run_to_end(log.writeStream.format("parquet").option("path", f"{folder}/out")
-               .option("checkpointLocation", f"{folder}/ck"))
-    batch = changelog.count_changelog(spark.createDataFrame(rows, READINGS), ["id"], ["seq"], ["seq"],
-                                      rows_per_block=13)
-    cols = ["id", "seq", "is_add", "ct"]
-    assert _collect(spark.read.parquet(f"{folder}/out"), cols) == _collect(batch, cols)
-
-
-def test_state_jobs_resume_after_restart(spark, folder):
-    rows = _rows()
-    _write_files(spark, f"{folder}/in", rows[:40], 8)
-
-    def run():
-        stream = stream_files(spark, f"{folder}/in", READINGS, max_files_per_trigger=1).select("id", "seq", "vc")
-        groups = state.count_groups(stream, "id", "seq", "vc", 5)
-        run_to_end(groups.writeStream.format("parquet").option("path", f"{folder}/groups")
-                   .option("checkpointLocation", f"{folder}/ck_groups"))
-        frames = state.recent_rows_frame(stream, "id", "seq", "vc", [("seq", "bigint"), ("id", "string")], 2)
-        run_to_end(frames.writeStream.format("parquet").option("path", f"{folder}/frames")
-                   .option("checkpointLocation", f"{folder}/ck_frames"))
-
-    run()
-    _write_files(spark, f"{folder}/in2", rows[40:], 8)
-    for name in os.listdir(f"{folder}/in2"):
-        os.rename(f"{folder}/in2/{name}", f"{folder}/in/late-{name}")
-    run()
-    df = spark.createDataFrame(rows, READINGS)
-    ranked = S.with_position(df, ["id"], ["seq"], rows_per_block=10)
-    want_groups = (ranked.groupBy("id", F.floor((F.col("rn") - 1) / 5).alias("group_no"))
-                   .agg(F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("ct"), F.sum("vc").alias("sum_vc"))
-                   .where("ct = 5"))
-    cols = ["id", "group_no", "last_seq", "ct", "sum_vc"]
-    assert _collect(spark.read.parquet(f"{folder}/groups"), cols) == _collect(want_groups, cols)
-    framed = S.frame_aggregates(ranked, ["id"], "rn", 2, {"sum3": F.sum("vc"), "cnt3": F.count(F.lit(1))},
-                                rows_per_bucket=4)
-    cols = ["seq", "id", "sum3", "cnt3"]
-    assert _collect(spark.read.parquet(f"{folder}/frames"), cols) == _collect(framed, cols)
+    values = ["n", "total", "known", "frame_sum", "frame_count"]
+    table = RunningRows(f"{folder}/out", "id", ["seq"], F.col("vc"), lambda df: df.select("seq", *values),
+                        "seq long, " + ", ".join(f"{v} long" for v in values), preceding=2, rows_per_block=rows_per_block)
+    got = table.follow(stream_files(spark, f"{folder}/in", READINGS, max_files_per_trigger=2))
+    want, seen = [], {}
+    for seq, key, _, vc, _ in rows:
+        past = seen.setdefault(key, [])
+        past.append(vc)
+        known, frame = [v for v in past if v is not None], [v for v in past[-3:] if v is not None]
+        want.append((seq, len(past), sum(known), len(known), sum(frame) if frame else None, len(past[-3:])))
+    assert _collect(got, ["seq", *values]) == want
+
+
+def test_a_repeated_batch_replaces_itself(spark, folder):
+    table = RunningRows(f"{folder}/out", "id", ["seq"], F.col("vc"), lambda df: df.select("seq", "total"),
+                        "seq long, total long")
+    one, two = (spark.createDataFrame(part, READINGS) for part in (_rows(6)[:3], _rows(6)[3:]))
+    for batch_id, batch in enumerate([one, two]):
+        table.write(batch, batch_id)
+    want = _collect(table.read(spark), ["seq", "total"])
+    table.write(two, 1)
+    assert _collect(table.read(spark), ["seq", "total"]) == want and len(want) == 6
 
 
 def test_late_rows_dropped_and_open_windows_go_on(spark, folder):
@@ -107,7 +89,7 @@ def test_late_rows_dropped_and_open_windows_go_on(spark, folder):
 
 
 READING_STREAMS = ["running_sum_upsert", "event_time_window_counts", "session_watermark_stream", "readings_count_changelog",
-                   "tumble_count_stream", "over_rows_stream", "insert_select_filtered", "proc_time_tumble_stream"]
+                   "tumble_count_stream", "hop_count_stream", "over_running_stream", "over_rows_stream", "insert_select_filtered", "proc_time_tumble_stream"]
 
 
 @pytest.mark.parametrize("job", READING_STREAMS)
