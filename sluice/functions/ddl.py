@@ -17,14 +17,22 @@ from pyspark.sql import functions as F
 _SQ = r"'(?:[^'\\]++|''|\\.)*+'"          # single-quoted string, '' or \x escapes
 _DQ = r'"(?:[^"\\]++|""|\\.)*+"'          # double-quoted string
 _BQ = r"`(?:[^`]++|``)*+`"                # back-quoted identifier
-_PAREN = r"\((?:[^()'\"]++|" + _SQ + r")*+\)"  # one level of parentheses
+_TEXT = r"[^()'\"`]++|" + _SQ + "|" + _DQ + "|" + _BQ
+
+
+def _parentheses(depth: int) -> str:
+    """A pair of parentheses with at most ``depth`` - 1 pairs inside each other."""
+    inner = "|" + _parentheses(depth - 1) if depth > 1 else ""
+    return r"\((?:" + _TEXT + inner + r")*+\)"
+
+
+_PAREN = _parentheses(5)
 _NAME = r"(?:" + _BQ + r"|[^\s`'\"(),.]++)"
 
-# Whole statement; group 1 is the column list between the outer parentheses.
+# Statement up to the end of its column list, which is group 1; what follows is not read.
 STATEMENT = (r"(?is)^\s*create\s+table\s+(?:if\s+not\s+exists\s+)?"
              + _NAME + r"(?:\s*\.\s*" + _NAME + r")?\s*"
-             + r"\(((?:[^()'\"`]++|" + _SQ + "|" + _DQ + "|" + _BQ + "|" + _PAREN + r")*+)\)"
-             + r"(?:[^()'\"]++|" + _SQ + "|" + _DQ + "|" + _PAREN + r")*+\z")
+             + r"\(((?:" + _TEXT + "|" + _PAREN + r")*+)\)")
 
 CREATE_TABLE_PREFIX = r"(?is)^\s*create\s+table\b"
 
@@ -40,11 +48,14 @@ CONSTRAINT = r"(?i)^(?:PRIMARY|KEY|UNIQUE|INDEX|CONSTRAINT|FOREIGN)\b"
 # A column item. Groups: 1 name, 2 type, 3 length, 4 scale, 5 nullability,
 # 6 default literal, 7 comment text.
 COLUMN = (r"(?is)^(" + _BQ + r"|[^\s`'\"(),]++)\s+([a-z]+)"
-          r"(?:\s*\(\s*([0-9]+)\s*(?:,\s*([0-9]+)\s*)?\))?"
+          r"(?:\s*\(\s*(0*[0-9]{1,9})\s*(?:,\s*([0-9]+)\s*)?\))?"
           r"(?:\s+(not\s+null|null))?"
-          r"(?:\s+default\s+(" + _SQ + "|" + _DQ + r"|[+-]?[0-9]+(?:\.[0-9]+)?|null))?"
+          r"(?:\s+default\s+(" + _SQ + "|" + _DQ + r"|[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:e[+-]?[0-9]+)?|null))?"
           r"(?:\s+comment\s+'((?:[^'\\]++|''|\\.)*+)')?\z")
 
+# Text up to and including a quote written as '' or \' inside a quoted string; other escapes stay as written.
+ESCAPED_QUOTE = r"(?s)((?:[^'\\]++|\\[^'])*+)(?:''|\\')"
+
 # Target table options, rendered in name order.
 DEFAULT_TABLE_OPTIONS = {
     "ENGINE": "InnoDB",
@@ -59,24 +70,22 @@ TARGET_TYPES = {"INTEGER": "int", "TINYINT": "int"}
 DEFAULT_VARCHAR_LENGTH = 255
 
 
-def _count(text: Column, char: str) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
-
-
 def _trim_space(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+\z", "")
 
 
-def statement_items(statement: Column) -> Column:
-    """Top-level items of the column list, trimmed; empty when the shape does not match."""
-    body = F.regexp_extract(statement, STATEMENT, 1)
+def column_list(statement: Column) -> Column:
+    """Text between the outer parentheses; null when the shape does not match."""
+    return F.nullif(F.regexp_extract(statement, STATEMENT, 1), F.lit(""))
+
+
+def list_items(body: Column) -> Column:
+    """Top-level items of a column list, trimmed."""
     return F.transform(F.regexp_extract_all(body, F.lit(ITEM), 0), _trim_space)
 
 
-def top_level_commas(statement: Column) -> Column:
-    body = F.regexp_extract(statement, STATEMENT, 1)
-    bare = F.regexp_replace(body, QUOTED + "|" + _PAREN, "")
-    return _count(bare, ",")
+def top_level_commas(body: Column) -> Column:
+    return F.length(F.regexp_replace(F.regexp_replace(body, QUOTED + "|" + _PAREN, ""), "[^,]", ""))
 
 
 def is_blank(statement: Column) -> Column:
@@ -84,8 +93,10 @@ def is_blank(statement: Column) -> Column:
 
 
 def parentheses_unbalanced(statement: Column) -> Column:
-    bare = F.regexp_replace(statement, QUOTED, "")
-    return _count(bare, "(") != _count(bare, ")")
+    """Whether a parenthesis outside quotes is never closed, or closed before it opens."""
+    marks = F.regexp_replace(F.regexp_replace(statement, QUOTED, ""), "[^()]", "")
+    step = lambda depth, mark: F.when(depth < 0, depth).when(mark == "(", depth + 1).when(mark == ")", depth - 1).otherwise(depth)
+    return F.aggregate(F.split(marks, ""), F.lit(0), step) != 0
 
 
 def neutral_type(source_type: Column) -> Column:
@@ -113,7 +124,7 @@ def parse_column(item: Column) -> Column:
     default_value = F.when((default == "") | (F.upper(default) == "NULL"), F.lit(None).cast("string")).otherwise(default)
     comment_raw = F.regexp_extract(item, COLUMN, 7)
     has_comment = F.regexp_extract(item, r"(?is)\s+comment\s+'(?:[^'\\]++|''|\\.)*+'\z", 0) != ""
-    comment = F.when(has_comment, F.replace(comment_raw, F.lit("''"), F.lit("'")))
+    comment = F.when(has_comment, F.regexp_replace(comment_raw, ESCAPED_QUOTE, "$1'"))
     return F.struct(
         name.alias("name"),
         F.upper(group(2)).alias("source_type"),

@@ -39,6 +39,16 @@ def _mapped_column(c: Column) -> Column:
     )
 
 
+def _once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add costly columns that are computed once a row.
+
+    A plain projection would be copied into every filter and expression that
+    uses it; the output of a generator is not.
+    """
+    row = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
 def read_events(events: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Distinct events with ``lsn, schema, table_name, sql, reason, columns``.
 
@@ -50,22 +60,19 @@ def read_events(events: DataFrame, deduplicate: bool = True) -> DataFrame:
         "lsn", header_value("schema").alias("schema"), header_value("table").alias("table_name"),
         statement().alias("sql"))
     stmt = F.col("sql")
-    items = F.when(stmt.rlike(D.STATEMENT), D.statement_items(stmt)).otherwise(F.array().cast("array<string>"))
-    staged = base.select("*", items.alias("_items"))
-    items_col = F.col("_items")
-    shape_ok = stmt.rlike(D.STATEMENT) & (F.size(items_col) == D.top_level_commas(stmt) + 1)
-    has_constraint = F.exists(items_col, lambda x: x.rlike(D.CONSTRAINT))
-    has_bad = ~shape_ok | F.exists(items_col, lambda x: ~x.rlike(D.COLUMN))
-    columns = F.transform(items_col, lambda x: _mapped_column(D.parse_column(x)))
-    staged = staged.select("*", columns.alias("columns"))
-    unmapped = F.exists(F.col("columns"), lambda c: c["neutral_type"].isNull())
+    listed = _once(base, {"body": D.column_list(stmt)})
+    split = _once(listed, {"items": F.coalesce(D.list_items(F.col("body")), F.array().cast("array<string>")),
+                           "commas": D.top_level_commas(F.col("body"))})
+    items = F.col("items")
+    parsed = _once(split, {"columns": F.transform(items, lambda x: _mapped_column(D.parse_column(x)))})
+    has_bad = F.col("body").isNull() | (F.size(items) != F.col("commas") + 1) | F.exists(items, lambda x: ~x.rlike(D.COLUMN))
     reason = (F.when(D.is_blank(stmt), F.lit(NO_STATEMENT))
               .when(~stmt.rlike(D.CREATE_TABLE_PREFIX), F.lit(NOT_CREATE_TABLE))
               .when(D.parentheses_unbalanced(stmt), F.lit(UNBALANCED))
-              .when(has_constraint, F.lit(TABLE_CONSTRAINT))
+              .when(F.exists(items, lambda x: x.rlike(D.CONSTRAINT)), F.lit(TABLE_CONSTRAINT))
               .when(has_bad, F.lit(BAD_COLUMN))
-              .when(unmapped, F.lit(UNMAPPED_TYPE)))
-    return staged.select("lsn", "schema", "table_name", "sql", reason.alias("reason"), "columns")
+              .when(F.exists("columns", lambda c: c["neutral_type"].isNull()), F.lit(UNMAPPED_TYPE)))
+    return _once(parsed, {"reason": reason}).select("lsn", "schema", "table_name", "sql", "reason", "columns")
 
 
 def read_events_stream(events: DataFrame) -> DataFrame:

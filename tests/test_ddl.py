@@ -5,8 +5,8 @@ import pytest
 from sluice.operators import ddl
 
 FIRST = "create table test (column_1 int null,column_2 int not null)"
-SECOND = ("CREATE TABLE `test120` (`column_1` int NOT NULL, `column_2` varchar(255) DEFAULT '123', "
-          "`tin` tinyint DEFAULT NULL)")
+SECOND = ("CREATE TABLE gauges (gauge_id INTEGER NOT NULL, `river name` varchar(80) DEFAULT 'Elbe, upper', "
+          "stage tinyint DEFAULT NULL)")
 
 
 def _events(spark, statements, schema="demo", table="test"):
@@ -24,8 +24,9 @@ def test_catalog_rows(spark):
     cat = ddl.column_catalog(read).orderBy("lsn", "pos").collect()
     assert [(r.name, r.source_type, r.nullable, r.default_value) for r in cat] == [
         ("column_1", "INT", True, None), ("column_2", "INT", False, None),
-        ("column_1", "INT", False, None), ("column_2", "VARCHAR", True, "'123'"), ("tin", "TINYINT", True, None)]
-    assert [r.length for r in cat] == [None, None, None, 255, None]
+        ("gauge_id", "INTEGER", False, None), ("river name", "VARCHAR", True, "'Elbe, upper'"),
+        ("stage", "TINYINT", True, None)]
+    assert [r.length for r in cat] == [None, None, None, 80, None]
     assert all(r.schema == "demo" and r.table_name == "test" for r in cat)
 
 
@@ -45,6 +46,26 @@ def test_comments_and_quotes_round_trip(spark):
     assert ddl.render(ddl.read_events(_events(spark, [text]))).collect()[0].ddl == text
 
 
+@pytest.mark.parametrize("written,rendered", [
+    (r"COMMENT 'it\'s'", "COMMENT 'it''s'"), (r"COMMENT 'a\\''b\n'", r"COMMENT 'a\\''b\n'"),
+    ("DEFAULT .5", "DEFAULT .5"), ("DEFAULT -1.5e3", "DEFAULT -1.5e3")])
+def test_literals_and_comments_round_trip(spark, written, rendered):
+    text = ddl.render(ddl.read_events(_events(spark, [f"create table t (a int {written})"]))).collect()[0].ddl
+    assert f"`a` int {rendered})" in text
+    assert ddl.render(ddl.read_events(_events(spark, [text]))).collect()[0].ddl == text
+
+
+def test_table_options_are_not_read(spark):
+    sql = "create table t (a int, b int) PARTITION BY RANGE (year(b)) (PARTITION p0 VALUES LESS THAN (2000))"
+    assert ddl.column_catalog(ddl.read_events(_events(spark, [sql]))).count() == 2
+
+
+def test_a_statement_is_matched_once(spark):
+    """Filters on the reason do not copy the statement pattern into the plan."""
+    plan = ddl.column_catalog(ddl.read_events(_events(spark, [FIRST])))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("create\\s+table\\s+") <= 2
+
+
 @pytest.mark.parametrize("sql,reason", [
     (None, "no_statement"),
     ("   ", "no_statement"),
@@ -52,7 +73,12 @@ def test_comments_and_quotes_round_trip(spark):
     ("CREATE SCHEMA s", "not_create_table"),
     ("DROP TABLE t", "not_create_table"),
     ("create table t (a int, b int", "unbalanced"),
+    ("create table t )a int(", "unbalanced"),
     ("create table t (a int, PRIMARY KEY (a))", "table_constraint"),
+    ("create table t (a int DEFAULT (f(g(1))), PRIMARY KEY (a))", "table_constraint"),
+    ("create table t (a varchar(99999999999))", "bad_column"),
+    ("create table t (a int,)", "bad_column"),
+    ("create table t ()", "bad_column"),
     ("create table t (a int DEFAULT CURRENT_TIMESTAMP)", "bad_column"),
     ("create table t (a int unsigned)", "bad_column"),
     ("create table t (a bigint)", "unmapped_type"),
