@@ -12,7 +12,7 @@ Checks, in order: ``no_statement``, ``not_create_table``, ``unbalanced``,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions import ddl as D
@@ -135,3 +135,26 @@ def latest_table_schema(catalog: DataFrame) -> DataFrame:
                                     catalog["lsn"] == latest["lsn"]], how="left_semi")
     return keep.select("schema", "table_name", "lsn", "pos", "name", "source_type", "length",
                        "nullable", "default_value")
+
+
+def table_history(catalog: DataFrame) -> DataFrame:
+    """Per source table, every catalogued version with the columns added, dropped or retyped since the one before.
+
+    A column name repeated within a version counts once, where it stands first.
+    ``INT`` and ``INTEGER`` are one type.
+    """
+    named = catalog.where(F.col("schema").isNotNull() & F.col("table_name").isNotNull())
+    kind = F.struct(F.when(F.col("source_type") == "INT", "INTEGER").otherwise(F.col("source_type")).alias("type"), "length")
+    once = named.groupBy("schema", "table_name", "lsn", "name").agg(F.min(F.struct("pos", kind.alias("kind"))).alias("c"))
+    versions = once.groupBy("schema", "table_name", "lsn").agg(
+        F.array_sort(F.collect_list(F.struct("c.pos", "name", "c.kind"))).alias("new"))
+    by_log = Window.partitionBy("schema", "table_name").orderBy("lsn")
+    pairs = versions.select("*", F.row_number().over(by_log).alias("version"),
+                            F.lag("new").over(by_log).alias("before")).withColumn(
+        "old", F.coalesce("before", F.slice("new", 1, 0)))
+    missing = lambda here, there: F.filter(here, lambda c: ~F.exists(there, lambda o: o["name"] == c["name"]))
+    retyped = F.filter("new", lambda c: F.exists("old", lambda o: (o["name"] == c["name"]) & (
+        ~o["kind"]["type"].eqNullSafe(c["kind"]["type"]) | ~o["kind"]["length"].eqNullSafe(c["kind"]["length"]))))
+    names = lambda columns: F.transform(columns, lambda c: c["name"])
+    return pairs.select("schema", "table_name", "lsn", "version", names(missing("new", "old")).alias("added"),
+                        names(missing("old", "new")).alias("dropped"), names(retyped).alias("retyped"))

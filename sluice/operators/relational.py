@@ -59,15 +59,10 @@ def top_k_by_count(df: DataFrame, key: str, k: int, count_name: str = "readings"
 def first_of_each(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """For each group of rows equal in ``keys`` (null equal to null), the row with the smallest ``order``.
 
-    An aggregate of ``min(struct(order, ...))``: partial per task, so a large
-    group of copies never gathers in one place before it is reduced.
+    ``order`` is unique within a group, but for exact copies. The aggregate is
+    partial per task, so a large group of copies never gathers in one place
+    before it is reduced, and needs no sort when the other columns have a fixed width.
     """
     rest = [c for c in df.columns if c not in keys and c != order]
-    best = F.min(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("_best")
-    out = df.groupBy(*keys).agg(best)
-    return out.select(F.col(f"_best.{order}").alias(order), *keys, *[F.col(f"_best.{c}").alias(c) for c in rest])
-
-
-def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per distinct ``keys``, for inputs whose rows equal in ``keys`` are exact copies."""
-    return df.dropDuplicates(list(keys))
+    out = df.groupBy(*keys).agg(F.min(order).alias(order), *[F.min_by(c, order).alias(c) for c in rest])
+    return out.select(order, *keys, *rest)

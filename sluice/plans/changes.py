@@ -63,6 +63,11 @@ def ddl_latest_table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return ddl.latest_table_schema(ddl_column_catalog(spark, data_dir))
 
 
+def ddl_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalogued version of each source table, with the columns added, dropped or retyped."""
+    return ddl.table_history(ddl_column_catalog(spark, data_dir))
+
+
 # Reference statements for DuckDB over the same tables.
 def _header_duckdb(name: str) -> str:
     return f"\"values\"[list_position(list_transform(headers, lambda h: lower(h)), '{name}')]"

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.sources.lines import accepted, parse_lines as parse
+from sluice.session import scratch_path
+from sluice.sources.lines import accepted, parse_lines as parse, quarantine_lines
 from sluice.sources.tables import read_table
 
 SENSOR_VIEW = "sensor"
@@ -33,9 +34,15 @@ def time_processing(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(parsed).select("seq", "id", "ts", "vc", F.col("arrived_at").alias("pt"))
 
 
-def lines_view_count_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed lines registered as the view ``sensor``; SQL gives count of ts and sum of vc per sensor."""
-    accepted(parse(_lines(spark, data_dir))).createOrReplaceTempView(SENSOR_VIEW)
+def lines_view_count_sum(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Parsed lines registered as the view ``sensor``; SQL gives count of ts and sum of vc per sensor.
+
+    Lines that cannot be parsed go to ``quarantine`` under ``root``, with a reason.
+    """
+    lines = _lines(spark, data_dir)
+    root = root or scratch_path(spark, "lines_view_count_sum")
+    quarantine_lines(lines).write.mode("overwrite").parquet(f"{root}/quarantine")
+    accepted(parse(lines)).createOrReplaceTempView(SENSOR_VIEW)
     return spark.sql(LINES_VIEW_COUNT_SUM)
 
 

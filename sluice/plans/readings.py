@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from sluice.functions.timing import event_time
 from sluice.operators import relational as R
 from sluice.operators import sequence as S
-from sluice.operators import stats, windows
-from sluice.operators.lateness import late_readings
+from sluice.operators import episodes, stats, windows
+from sluice.operators.lateness import delay_advice, late_readings
 from sluice.sources.tables import read_table
 
 DEFAULT_SENSOR = "hub-east-01"
@@ -153,6 +153,16 @@ def late_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_readings(_readings(spark, data_dir), delay_s=2, window_s=5)
 
 
+def watermark_delay_advice(spark: SparkSession, data_dir: str, percent: int = 99) -> DataFrame:
+    """Per sensor, the smallest watermark delay that would have kept ``percent`` of its readings on time."""
+    return delay_advice(_readings(spark, data_dir), percent)
+
+
+def high_level_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, unbroken runs of readings of 20 or more in event time, with duration and peak."""
+    return episodes.high_level_episodes(_readings(spark, data_dir))
+
+
 def time_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with event time ``rt`` from ``ts`` in epoch seconds."""
     return _readings(spark, data_dir).select("seq", "id", "ts", "vc", _rt().alias("rt"))
@@ -334,6 +344,26 @@ FROM (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND
 WHERE wm IS NOT NULL AND CAST(floor(ts / 5) * 5 AS BIGINT) + 5 <= wm
 """
 
+WATERMARK_DELAY_ADVICE_DUCKDB = """
+WITH before AS (SELECT id, ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+                FROM sensor_readings WHERE ts IS NOT NULL),
+lags AS (SELECT id, greatest(coalesce(m - ts, 0), 0) AS lag_s FROM before),
+ranked AS (SELECT id, lag_s, count(*) OVER (PARTITION BY id) AS n,
+                  count(*) OVER (PARTITION BY id ORDER BY lag_s RANGE UNBOUNDED PRECEDING) AS kept FROM lags)
+SELECT id, n, min(lag_s) AS delay_s, min(kept) AS kept FROM ranked WHERE 100 * kept >= 99 * n GROUP BY id, n
+"""
+
+HIGH_LEVEL_EPISODES_DUCKDB = """
+WITH s AS (SELECT id, ts, max(vc) AS vc FROM sensor_readings
+           WHERE ts IS NOT NULL AND vc IS NOT NULL AND vc NOT IN (-1, 65535) GROUP BY id, ts),
+r AS (SELECT *, count(*) FILTER (vc < 20) OVER (PARTITION BY id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS run,
+             max(ts) OVER (PARTITION BY id) AS final_ts FROM s)
+SELECT id, make_timestamp(min(ts) * 1000000) AS start_time, make_timestamp(max(ts) * 1000000) AS end_time,
+       count(*) AS ct, max(vc) AS peak, make_timestamp(arg_max(ts, vc * 100000000000 - ts) * 1000000) AS peak_time,
+       max(ts) = max(final_ts) AS is_open
+FROM r WHERE vc >= 20 GROUP BY id, run
+"""
+
 TIME_EVENT_DUCKDB = """
 SELECT seq, id, ts, vc, make_timestamp(ts * 1000000) AS rt FROM sensor_readings
 """

@@ -306,7 +306,7 @@ def topic_csv_count_changelog(spark: SparkSession, data_dir: str, *,
                               root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """CSV topic consumed from the earliest offset; retraction changelog of each sensor's record count."""
     root = root or scratch_path(spark, "topic_csv_count_changelog")
-    decoded = TP.decode_csv(_topic_stream(spark, data_dir, [TP.CSV_TOPIC], files_per_batch), ("partition", "offset", "timestamp"))
+    decoded = TP.decode_csv(_topic_stream(spark, data_dir, [TP.CSV_TOPIC], files_per_batch), (*TP.COORDINATES, *TP.RAW))
     _quarantine_records(decoded, root)
     ok = decoded.where(F.col("reason").isNull()).select("id", "partition", "offset", F.unix_micros("timestamp").alias("at"))
     changes = lambda rows: emit_changes(rows.withColumn("ct", F.col("n")), ["id", "partition", "offset"],
@@ -321,9 +321,9 @@ def topic_json_fanout(spark: SparkSession, data_dir: str, *,
     root = root or scratch_path(spark, "topic_json_fanout")
     records = _topic_stream(spark, data_dir, [TP.JSON_TOPIC], files_per_batch)
     records.createOrReplaceTempView("sensor_topic")
-    decoded = TP.decode_json(spark.table("sensor_topic"), ("partition", "offset"))
+    decoded = TP.decode_json(spark.table("sensor_topic"), ("partition", "offset", *TP.RAW))
     _quarantine_records(decoded, root, (TP.MISSING_FIELD,))
-    rows = TP.json_accepted(decoded)
+    rows = TP.json_accepted(decoded).drop(*TP.RAW)
     schema = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
                            T.StructField("id", T.StringType()), T.StructField("ts", T.LongType()),
                            T.StructField("vc", T.IntegerType())])
@@ -342,8 +342,8 @@ def topic_readings_merge(spark: SparkSession, data_dir: str, *,
     root = root or scratch_path(spark, "topic_readings_merge")
     records = _topic_stream(spark, data_dir, [TP.CSV_TOPIC, TP.JSON_TOPIC], files_per_batch)
     keep = ("topic", "partition", "offset")
-    csv = TP.decode_csv(records.where(F.col("topic") == TP.CSV_TOPIC), keep)
-    js = TP.decode_json(records.where(F.col("topic") == TP.JSON_TOPIC), keep)
+    csv = TP.decode_csv(records.where(F.col("topic") == TP.CSV_TOPIC), (*keep, "key", "value"))
+    js = TP.decode_json(records.where(F.col("topic") == TP.JSON_TOPIC), (*keep, "key", "value"))
     decoded = csv.unionByName(js)
     _quarantine_records(decoded, root, (TP.MISSING_FIELD,))
     ok = decoded.where(F.col("reason").isNull() | (F.col("reason") == TP.MISSING_FIELD)).drop("reason")

@@ -96,6 +96,13 @@ def test_accepted_plus_rejected_equals_events(spark):
     assert ddl.convert(read).where("ddl is not null").count() + ddl.dead_letter(read).count() == len(statements)
 
 
+def test_table_history(spark):
+    versions = ["create table t (a int, b varchar(5), c int)", "DROP TABLE t", "create table t (c INTEGER, b varchar(6), d int)"]
+    history = ddl.table_history(ddl.column_catalog(ddl.read_events(_events(spark, versions)))).orderBy("lsn").collect()
+    assert [(r.lsn, r.version, r.added, r.dropped, r.retyped) for r in history] == [
+        (0, 1, ["a", "b", "c"], [], []), (2, 2, ["d"], ["a"], ["b"])]
+
+
 def test_type_map(spark):
     read = ddl.read_events(_events(spark, ["create table t (a INTEGER, b TinyInt, c varchar(32), d varchar, e date)"]))
     got = [(r.source_type, r.neutral_type, r.target_type, r.mapped) for r in ddl.type_map(read).orderBy("pos").collect()]
