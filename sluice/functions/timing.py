@@ -11,11 +11,6 @@ def event_time(ts_seconds: Column) -> Column:
     return F.timestamp_seconds(ts_seconds)
 
 
-def epoch_micros(ts: Column) -> Column:
-    """Microseconds since the epoch of a timestamp column."""
-    return F.unix_micros(ts)
-
-
 def seconds_to_micros(seconds: int | float) -> int:
     return int(round(seconds * 1_000_000))
 

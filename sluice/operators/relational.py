@@ -38,11 +38,6 @@ def key_totals(df: DataFrame, key: str = "id", value: str = "vc", time: str = "t
     )
 
 
-def count_and_sum(df: DataFrame, key: str = "id", count_col: str = "ts", value: str = "vc") -> DataFrame:
-    """Per key: ``ct`` = non-null ``count_col`` and ``sum_vc`` = sum of ``value`` as bigint."""
-    return df.groupBy(key).agg(F.count(count_col).alias("ct"), F.sum(value).cast("bigint").alias("sum_vc"))
-
-
 def top_k_by_count(df: DataFrame, key: str, k: int, count_name: str = "readings",
                    rank_name: str = "rank_no") -> DataFrame:
     """The ``k`` keys with the most rows, ties broken by key ascending.

@@ -1,4 +1,4 @@
-"""Small fixed inputs with known results: six sensor readings, count windows and edge cases."""
+"""Small fixed inputs with known results: a few sensor readings, count windows and edge cases."""
 
 import datetime as dt
 
@@ -9,14 +9,13 @@ from sluice.functions.timing import event_time
 from sluice.operators import changelog, relational, windows
 from sluice.operators import sequence as S
 
-SIX = [("sensor_1", 1, 10), ("sensor_1", 2, 20), ("sensor_2", 3, 30),
-       ("sensor_1", 4, 40), ("sensor_1", 5, 50), ("sensor_2", 6, 60)]
+# Made up for the test: a gap of one second over five, neighbours across a window edge, a missing level.
+READINGS = [("weir", 3, 12), ("lock", 4, 25), ("weir", 9, 31), ("weir", 10, None), ("lock", 17, 8)]
 
 
 @pytest.fixture(scope="module")
-def six(spark):
-    return spark.createDataFrame([(i + 1, k, ts, vc) for i, (k, ts, vc) in enumerate(SIX)],
-                                 "seq long, id string, ts long, vc int")
+def readings(spark):
+    return spark.createDataFrame([(i + 1, *r) for i, r in enumerate(READINGS)], "seq long, id string, ts long, vc int")
 
 
 def _secs(t):
@@ -27,49 +26,36 @@ def _windows(df):
     return {(r.id, _secs(r.window_start), _secs(r.window_end), r.ct) for r in df.collect()}
 
 
-def test_running_and_row_frames(six):
-    run = S.running_totals(six, ["id"], ["seq"], {"s": ("sum", F.col("vc").cast("long"))}, rows_per_block=2)
-    assert [r.s for r in run.orderBy("seq").collect()] == [10, 30, 30, 70, 120, 90]
-    ranked = S.with_position(six, ["id"], ["seq"], rows_per_block=2)
-    framed = S.frame_aggregates(ranked, ["id"], "rn", 2, {"s": F.sum("vc"), "c": F.count(F.lit(1))},
-                                rows_per_bucket=3)
-    assert [(r.s, r.c) for r in framed.orderBy("seq").collect()] == [(10, 1), (30, 2), (30, 1), (70, 3), (110, 3),
-                                                                     (90, 2)]
-
-
-def test_filtered_sum_and_multi_aggregate(six):
-    kept = relational.filter_ge(six, "vc", 20)
-    assert {r.id: r.s for r in kept.groupBy("id").agg(F.sum("vc").alias("s")).collect()} == {
-        "sensor_1": 110, "sensor_2": 90}
-    totals = relational.count_and_sum(six)
-    assert {(r.id, r.ct, r.sum_vc) for r in totals.collect()} == {("sensor_1", 4, 120), ("sensor_2", 2, 90)}
-
-
-def test_sum_changelog(six):
-    kept = relational.filter_ge(six, "vc", 20)
-    log = changelog.sum_changelog(kept, ["id"], ["seq"], ["seq"], "vc")
-    got = [(r.id, r.is_add, r.sum_vc) for r in log.orderBy("seq", "is_add").collect()]
-    assert [x for x in got if x[0] == "sensor_1"] == [
-        ("sensor_1", True, 20), ("sensor_1", False, 20), ("sensor_1", True, 60), ("sensor_1", False, 60),
-        ("sensor_1", True, 110)]
-    assert [x for x in got if x[0] == "sensor_2"] == [("sensor_2", True, 30), ("sensor_2", False, 30),
-                                                      ("sensor_2", True, 90)]
-
-
-def test_time_windows(six):
-    rt = event_time(F.col("ts"))
-    ct = [F.count(F.lit(1)).alias("ct")]
-    assert _windows(windows.tumble(six, ["id"], rt, 5, ct)) == {
-        ("sensor_1", 0, 5, 3), ("sensor_1", 5, 10, 1), ("sensor_2", 0, 5, 1), ("sensor_2", 5, 10, 1)}
-    assert _windows(windows.hop(six, ["id"], rt, 5, 2, ct)) == {
-        ("sensor_1", -2, 3, 2), ("sensor_1", 0, 5, 3), ("sensor_1", 2, 7, 3), ("sensor_1", 4, 9, 2),
-        ("sensor_2", 0, 5, 1), ("sensor_2", 2, 7, 2), ("sensor_2", 4, 9, 1), ("sensor_2", 6, 11, 1)}
-    assert _windows(windows.hop(six, ["id"], rt, 6, 2, ct)) == {
-        ("sensor_1", -4, 2, 1), ("sensor_1", -2, 4, 2), ("sensor_1", 0, 6, 4), ("sensor_1", 2, 8, 3),
-        ("sensor_1", 4, 10, 2), ("sensor_2", -2, 4, 1), ("sensor_2", 0, 6, 1), ("sensor_2", 2, 8, 2),
-        ("sensor_2", 4, 10, 1), ("sensor_2", 6, 12, 1)}
-    assert _windows(windows.sessions(six, ["id"], rt, 5, ct, rows_per_block=2)) == {
-        ("sensor_1", 1, 10, 4), ("sensor_2", 3, 11, 2)}
+def test_running_and_row_frames(readings):
+    run = S.running_totals(readings, ["id"], ["seq"], {"s": ("sum", F.col("vc").cast("long"))}, rows_per_block=2)
+    assert [r.s for r in run.orderBy("seq").collect()] == [12, 25, 43, 43, 33]
+    ranked = S.with_position(readings, ["id"], ["seq"], rows_per_block=2)
+    framed = S.frame_aggregates(ranked, ["id"], "rn", 2, {"s": F.sum("vc"), "c": F.count(F.lit(1))}, rows_per_bucket=3)
+    assert [(r.s, r.c) for r in framed.orderBy("seq").collect()] == [(12, 1), (25, 1), (43, 2), (43, 3), (33, 2)]
+
+
+def test_filter_and_totals(readings):
+    assert [r.seq for r in relational.filter_ge(readings, "vc", 25).orderBy("seq").collect()] == [2, 3]
+    assert {(r.id, r.readings, r.sum_vc) for r in relational.key_totals(readings).collect()} == {("weir", 3, 43), ("lock", 2, 33)}
+
+
+def test_sum_changelog(readings):
+    log = changelog.sum_changelog(readings, ["id"], ["seq"], ["seq"], "vc")
+    assert [(r.seq, r.is_add, r.sum_vc) for r in log.orderBy("seq", "is_add").collect()] == [
+        (1, True, 12), (2, True, 25), (3, False, 12), (3, True, 43), (5, False, 25), (5, True, 33)]
+
+
+def test_time_windows(readings):
+    rt, ct = event_time(F.col("ts")), [F.count(F.lit(1)).alias("ct")]
+    at = lambda size, weir, lock: ({("weir", s, s + size, n) for s, n in weir.items()}
+                                   | {("lock", s, s + size, n) for s, n in lock.items()})
+    assert _windows(windows.tumble(readings, ["id"], rt, 5, ct)) == at(5, {0: 1, 5: 1, 10: 1}, {0: 1, 15: 1})
+    assert _windows(windows.hop(readings, ["id"], rt, 5, 2, ct)) == at(
+        5, {0: 1, 2: 1, 6: 2, 8: 2, 10: 1}, {0: 1, 2: 1, 4: 1, 14: 1, 16: 1})
+    assert _windows(windows.hop(readings, ["id"], rt, 6, 2, ct)) == at(
+        6, {-2: 1, 0: 1, 2: 1, 4: 1, 6: 2, 8: 2, 10: 1}, {0: 1, 2: 1, 4: 1, 12: 1, 14: 1, 16: 1})
+    assert _windows(windows.sessions(readings, ["id"], rt, 5, ct, rows_per_block=2)) == {
+        ("weir", 3, 8, 1), ("weir", 9, 15, 2), ("lock", 4, 9, 1), ("lock", 17, 22, 1)}
 
 
 def test_sessions_exactly_one_gap_apart(spark):

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.plans import streams
-from sluice.schemas import READINGS
+from sluice.plans.topics import source_topic_csv, source_topic_json
+from sluice.schemas import READINGS, TOPIC_RECORDS
 from sluice.session import scratch_path
-from sluice.sources import catalog
+from sluice.sources import catalog, topics
 from sluice.sources.tables import stream_files
 from sluice.streaming.running import RunningRows
 from sluice.streaming.sinks import UpsertLog, run_to_end
@@ -104,6 +105,19 @@ def test_a_stopped_stream_goes_on_with_later_files(spark, folder, job):
     assert _collect(resumed, resumed.columns) == _collect(whole, resumed.columns) != []
 
 
+def test_accepted_and_quarantined_records_are_all_records(spark, folder):
+    """The payloads are made up for the test."""
+    payloads = [(topics.JSON_TOPIC, v) for v in ['{"id":"a","ts":1,"vc":2}', '{"id":"a"}', '{"id', None]]
+    payloads += [(topics.CSV_TOPIC, v) for v in ["a,1,2", "a,1", None]]
+    rows = [(None, v and v.encode(), topic, 0, i, datetime.datetime(2026, 1, 1), 0) for i, (topic, v) in enumerate(payloads)]
+    spark.createDataFrame(rows, TOPIC_RECORDS).write.parquet(f"{folder}/topic_records.parquet")
+    for job, accepted, rejected in [(source_topic_json, [0, 1], [(2, b'{"id'), (3, None)]), (source_topic_csv, [4], [(5, b"a,1"), (6, None)])]:
+        root = f"{folder}/{job.__name__}"
+        assert _collect(job(spark, folder, root=root), ["offset"]) == [(i,) for i in accepted]
+        aside = spark.read.parquet(f"{root}/quarantine").orderBy("offset").collect()
+        assert [(r.offset, r.value and bytes(r.value)) for r in aside] == rejected
+
+
 def test_upsert_log_replay_is_idempotent(spark, folder):
     schema = "id string, ct long"
     table = UpsertLog(f"{folder}/t", ["id"], spark.createDataFrame([], schema).schema)

@@ -56,13 +56,13 @@ def scan(text):
 
 
 def test_examples(spark):
-    df = spark.createDataFrame([(1, "if a >= 2.12 "), (2, "12 + 13.12 - abc"), (3, "IF Else a1 007 12.x\r _($")],
+    df = spark.createDataFrame([(1, "else level <= 0.75"), (2, "7 || {flow != 3.50}"), (3, "IF Else a1 007 12.x\r _($")],
                                "snippet_id long, body string")
     got = {}
     for r in token_table(df).orderBy("snippet_id", "pos").collect():
         got.setdefault(r.snippet_id, []).append((r.kind, r.lexeme))
-    assert [k for k, _ in got[1]] == ["IF", "ID", "GE", "REAL"]
-    assert [k for k, _ in got[2]] == ["NUM", "PLUS", "REAL", "MINUS", "ID"]
+    assert [k for k, _ in got[1]] == ["ELSE", "ID", "LE", "REAL"]
+    assert [k for k, _ in got[2]] == ["NUM", "OR", "LEFT_BRACE", "ID", "NE", "REAL", "RIGHT_BRACE"]
     assert got[3] == [("ID", "IF"), ("ID", "Else"), ("ID", "a"), ("NUM", "1"), ("NUM", "7"), ("NUM", "12"),
                       ("UNKNOWN", "."), ("ID", "x"), ("UNKNOWN", "\r"), ("UNKNOWN", " "), ("UNKNOWN", "_"),
                       ("UNKNOWN", "("), ("UNKNOWN", "$")]
