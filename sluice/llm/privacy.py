@@ -30,9 +30,10 @@ BYTE_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])(?:\.|$)){4}
 WORD_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CONTEXT_WORD = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]{3,}+"
 
-#: Characters read on each side of an entity, and different contexts in which a word must stand beside it.
+#: Characters read on each side of an entity.
 CONTEXT_CHARS = 60
-MIN_CONTEXTS = 3
+#: Unseen documents that hold a word without the entity, added to the counted ones: little evidence weighs less.
+UNSEEN = 0.5
 GENERALISE, REMOVE = 0.8, 0.95
 
 _SPAN = "start: int, rank: int, end: int, kind: string, value: string"
@@ -111,15 +112,15 @@ def disclosing_terms(docs: DataFrame, contexts: DataFrame, text_col: str = "text
 
     ``contexts`` has one row per word beside an entity. Equal contexts count
     once, so copies of a document add no evidence; the frequency of a term is
-    the number of documents that hold it, over the whole corpus.
+    the number of documents that hold it, over the whole corpus. It is smoothed
+    by UNSEEN, so that entities seen once or twice are judged as well.
     """
-    beside = (contexts.groupBy("entity", "term").agg(F.count_distinct("context").alias("together"))
-              .where(F.col("together") >= MIN_CONTEXTS))
+    beside = contexts.groupBy("entity", "term").agg(F.count_distinct("context").alias("together"))
     entities = contexts.groupBy("entity").agg(F.count_distinct("context").alias("entity_contexts"))
     words = F.array_distinct(F.split(F.lower(F.col(f"`{text_col}`").cast("string")), WORD_GAP))
     terms = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
     total = docs.agg(F.count("*").alias("total"))
-    surprise = F.log(F.greatest(F.col("documents") / F.col("together"), F.lit(1.0)))
+    surprise = F.log(F.greatest((F.col("documents") + UNSEEN) / F.col("together"), F.lit(1.0)))
     information = F.log(F.greatest(F.col("total") / F.col("entity_contexts"), F.lit(1.0)) + 1)
     return (beside.join(entities, "entity").join(terms, "term").join(F.broadcast(total))
             .select("entity", "term", (1 - surprise / information).alias("disclosure"))

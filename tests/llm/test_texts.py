@@ -50,6 +50,19 @@ def test_words_that_occur_only_beside_an_entity_are_sanitised(spark):
     assert rows[5] == texts[5] and rows[65] is None and rows[66] == ""
 
 
+def _notes(n):
+    return [f"please read note {i} about it before the end of the week and ask again" for i in range(n)]
+
+
+def test_entities_seen_once_or_twice_are_judged(spark):
+    # Made-up nicknames beside a made-up number and address.
+    texts = ["please ask zorblat about it: +1 (555) 010-9999 before the end of the week",
+             "read this note and ask quixel about it, q@mail.example before the week", "the end: quixel at q@mail.example, ask again"]
+    rows = {r.doc_id: r.text for r in privacy.sanitise(_docs(spark, texts + _notes(200))).collect()}
+    assert "zorblat" not in rows[0] and "[PHONE]" in rows[0] and "please ask" in rows[0] and "end of the week" in rows[0]
+    assert all("quixel" not in rows[i] and "[EMAIL]" in rows[i] and "ask" in rows[i] for i in (1, 2))
+
+
 @pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="needs TOKENIZER_DIR")
 def test_encoding_equals_the_library_and_decodes_back(spark):
     from tokenizers import Tokenizer
