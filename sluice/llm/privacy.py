@@ -32,7 +32,7 @@ CONTEXT_WORD = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]{3,}+"
 
 #: Characters read on each side of an entity.
 CONTEXT_CHARS = 60
-#: Unseen documents that hold a word without the entity, added to the counted ones: little evidence weighs less.
+#: Unseen texts that hold a word without the entity, added to the counted ones: little evidence weighs less.
 UNSEEN = 0.5
 GENERALISE, REMOVE = 0.8, 0.95
 
@@ -99,7 +99,7 @@ def _contexts(found: DataFrame, text_col: str) -> Column:
         def words(at: Column, side: Column) -> Column:
             whole = F.filter(match_spans(side, CONTEXT_WORD), lambda w: (w["start"] > 0) & (w["end"] < F.char_length(side)))
             return F.transform(whole, lambda w: F.struct(
-                F.lower(entity["value"]).alias("entity"), F.lower(w["value"]).alias("term"), F.xxhash64(side).alias("context"),
+                F.lower(entity["value"]).alias("entity"), F.lower(w["value"]).alias("term"), F.xxhash64(text).alias("source"),
                 (w["start"] + at).alias("start"), (w["end"] + at).alias("end")))
 
         return F.concat(*(words(at, side) for at, side in sides))
@@ -110,18 +110,19 @@ def _contexts(found: DataFrame, text_col: str) -> Column:
 def disclosing_terms(docs: DataFrame, contexts: DataFrame, text_col: str = "text") -> DataFrame:
     """Entity and term pairs with their ``disclosure`` of at least GENERALISE.
 
-    ``contexts`` has one row per word beside an entity. Equal contexts count
-    once, so copies of a document add no evidence; the frequency of a term is
-    the number of documents that hold it, over the whole corpus. It is smoothed
-    by UNSEEN, so that entities seen once or twice are judged as well.
+    ``contexts`` has one row per word beside an entity. All counts are of
+    distinct texts, so copies of a document change nothing. The number of texts
+    that hold a term, over the whole corpus, is smoothed by UNSEEN, so that
+    entities seen once or twice are judged as well.
     """
-    beside = contexts.groupBy("entity", "term").agg(F.count_distinct("context").alias("together"))
-    entities = contexts.groupBy("entity").agg(F.count_distinct("context").alias("entity_contexts"))
-    words = F.array_distinct(F.split(F.lower(F.col(f"`{text_col}`").cast("string")), WORD_GAP))
-    terms = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
-    total = docs.agg(F.count("*").alias("total"))
-    surprise = F.log(F.greatest((F.col("documents") + UNSEEN) / F.col("together"), F.lit(1.0)))
-    information = F.log(F.greatest(F.col("total") / F.col("entity_contexts"), F.lit(1.0)) + 1)
+    beside = contexts.groupBy("entity", "term").agg(F.count_distinct("source").alias("together"))
+    entities = contexts.groupBy("entity").agg(F.count_distinct("source").alias("entity_texts"))
+    texts = docs.select(F.col(f"`{text_col}`").cast("string").alias("text")).distinct()
+    words = F.array_distinct(F.split(F.lower("text"), WORD_GAP))
+    terms = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("texts"))
+    total = docs.agg(F.count_distinct(F.xxhash64(F.col(f"`{text_col}`").cast("string"))).alias("total"))
+    surprise = F.log(F.greatest((F.col("texts") + UNSEEN) / F.col("together"), F.lit(1.0)))
+    information = F.log(F.col("total") / F.col("entity_texts") + 1)
     return (beside.join(entities, "entity").join(terms, "term").join(F.broadcast(total))
             .select("entity", "term", (1 - surprise / information).alias("disclosure"))
             .where(F.col("disclosure") >= GENERALISE))

@@ -63,6 +63,14 @@ def test_entities_seen_once_or_twice_are_judged(spark):
     assert all("quixel" not in rows[i] and "[EMAIL]" in rows[i] and "ask" in rows[i] for i in (1, 2))
 
 
+def test_copies_do_not_change_what_is_disclosing(spark):
+    # A made-up nickname beside a made-up number.
+    texts = [f"on day {i} ask zorblat about it: +1 (555) 010-9999 before the end of the week" for i in range(3)] + _notes(60)
+    rows = {r.doc_id: r.text for r in privacy.sanitise(_docs(spark, texts * 40)).collect()}
+    assert not any("zorblat" in text for text in rows.values())
+    assert rows[0] == rows[len(texts)] and "end of the week" in rows[0]
+
+
 @pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="needs TOKENIZER_DIR")
 def test_encoding_equals_the_library_and_decodes_back(spark):
     from tokenizers import Tokenizer
