@@ -6,8 +6,8 @@ nickname hardly occurs except beside one phone number, hiding the number alone
 protects little. Disclosure is measured by co-occurrence over the corpus, as
 pointwise mutual information relative to the information content of the
 entity: 1 means that the word occurs only beside it. Words above a threshold
-are generalised, and removed above a higher one. Everything runs as DataFrame
-functions.
+are generalised, and removed above a higher one, wherever they stand in a text
+that holds the entity. Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
@@ -28,7 +28,9 @@ PATTERNS = {
 }
 BYTE_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])(?:\.|$)){4}$"
 WORD_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-CONTEXT_WORD = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]{3,}+"
+WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+#: Shorter words are not judged.
+WORD_LENGTH = 3
 
 #: Characters read on each side of an entity.
 CONTEXT_CHARS = 60
@@ -87,30 +89,36 @@ def _row_key(id_col: str, text_col: str) -> Column:
     return F.struct(F.xxhash64(*columns).alias("a"), F.hash(*columns).alias("b"))
 
 
-def _contexts(found: DataFrame, text_col: str) -> Column:
-    """Words beside each entity with their places: one array per row."""
-    text = F.col(f"`{text_col}`")
+def _spellings(text: Column) -> Column:
+    """Distinct words of a text as written."""
+    return F.filter(F.array_distinct(F.split(text, WORD_GAP)), lambda w: F.char_length(w) >= WORD_LENGTH)
 
-    def beside(entity: Column) -> Column:
-        left = F.greatest(entity["start"] - CONTEXT_CHARS, F.lit(0))
-        sides = ((left, F.substring(text, left + 1, entity["start"] - left)),
-                 (entity["end"], F.substring(text, entity["end"] + 1, F.lit(CONTEXT_CHARS))))
 
-        def words(at: Column, side: Column) -> Column:
-            whole = F.filter(match_spans(side, CONTEXT_WORD), lambda w: (w["start"] > 0) & (w["end"] < F.char_length(side)))
-            return F.transform(whole, lambda w: F.struct(
-                F.lower(entity["value"]).alias("entity"), F.lower(w["value"]).alias("term"), F.xxhash64(text).alias("source"),
-                (w["start"] + at).alias("start"), (w["end"] + at).alias("end")))
+def _terms(text: Column) -> Column:
+    """Distinct words of a text in lower case."""
+    return F.array_distinct(F.transform(_spellings(text), F.lower))
 
-        return F.concat(*(words(at, side) for at, side in sides))
 
-    return F.flatten(F.transform("entities", beside))
+def _contexts(text: Column) -> Column:
+    """Words beside each entity, without those that the edge of the context cuts: one array per row."""
+    def beside(entity: Column) -> Column:
+        # One more character on each side tells whether the outermost word is whole.
+        left = F.greatest(entity["start"] - CONTEXT_CHARS - 1, F.lit(0))
+        right = entity["end"] + CONTEXT_CHARS + 1
+        before = F.substring(text, left + 1, entity["start"] - left)
+        after = F.substring(text, entity["end"] + 1, F.lit(CONTEXT_CHARS + 1))
+        before = F.when(left > 0, F.regexp_replace(before, f"^{WORD_CHARACTER}+", "")).otherwise(before)
+        after = F.when(right < F.char_length(text), F.regexp_replace(after, f"{WORD_CHARACTER}+$", "")).otherwise(after)
+        return F.transform(_terms(F.concat_ws(" ", before, after)), lambda term: F.struct(
+            F.lower(entity["value"]).alias("entity"), term.alias("term")))
+
+    return F.array_distinct(F.flatten(F.transform("entities", beside)))
 
 
 def disclosing_terms(docs: DataFrame, contexts: DataFrame, text_col: str = "text") -> DataFrame:
     """Entity and term pairs with their ``disclosure`` of at least GENERALISE.
 
-    ``contexts`` has one row per word beside an entity. All counts are of
+    ``contexts`` has one row per ``entity``, ``term`` beside it and ``source``, the hash of the text. All counts are of
     distinct texts, so copies of a document change nothing. The number of texts
     that hold a term, over the whole corpus, is smoothed by UNSEEN, so that
     entities seen once or twice are judged as well.
@@ -118,8 +126,7 @@ def disclosing_terms(docs: DataFrame, contexts: DataFrame, text_col: str = "text
     beside = contexts.groupBy("entity", "term").agg(F.count_distinct("source").alias("together"))
     entities = contexts.groupBy("entity").agg(F.count_distinct("source").alias("entity_texts"))
     texts = docs.select(F.col(f"`{text_col}`").cast("string").alias("text")).distinct()
-    words = F.array_distinct(F.split(F.lower("text"), WORD_GAP))
-    terms = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("texts"))
+    terms = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("texts"))
     total = docs.agg(F.count_distinct(F.xxhash64(F.col(f"`{text_col}`").cast("string"))).alias("total"))
     surprise = F.log(F.greatest((F.col("texts") + UNSEEN) / F.col("together"), F.lit(1.0)))
     information = F.log(F.col("total") / F.col("entity_texts") + 1)
@@ -128,23 +135,42 @@ def disclosing_terms(docs: DataFrame, contexts: DataFrame, text_col: str = "text
             .where(F.col("disclosure") >= GENERALISE))
 
 
+def _terms_by_row(holding: DataFrame, disclosing: DataFrame) -> DataFrame:
+    """For each ``key`` the words, as written in its text, that disclose an entity of the same text."""
+    held = holding.select("key", F.explode(F.transform("entities", lambda s: F.lower(s["value"]))).alias("entity")).distinct()
+    words = holding.select("key", F.explode(_spellings(F.col("text"))).alias("word")).withColumn("term", F.lower("word"))
+    return (words.join(disclosing, "term").join(held, ["key", "entity"])
+            .groupBy("key", "word").agg(F.max("disclosure").alias("disclosure"))
+            .groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("word", "disclosure"))).alias("words")))
+
+
+def _places(text: Column, words: Column) -> Column:
+    """Every occurrence of the words outside entities, with its disclosure."""
+    pattern = F.concat(F.lit(f"(?<!{WORD_CHARACTER})(?:"), F.array_join(F.map_keys(words), "|"), F.lit(f")(?!{WORD_CHARACTER})"))
+    free = F.filter(match_spans(text, pattern), lambda w: ~F.exists(
+        "entities", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
+    return F.transform(free, lambda w: F.struct(w["start"].alias("start"), w["end"].alias("end"),
+                                                F.element_at(words, w["value"]).alias("disclosure")))
+
+
 def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: the id, ``key``, ``entities`` and ``terms``, the words that give entities away.
 
-    Terms have a place and a ``disclosure``. Null and empty texts have neither.
+    Terms have a place and a ``disclosure``; all their occurrences in a text
+    that holds the entity are found. Null and empty texts have neither.
     Repeated rows are reported as often as they occur.
     """
     source = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    found = with_entities(source)
     some = F.size("entities") > 0
-    found = stored(found.select("id", "entities", F.when(some, _row_key("id", "text")).alias("key"),
-                                F.when(some, _contexts(found, "text")).alias("contexts")), "entities")
-    contexts = found.where("key is not null").select("key", F.explode("contexts").alias("c")).select("key", "c.*")
-    terms = (contexts.join(disclosing_terms(source, contexts), ["entity", "term"])
-             .groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end", "disclosure"))).alias("terms")))
+    found = stored(with_entities(source).select(
+        "id", "entities", F.when(some, _row_key("id", "text")).alias("key"), F.when(some, F.col("text")).alias("text"),
+        F.when(some, _contexts(F.col("text"))).alias("contexts")), "entities")
+    holding = found.where("key is not null")
+    contexts = holding.select(F.xxhash64("text").alias("source"), F.explode("contexts").alias("c")).select("source", "c.*")
+    terms = _terms_by_row(holding, disclosing_terms(source, contexts))
     none = no_spans("start: int, end: int, disclosure: double")
-    return (found.where("key is not null").join(terms, "key", "left")
-            .select(F.col("id").alias(id_col), "key", "entities", F.coalesce("terms", none).alias("terms"))
+    places = F.when(F.col("words").isNotNull(), _places(F.col("text"), F.col("words"))).otherwise(none)
+    return (holding.join(terms, "key", "left").select(F.col("id").alias(id_col), "key", "entities", places.alias("terms"))
             .union(found.where("key is null").select("id", "key", "entities", none)))
 
 

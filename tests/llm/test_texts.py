@@ -71,6 +71,17 @@ def test_copies_do_not_change_what_is_disclosing(spark):
     assert rows[0] == rows[len(texts)] and "end of the week" in rows[0]
 
 
+def test_disclosing_words_are_replaced_throughout_a_text(spark):
+    # A made-up nickname with digits, at the very start and far from a made-up number.
+    far = " please read the note about it before the end of the week and ask again" * 3
+    texts = [f"Zorro99: +1 (555) 010-9999{far} zorro99, or ZORRO99", f"+1 (555) 010-9999{far}: Zorro99", "zorro990 about the note"]
+    docs = _docs(spark, texts + _notes(200))
+    rows = {r.doc_id: r.text for r in privacy.sanitise(docs).collect()}
+    assert "zorro99" not in (rows[0] + rows[1]).lower() and far in rows[0] and far in rows[1] and rows[2] == texts[2]
+    found = {r.doc_id: r.terms for r in privacy.find_personal_data(docs).collect()}
+    assert [texts[0][t.start:t.end] for t in found[0]] == ["Zorro99", "zorro99", "ZORRO99"]
+
+
 @pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="needs TOKENIZER_DIR")
 def test_encoding_equals_the_library_and_decodes_back(spark):
     from tokenizers import Tokenizer
