@@ -1,9 +1,10 @@
 """Find benchmark questions and answers that leaked into documents.
 
 Items and documents are reduced to lower-case words. Every run of ``window``
-consecutive item words becomes a pattern of one Aho-Corasick automaton, which
+consecutive item words becomes a pattern of an Aho-Corasick automaton, which
 reads each document once. Matches are mapped back to words and to character
-offsets of the original text.
+offsets of the original text. A large benchmark takes several automata, one
+after the other, whose matches are united.
 """
 
 from __future__ import annotations
@@ -11,14 +12,14 @@ from __future__ import annotations
 import re
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.batches import annotate
-from sluice.llm.tables import corpus_table
+from sluice.llm.tables import corpus_table, stored
 
 WINDOW = 10
-#: Patterns of one automaton: about 100 bytes of text and 5 kB of memory each.
+#: Patterns of one automaton, on average where there are several: about 100 bytes of text and 5 kB of memory each.
 MAX_PATTERNS = 50_000
 
 #: ASCII letters in lower case, digits and all bytes of other characters stay; the rest separates words.
@@ -52,10 +53,14 @@ def item_windows(benchmark: DataFrame, window: int = WINDOW, *, item_col: str =
 
 
 def _spans_in_text(text: bytes, hit: np.ndarray) -> list[dict]:
-    """Character ranges of the original text that hold runs of hit words."""
+    """Runs of hit words: their numbers, and their character ranges in the original text."""
     at = [m.span() for m in WORD.finditer(text.decode("utf-8", "replace"))]
     edges = np.flatnonzero(np.diff(np.concatenate(([0], hit.astype(np.int8), [0]))))
-    return [{"start": at[a][0], "end": at[b - 1][1]} for a, b in edges.reshape(-1, 2)]
+    return [{"first": a, "last": b, "start": at[a][0], "end": at[b - 1][1]} for a, b in edges.reshape(-1, 2).tolist()]
+
+
+#: Hit words from number ``first`` up to ``last`` (exclusive), and the same as characters.
+_RUN = "struct<first: int, last: int, start: int, end: int>"
 
 
 def _scan(docs: DataFrame, patterns: list[tuple[bytes, list[str]]], text_col: str,
@@ -88,7 +93,46 @@ def _scan(docs: DataFrame, patterns: list[tuple[bytes, list[str]]], text_col: st
         return lambda texts: list(zip(*map(scan, texts), strict=True))
 
     return annotate(docs, start, "n_words long, n_hit long, items array<string>, "
-                    "passages array<struct<start: int, end: int>>", text_col=text_col, keep=keep)
+                    f"passages array<{_RUN}>", text_col=text_col, keep=keep)
+
+
+def _collected(windows: DataFrame) -> list[tuple[bytes, list[str]]]:
+    return [(bytes(r.pattern), list(r["items"])) for r in windows.collect()]
+
+
+def _united(runs: Column) -> Column:
+    """Runs of hit words in order, those that overlap or touch made one."""
+    def add(done: Column, run: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        joined = F.struct(last["first"].alias("first"), F.greatest(last["last"], run["last"]).alias("last"),
+                          last["start"].alias("start"), F.greatest(last["end"], run["end"]).alias("end"))
+        return F.when(last["last"] >= run["first"],
+                      F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))).otherwise(F.concat(done, F.array(run)))
+
+    return F.aggregate(F.array_sort(runs), F.expr(f"cast(array() as array<{_RUN}>)"), add)
+
+
+def _scan_in_blocks(docs: DataFrame, windows: DataFrame, text_col: str, keep: list[str] | None) -> DataFrame:
+    """The result of one automaton of all windows, from one scan for each block of them.
+
+    Hits are kept by text, so equal texts share them.
+    """
+    blocks = -(-windows.count() // MAX_PATTERNS)
+    text = F.col(f"`{text_col}`").cast("string")
+    keyed = docs.withColumn("__key", F.struct(F.xxhash64(text).alias("a"), F.hash(text).alias("b")))
+    hits = None
+    for block in range(blocks):
+        patterns = _collected(windows.where(F.pmod(F.xxhash64("pattern"), F.lit(blocks)) == block))
+        some = stored(_scan(keyed, patterns, text_col, ["__key"]).where("n_hit > 0").select("__key", "items", "passages")
+                      .dropDuplicates(["__key"]), "benchmark-hits")
+        hits = some if hits is None else hits.union(some)
+    hits = (hits.groupBy("__key").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("__items"),
+                                      _united(F.flatten(F.collect_list("passages"))).alias("__passages")))
+    kept = None if keep is None else [*keep, "__key"]
+    n_hit = F.aggregate("__passages", F.lit(0).cast("long"), lambda n, p: n + p["last"] - p["first"])
+    return (_scan(keyed, [], text_col, kept).join(hits, "__key", "left")
+            .withColumn("n_hit", F.coalesce(n_hit, F.lit(0))).withColumn("items", F.coalesce("__items", "items"))
+            .withColumn("passages", F.coalesce("__passages", "passages")).drop("__key", "__items", "__passages"))
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, *, text_col: str = "text",
@@ -101,14 +145,14 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     Null and empty texts have no words and no hits; an empty benchmark hits
     nothing; repeated items are found under each of their ids.
 
-    The automaton travels to every task, so the benchmark must be of a checked
-    size: one with more than MAX_PATTERNS windows is refused.
+    An automaton travels to every task, so it holds about MAX_PATTERNS windows
+    at most; a benchmark with more of them is searched for in blocks.
     """
-    patterns = [(bytes(r.pattern), list(r["items"]))
-                for r in item_windows(benchmark, window, item_col=item_col).limit(MAX_PATTERNS + 1).collect()]
-    if len(patterns) > MAX_PATTERNS:
-        raise ValueError(f"the benchmark has more than {MAX_PATTERNS} windows; pass it in parts")
-    return _scan(docs, patterns, text_col, keep)
+    windows = item_windows(benchmark, window, item_col=item_col)
+    patterns = _collected(windows.limit(MAX_PATTERNS + 1))
+    found = _scan(docs, patterns, text_col, keep) if len(patterns) <= MAX_PATTERNS else _scan_in_blocks(
+        docs, stored(windows, "benchmark-windows"), text_col, keep)
+    return found.withColumn("passages", F.transform("passages", lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end"))))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,9 @@ def test_near_duplicate_groups_and_representatives(spark):
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_benchmark_hits_equal_brute_force(spark):
+@pytest.mark.parametrize("patterns", [decontamination.MAX_PATTERNS, 4])
+def test_benchmark_hits_equal_brute_force(spark, monkeypatch, patterns):
+    monkeypatch.setattr(decontamination, "MAX_PATTERNS", patterns)
     rnd = random.Random(2)
     word = lambda: rnd.choice("alpha beta gamma delta été x9".split())
     items = [(i, " ".join(word() for _ in range(n))) for i, n in enumerate([3, 12, 4, 11, 0, 10])] + [(7, None), (1, "short item")]
@@ -85,7 +87,9 @@ def test_benchmark_hits_equal_brute_force(spark):
 
     docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
     found = decontamination.find_benchmark_text(docs, spark.createDataFrame(items, "item_id long, text string"))
-    for r in found.collect():
+    rows = found.collect()
+    assert len(rows) == len(texts)
+    for r in rows:
         assert (r.n_words, r.n_hit, r["items"]) == expected(r.text)
         assert sum(len(words(r.text[p.start:p.end])) for p in r.passages) == r.n_hit
 
