@@ -13,7 +13,7 @@ import zlib
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.batches import annotate, number_words
@@ -25,7 +25,7 @@ GRAMS = (2, 3, 4)
 HASH_BITS = 16
 #: Words that form one chain.
 CHAIN = 64
-#: Documents used for fitting; each gives one run of CHAIN words.
+#: Documents used for fitting, shared evenly among languages; each gives one run of CHAIN words.
 SAMPLE_DOCUMENTS = 4_000
 HELD_OUT_FOLDS = 5
 
@@ -178,10 +178,26 @@ def _one_run(text: bytes | None) -> list[bytes]:
     return words[start:start + CHAIN]
 
 
+def sampled_documents(docs: DataFrame, documents: int) -> DataFrame:
+    """Ids of at most ``documents`` documents with their ``language``, equally many of each as far as there are.
+
+    Rare languages are thus sampled whole, and the others share what is left.
+    """
+    known = (docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & (fold("doc_id", HELD_OUT_FOLDS) != 0))
+             .groupBy("doc_id").agg(F.max("lang").alias("language")))
+    sizes = known.groupBy("language").agg(F.count("*").alias("size"))
+    # About twice as many as can be chosen are ranked, so that no task ranks all of a common language.
+    parts = 1 << 40
+    ranked = known.join(F.broadcast(sizes), "language").where(
+        F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < (2 * documents + 100) / F.col("size") * parts)
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    place = F.row_number().over(Window.partitionBy("language").orderBy(*order))
+    return ranked.withColumn("place", place).orderBy("place", *order).limit(documents).select("doc_id", "language")
+
+
 def language_model(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Fit on documents with a known ``lang`` outside the held-out fifth of ids, at most ``documents`` of them."""
-    chosen = (docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & (fold("doc_id", HELD_OUT_FOLDS) != 0))
-              .groupBy("doc_id").agg(F.max("lang").alias("language")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents))
+    chosen = sampled_documents(docs, documents)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = annotate(sample, lambda: lambda texts: [[_one_run(text) for text in texts]], "words array<binary>",
                     keep=["language"]).collect()

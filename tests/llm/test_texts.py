@@ -143,6 +143,14 @@ def test_language_of_switching_text(spark):
     assert language.fit_language([]).predict([b"word"])[0] == ["und"]
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "esh ulm ond" if i % 500 == 7 else "ka to ri", "bb" if i % 500 == 7 else "aa") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = Counter(r.language for r in language.sampled_documents(docs, 20).collect())
+    assert sample["aa"] + sample["bb"] == 20 and sample["bb"] >= 3
+    assert language.language_model(docs, 20).predict([b"ulm esh", b"ri ka"])[0] == ["bb", "aa"]
+
+
 def test_language_model_scores_equal_word_counts_and_improve_on_them(spark, monkeypatch):
     monkeypatch.setattr(language_model, "SHARED_WORDS", 20)
     rnd = random.Random(10)
