@@ -10,6 +10,7 @@ from sluice.operators import relational as R
 from sluice.operators import sequence as S
 from sluice.operators import episodes, stats, windows
 from sluice.operators.lateness import delay_advice, late_readings
+from sluice.operators.session_lateness import late_session_readings
 from sluice.sources.tables import read_table
 
 DEFAULT_SENSOR = "hub-east-01"
@@ -153,6 +154,11 @@ def late_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_readings(_readings(spark, data_dir), delay_s=2, window_s=5)
 
 
+def session_watermark_late_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings a 2 s watermark would drop from 5 s-gap event-time sessions, in arrival order."""
+    return late_session_readings(_readings(spark, data_dir), delay_s=2, gap_s=5)
+
+
 def watermark_delay_advice(spark: SparkSession, data_dir: str, percent: int = 99) -> DataFrame:
     """Per sensor, the smallest watermark delay that would have kept ``percent`` of its readings on time."""
     return delay_advice(_readings(spark, data_dir), percent)

@@ -10,7 +10,8 @@ from tests.reference import data_root
 
 # Single-partition steps that see a bounded number of rows: the ten ranked rows of
 # a top-k, and one row per block of arrival order for the stream-wide watermark.
-BOUNDED_SINGLE_PARTITION = {"top_sensors_by_readings", "late_reading_audit", "watermark_delay_advice"}
+BOUNDED_SINGLE_PARTITION = {"top_sensors_by_readings", "late_reading_audit", "session_watermark_late_audit",
+                            "watermark_delay_advice"}
 
 JOBS = [pytest.param(fn, id=name) for mod in (readings, lines, topics, changes, snippets)
         for name, fn in inspect.getmembers(mod, inspect.isfunction)
