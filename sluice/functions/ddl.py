@@ -27,11 +27,11 @@ def _parentheses(depth: int) -> str:
 
 
 _PAREN = _parentheses(5)
-_NAME = r"(?:" + _BQ + r"|[^\s`'\"(),.]++)"
+NAME = r"(?:" + _BQ + r"|[^\s`'\"(),.]++)"
 
 # Statement up to the end of its column list, which is group 1; what follows is not read.
 STATEMENT = (r"(?is)^\s*create\s+table\s+(?:if\s+not\s+exists\s+)?"
-             + _NAME + r"(?:\s*\.\s*" + _NAME + r")?\s*"
+             + NAME + r"(?:\s*\.\s*" + NAME + r")?\s*"
              + r"\(((?:" + _TEXT + "|" + _PAREN + r")*+)\)")
 
 CREATE_TABLE_PREFIX = r"(?is)^\s*create\s+table\b"
@@ -110,14 +110,18 @@ def target_type(neutral: Column, length: Column) -> Column:
     return F.when(neutral == "VARCHAR", varchar).otherwise(fixed[neutral])
 
 
+def unquoted(name: Column) -> Column:
+    """A name as written in a statement, without backquotes."""
+    inner = F.substring(name, F.lit(2), F.length(name) - 2)
+    return F.when(name.startswith("`"), F.replace(inner, F.lit("``"), F.lit("`"))).otherwise(name)
+
+
 def parse_column(item: Column) -> Column:
     """One column item as ``struct<name, source_type, length, nullable, default_value, comment>``."""
     def group(i: int) -> Column:
         return F.regexp_extract(item, COLUMN, i)
 
-    raw_name = group(1)
-    inner = F.substring(raw_name, F.lit(2), F.length(raw_name) - 2)
-    name = F.when(raw_name.startswith("`"), F.replace(inner, F.lit("``"), F.lit("`"))).otherwise(raw_name)
+    name = unquoted(group(1))
     length = F.nullif(group(3), F.lit("")).try_cast("int")
     nullability = F.upper(F.regexp_replace(group(5), r"\s+", " "))
     default = group(6)

@@ -29,7 +29,7 @@ UNMAPPED_TYPE = "unmapped_type"
 STRUCTURAL_REASONS = (NO_STATEMENT, NOT_CREATE_TABLE, UNBALANCED, TABLE_CONSTRAINT, BAD_COLUMN)
 
 
-def _mapped_column(c: Column) -> Column:
+def mapped_column(c: Column) -> Column:
     neutral = D.neutral_type(c["source_type"])
     return F.struct(
         c["name"].alias("name"), c["source_type"].alias("source_type"), c["length"].alias("length"),
@@ -64,7 +64,7 @@ def read_events(events: DataFrame, deduplicate: bool = True) -> DataFrame:
     split = _once(listed, {"items": F.coalesce(D.list_items(F.col("body")), F.array().cast("array<string>")),
                            "commas": D.top_level_commas(F.col("body"))})
     items = F.col("items")
-    parsed = _once(split, {"columns": F.transform(items, lambda x: _mapped_column(D.parse_column(x)))})
+    parsed = _once(split, {"columns": F.transform(items, lambda x: mapped_column(D.parse_column(x)))})
     has_bad = F.col("body").isNull() | (F.size(items) != F.col("commas") + 1) | F.exists(items, lambda x: ~x.rlike(D.COLUMN))
     reason = (F.when(D.is_blank(stmt), F.lit(NO_STATEMENT))
               .when(~stmt.rlike(D.CREATE_TABLE_PREFIX), F.lit(NOT_CREATE_TABLE))

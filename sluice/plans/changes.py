@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators import change_events as C
 from sluice.operators import ddl
+from sluice.operators.replay import replay_tables, replica_script
+from sluice.session import scratch_path
 from sluice.sources.tables import read_table
 
 
@@ -68,6 +70,16 @@ def ddl_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ddl.table_history(ddl_column_catalog(spark, data_dir))
 
 
+def replica_schema_script(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Target-dialect ``CREATE TABLE`` text of every source table that exists at the end of the log.
+
+    Statements about tables that could not be applied go to ``set_aside`` under ``root``, with a reason.
+    """
+    tables, aside = replay_tables(ddl.read_events(_events(spark, data_dir)))
+    aside.write.mode("overwrite").parquet(f"{root or scratch_path(spark, 'replica_schema_script')}/set_aside")
+    return replica_script(tables)
+
+
 # Reference statements for DuckDB over the same tables.
 def _header_duckdb(name: str) -> str:
     return f"\"values\"[list_position(list_transform(headers, lambda h: lower(h)), '{name}')]"
