@@ -29,3 +29,11 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], value: Column, probabil
 
 def approx_distinct(col: str, rsd: float = DISTINCT_RSD) -> Column:
     return F.approx_count_distinct(col, rsd)
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """One row per column: ``pos, column_name, data_type, row_ct, null_ct``, also for a table without rows."""
+    counts = df.agg(F.count("*").alias("row_ct"), *[F.count(F.col(f"`{name}`")).alias(f"_{i}") for i, name in enumerate(df.columns)])
+    columns = [F.struct(F.lit(i + 1).alias("pos"), F.lit(name).alias("column_name"), F.lit(kind).alias("data_type"), "row_ct",
+                        (F.col("row_ct") - F.col(f"_{i}")).alias("null_ct")) for i, (name, kind) in enumerate(df.dtypes)]
+    return counts.select(F.inline(F.array(*columns)))

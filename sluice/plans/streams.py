@@ -9,6 +9,8 @@ what has arrived since. ``files_per_batch`` bounds the files of one micro-batch.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,12 +19,13 @@ from sluice.functions.timing import event_time
 from sluice.operators import ddl
 from sluice.operators import tokens
 from sluice.operators.changelog import emit_changes
+from sluice.operators.stats import column_profile
 from sluice.plans.lines import _PARSED_LINES_DUCKDB, SENSOR_VIEW
 from sluice.plans.readings import (HOP_COUNT_DUCKDB, SESSION_EVENT_TIME_DUCKDB, TUMBLE_COUNT_DUCKDB,
                                    TUMBLE_PROC_TIME_DUCKDB)
 from sluice.plans.topics import SOURCE_TOPIC_CSV_DUCKDB, SOURCE_TOPIC_JSON_DUCKDB
 from sluice.schemas import READINGS, SNIPPETS, TABLES
-from sluice.session import scratch_path
+from sluice.session import checkpoint_root, scratch_path
 from sluice.sources import catalog as catalogs
 from sluice.sources import topics as TP
 from sluice.sources.lines import parse_lines as parse
@@ -194,13 +197,33 @@ def proc_time_tumble_stream(spark: SparkSession, data_dir: str, *,
     return table.current(spark)
 
 
-def catalog_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the readings table in a catalog database, then resolve it by name and scan it."""
-    root = scratch_path(spark, "catalog_table_scan")
-    location = table_path(data_dir, "sensor_readings")
-    database = catalogs.name_for("sensor_fleet", location)
-    catalogs.register_table(spark, database, "sensor_readings", location, "parquet", database_location=f"{root}/{database}.db")
-    return catalogs.scan_table(spark, "spark_catalog", database, "sensor_readings")
+FLEET_DATABASE = "sensor_fleet"
+
+
+def _register_tables(spark: SparkSession, data_dir: str, names: list[str], root: str | None) -> catalogs.SharedCatalog:
+    """Register tables for later sessions, in the catalog of the shared folder unless ``root`` names another."""
+    catalog = catalogs.SharedCatalog(spark, root or f"{checkpoint_root(spark)}/catalog")
+    catalog.register(FLEET_DATABASE, {name: table_path(data_dir, name) for name in names}, TABLES, owner="sluice")
+    return catalog
+
+
+def catalog_table_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Register the readings table in a catalog that outlives the session, then resolve it by name and scan it."""
+    _register_tables(spark, data_dir, ["sensor_readings"], root).open(FLEET_DATABASE)
+    return catalogs.scan_table(spark, "spark_catalog", FLEET_DATABASE, "sensor_readings")
+
+
+def catalog_column_profile(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Register all tables in a catalog that outlives the session, then profile their columns by name."""
+    return profile_registered_tables(spark, _register_tables(spark, data_dir, list(TABLES), root).path)
+
+
+def profile_registered_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Type, rows and nulls of every column of the registered tables, with one pass over each table."""
+    catalogs.SharedCatalog(spark, root).open(FLEET_DATABASE)
+    profiles = [column_profile(catalogs.scan_table(spark, "spark_catalog", FLEET_DATABASE, name)).select(F.lit(name).alias("table_name"), "*")
+                for name in TABLES]
+    return reduce(DataFrame.unionAll, profiles)
 
 
 def sink_topic_json(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

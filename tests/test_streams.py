@@ -134,6 +134,3 @@ def test_tables_of_two_folders_stay_apart(spark, folder):
     scans = [streams.catalog_table_scan(spark, f"{folder}/{name}") for name in ("one", "two", "one")]
     assert [df.count() for df in scans] == [3, 5, 3]
     assert spark.catalog.currentDatabase() == database
-    with pytest.raises(ValueError, match="exists already"):
-        catalog.register_table(spark, catalog.name_for("sensor_fleet", f"{folder}/one/sensor_readings.parquet"),
-                               "sensor_readings", f"{folder}/two/sensor_readings.parquet")
