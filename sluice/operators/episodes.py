@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators.sequence import running_totals
@@ -26,7 +26,9 @@ def high_level_episodes(df: DataFrame, level: int = 20, rows_per_block: int | No
     found = runs.groupBy("id", "run").agg(
         F.min(F.when(high, F.col("ts"))).alias("first"), F.max(F.when(high, F.col("ts"))).alias("last"),
         F.count(F.when(high, True)).alias("ct"), peak.alias("peak"))
-    later = F.lead("run").over(Window.partitionBy("id").orderBy("run"))
-    return found.withColumn("is_open", later.isNull()).where("ct > 0").select(
-        "id", F.timestamp_seconds("first").alias("start_time"), F.timestamp_seconds("last").alias("end_time"), "ct",
-        (-F.col("peak.low")).cast("int").alias("peak"), F.timestamp_seconds("peak.ts").alias("peak_time"), "is_open")
+    last = found.groupBy("id").agg(F.max("run").alias("last_run")).alias("l")
+    ended = found.where("ct > 0").alias("f").join(last, F.col("f.id").eqNullSafe(F.col("l.id")))
+    return ended.select(
+        "f.id", F.timestamp_seconds("first").alias("start_time"), F.timestamp_seconds("last").alias("end_time"), "ct",
+        (-F.col("peak.low")).cast("int").alias("peak"), F.timestamp_seconds("peak.ts").alias("peak_time"),
+        (F.col("run") == F.col("last_run")).alias("is_open"))

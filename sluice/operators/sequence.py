@@ -4,7 +4,7 @@ Running totals, positions within a key, row frames and gap sessions all need
 the rows of a key in order. A plain ``Window.partitionBy(key)`` puts every row
 of a key in one task, which fails when one sensor sends a third of all rows.
 Instead the rows of a key that has more than ``rows_per_block`` are cut into
-blocks along the order column:
+blocks along the order column, at its quantiles:
 
 1. a small aggregate gives each ``(key, block)`` of such a key its totals;
 2. a window over that small table gives each block the totals of the blocks
@@ -13,20 +13,21 @@ blocks along the order column:
    which the offset is added.
 
 All other keys are one block each and need no offset. A key has about one block
-for every ``rows_per_block`` of its rows, so the tables of busy keys and of
-offsets hold about ``rows / rows_per_block`` rows; that bound is what allows
-them to be broadcast. Rows with a null order value come first in their key.
+for every ``rows_per_block`` of its rows, and blocks grow where there would be
+more than ``MAX_BLOCKS``; that bound is what allows the tables of busy keys and of
+offsets to be broadcast. Rows with a null order value come first in their key.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BLOCK = 1_000_000
+#: Blocks in all, which bounds what is broadcast, and blocks of one key.
+MAX_BLOCKS, MAX_CUTS = 500_000, 10_000
 
 _UNBOUNDED = Window.unboundedPreceding
 
@@ -35,35 +36,47 @@ _UNBOUNDED = Window.unboundedPreceding
 _FIRST_BLOCK = -(1 << 62)
 
 
-def order_spread(df: DataFrame, order: str) -> tuple[int, int, int]:
-    """Low end and range of the order column, and its number of values.
+def _bounds(order: str, blocks: int) -> Column:
+    """Values that cut a group of rows into ``blocks`` of about the same size, however its values are spread."""
+    return F.percentile_approx(order, [i / blocks for i in range(1, blocks)], 20 * blocks)
 
-    A hundredth of the values at either end is left out of the range, so that a
-    few wrong clocks do not stretch the blocks. One aggregate over one column.
-    """
-    st = df.agg(F.percentile_approx(order, [0.01, 0.99], 1000).alias("q"), F.count(order).alias("n")).first()
-    if not st["n"]:
-        return 0, 1, 0
-    low, high = (int(q) for q in st["q"])
-    return low, high - low + 1, st["n"]
+
+def _place(value: Column, bounds: Column) -> Column:
+    """Number of ``bounds`` up to a value; looks at every few of them first, then at those in between."""
+    step = F.greatest(F.ceil(F.sqrt(F.size(bounds))), F.lit(1)).cast("int")
+    upto = lambda some: F.size(F.filter(some, lambda b: b <= value))
+    coarse = upto(F.filter(bounds, lambda b, i: (i + 1) % step == 0)) * step
+    return (coarse + upto(F.slice(bounds, coarse + 1, step))).cast("long")
 
 
 def with_blocks(df: DataFrame, keys: Sequence[str], order: str, rows_per_block: int | None = None) -> DataFrame:
     """Add ``_blk``, the block of each row of a busy key; null for all other keys.
 
-    Without ``keys`` all rows count as one busy key.
+    Blocks are cut at quantiles of each busy key, so a burst of rows is spread over
+    several. Rows with equal ``order`` share a block. Without ``keys`` all rows
+    count as one busy key.
     """
-    target = rows_per_block or DEFAULT_ROWS_PER_BLOCK
-    low, span, rows = order_spread(df, order)
-    block = lambda width: F.coalesce(F.floor((F.col(order) - F.lit(low)) / width).cast("long"), F.lit(_FIRST_BLOCK))
-    if not keys:
-        return df.withColumn("_blk", block(F.lit(max(1, math.ceil(span * target / max(rows, 1))))))
+    rows = df.agg(F.count(order)).first()[0]
+    target = max(rows_per_block or DEFAULT_ROWS_PER_BLOCK, rows // MAX_BLOCKS)
     if rows <= target:
+        return df.withColumn("_blk", F.lit(None if keys else 0).cast("long"))
+    if keys:
+        busy = df.groupBy(*keys).agg(F.count(order).alias("_n")).where(F.col("_n") > target)
+        most = busy.agg(F.max("_n")).first()[0] or 0
+    else:
+        most = rows
+    blocks = min(-(-most // target), MAX_CUTS)
+    if blocks < 2:
         return df.withColumn("_blk", F.lit(None).cast("long"))
-    busy = df.groupBy(*keys).agg(F.count(order).alias("_n")).where(F.col("_n") > target)
-    busy = busy.select(*keys, F.greatest(F.lit(1), F.ceil(F.lit(float(span * target)) / F.col("_n"))).alias("_width"))
-    wide = _attach(df, busy, keys)
-    return wide.withColumn("_blk", F.when(F.col("_width").isNotNull(), block(F.col("_width")))).drop("_width")
+    if not keys:
+        cuts = F.array(*map(F.lit, df.agg(_bounds(order, blocks)).first()[0]))
+        return df.withColumn("_blk", F.coalesce(_place(F.col(order), cuts), F.lit(_FIRST_BLOCK)))
+    # A key with fewer rows than the busiest takes every few of its cuts.
+    every = F.greatest(F.floor(F.lit(blocks * target) / F.col("_n")), F.lit(1))
+    found = _attach(df.select(*keys, order), busy, keys).where("_n IS NOT NULL").groupBy(*keys, "_n").agg(_bounds(order, blocks).alias("_cuts"))
+    cuts = found.select(*keys, F.filter("_cuts", lambda b, i: (i + 1) % every == 0).alias("_cuts"))
+    block = F.coalesce(_place(F.col(order), F.col("_cuts")), F.lit(_FIRST_BLOCK))
+    return _attach(df, cuts, keys).withColumn("_blk", F.when(F.col("_cuts").isNotNull(), block)).drop("_cuts")
 
 
 def _attach(rows: DataFrame, small: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -10,6 +10,8 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sluice.sources.tables import folder_names
+
 
 def _ddl_columns(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -65,9 +67,7 @@ class SharedCatalog:
         self._files = self._at("0").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def _latest(self) -> tuple[int, dict[str, dict[str, str]]]:
-        folder = self._at("").getParent() if str(self._at("")).endswith("/") else self._at("")
-        names = [f.getPath().getName() for f in self._files.listStatus(folder)] if self._files.exists(folder) else []
-        version = max((int(n) for n in names if n.isdigit()), default=0)
+        version = max((int(n) for n in folder_names(self.spark, f"{self.path}/versions") if n.isdigit()), default=0)
         if not version:
             return 0, {}
         return version, json.loads(self.spark.read.text(f"{self.path}/versions/{version}", wholetext=True).first()[0])

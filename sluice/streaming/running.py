@@ -5,10 +5,13 @@ A micro-batch is handled like a batch table, by the block operators of
 earlier batches contribute comes in as rows: for each key, its last few rows,
 the oldest of which stands for everything before it.
 
-Each batch writes its rows and the new carry-over to folders named by batch id.
-A repeated batch reads the same carry-over and replaces its own earlier output,
-so a restart neither loses nor repeats a row, and the way the input is cut into
-batches does not change the result as long as it arrives in order.
+These are looked up, and written anew, for the keys of the batch only, whatever
+the number of keys known.
+
+Each batch writes its rows and its keys' new carry-over to folders named by batch
+id. A repeated batch reads the same carry-over and replaces its own earlier
+output, so a restart neither loses nor repeats a row, and the way the input is cut
+into batches does not change the result as long as it arrives in order.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluice.operators.sequence import frame_aggregates, running_totals
-from sluice.streaming.sinks import BATCH_COLUMN, run_to_end
+from sluice.streaming.sinks import BATCH_COLUMN, UpsertLog, run_to_end
 
 
 class RunningRows:
@@ -40,9 +43,15 @@ class RunningRows:
         self.path, self.key, self.order, self.value = path.rstrip("/"), key, list(order), value
         self.result, self.schema, self.preceding, self.rows_per_block = result, schema, preceding, rows_per_block
 
-    def _carried(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The last rows of every key before a batch."""
-        state = spark.read.parquet(f"{self.path}/carry/{batch_id - 1}")
+    def _state(self, batch: DataFrame) -> UpsertLog:
+        """What the next batch needs of each key: running values, and its last rows."""
+        schema = StructType([batch.schema[self.key], *StructType.fromDDL(
+            "n long, total long, known long, recent array<struct<v:bigint>>").fields])
+        return UpsertLog(f"{self.path}/carry", [self.key], schema)
+
+    def _carried(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The last rows before a batch of every key in it."""
+        state = self._state(batch).lookup(batch.select(self.key), batch_id)
         later = F.slice("recent", 2, self.preceding + 1)
         left = lambda total, part: F.col(total) - F.aggregate(later, F.lit(0).cast("long"), lambda a, x: a + part(x["v"]))
         rows = state.select(self.key, F.posexplode("recent").alias("_pos", "_r"), F.size("recent").alias("_size"),
@@ -62,7 +71,7 @@ class RunningRows:
                             F.lit(1).cast("long").alias("_one"), F.coalesce(value, F.lit(0)).alias("step"),
                             value.isNotNull().cast("long").alias("_is"))
         if batch_id:
-            rows = rows.unionByName(self._carried(batch.sparkSession, batch_id), allowMissingColumns=True)
+            rows = rows.unionByName(self._carried(batch, batch_id), allowMissingColumns=True)
         run = running_totals(rows, [self.key], [*self.order, "_pos"],
                              {"n": ("sum", F.col("_one")), "total": ("sum", F.col("step")),
                               "known": ("sum", F.col("_is"))}, rows_per_block=self.rows_per_block)
@@ -76,7 +85,7 @@ class RunningRows:
         run = run.persist()
         self.result(run.where("_new")).write.mode("overwrite").parquet(f"{self.path}/rows/{BATCH_COLUMN}={batch_id}")
         carry = run.groupBy(self.key).agg(F.max_by(F.struct("n", "total", "known", "recent"), "n").alias("s"))
-        carry.select(self.key, "s.*").write.mode("overwrite").parquet(f"{self.path}/carry/{batch_id}")
+        self._state(batch).write(carry.select(self.key, "s.*"), batch_id)
         run.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:

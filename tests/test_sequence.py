@@ -102,3 +102,12 @@ def test_blocks_stay_small_despite_a_wrong_clock(spark):
     assert {blk for key, blk in sizes if key != "hot"} == {None}
     assert max(n for (key, _), n in sizes.items() if key == "hot") <= 400
     assert sum(sizes.values()) == len(rows)
+
+
+@pytest.mark.parametrize("keys", [["id"], []])
+def test_bursts_are_cut_into_even_blocks(spark, keys):
+    """Nearly all rows of the busy key lie in a hundredth of the range."""
+    rows = [("busy", 50_000 + i // 7) for i in range(7000)] + [("busy", i * 100) for i in range(1000)] + [("other", i * 50) for i in range(150)]
+    blocked = S.with_blocks(spark.createDataFrame(rows, "id string, t long"), keys, "t", 200)
+    sizes = [r["count"] for r in blocked.groupBy(*keys, "_blk").count().collect()]
+    assert sum(sizes) == len(rows) and max(sizes) <= 400 and len(sizes) <= 90

@@ -2,6 +2,7 @@
 
 import datetime
 import os
+import random
 import time
 
 import pytest
@@ -11,8 +12,9 @@ from sluice.plans import streams
 from sluice.plans.topics import source_topic_csv, source_topic_json
 from sluice.schemas import READINGS, TOPIC_RECORDS
 from sluice.session import scratch_path
-from sluice.sources import catalog, topics
+from sluice.sources import topics
 from sluice.sources.tables import stream_files
+from sluice.streaming import sinks
 from sluice.streaming.running import RunningRows
 from sluice.streaming.sinks import UpsertLog, run_to_end
 
@@ -79,6 +81,17 @@ def test_a_repeated_batch_replaces_itself(spark, folder):
     assert _collect(table.read(spark), ["seq", "total"]) == want and len(want) == 6
 
 
+def test_state_of_a_batch_is_that_of_its_keys(spark, folder, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLD_EVERY", 3)
+    table = RunningRows(f"{folder}/out", "id", ["seq"], F.col("vc"), lambda df: df.select("seq", "id", "total"), "seq long, id string, total long")
+    table.write(spark.range(5000).selectExpr("id AS seq", "CAST(id AS string) AS id", "1L AS ts", "1 AS vc", "NULL AS pt"), 0)
+    for batch_id in range(1, 6):
+        table.write(spark.createDataFrame([(5000 + batch_id, "7", 1, 10, None), (6000, None, 1, 1, None)], READINGS), batch_id)
+    carried = [spark.read.parquet(f"{folder}/out/carry/log/_batch={i}").count() for i in range(6)]
+    assert carried == [5000, 2, 2, 2, 2, 2]
+    assert _collect(table.read(spark).where("id = '7' AND seq > 5000"), ["total"]) == [(11,), (21,), (31,), (41,), (51,)]
+
+
 def test_late_rows_dropped_and_open_windows_go_on(spark, folder):
     table = f"{folder}/sensor_readings.parquet"
     read = lambda: sorted((r.window_start.second, r.ct) for r in streams.event_time_window_counts(
@@ -127,6 +140,21 @@ def test_upsert_log_replay_is_idempotent(spark, folder):
     assert _collect(table.current(spark), ["id", "ct"]) == [("a", 2), ("b", 1)]
 
 
+@pytest.mark.parametrize("order", [None, "ct"])
+def test_readers_see_no_difference_after_a_fold(spark, folder, order):
+    schema = spark.createDataFrame([], "id string, ct long").schema
+    often, never = (UpsertLog(f"{folder}/{n}", ["id"], schema, order, fold_every=n) for n in (2, 100))
+    rnd = random.Random(3)
+    for batch_id in range(5):
+        batch = spark.createDataFrame([(key, rnd.randrange(100)) for key in "abcdef" if rnd.random() < 0.6] + [(None, batch_id)], schema)
+        for table in (often, never):
+            table.write(batch, batch_id)
+        assert sorted(map(str, often.current(spark).collect())) == sorted(map(str, never.current(spark).collect()))
+        some = spark.createDataFrame([("a",), (None,)], "id string")
+        assert sorted(map(str, often.lookup(some, batch_id).collect())) == sorted(map(str, never.lookup(some, batch_id).collect()))
+    assert len(os.listdir(f"{folder}/2/folds")) == 2
+
+
 def test_tables_of_two_folders_stay_apart(spark, folder):
     database = spark.catalog.currentDatabase()
     for name, n in (("one", 3), ("two", 5)):
