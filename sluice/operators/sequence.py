@@ -185,3 +185,10 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], time: str, gap: int, tiebre
     numbered = _attach(starts, boffsets, [*keys, "_blk"])
     session = (F.coalesce(F.col("_boff"), F.lit(0)) + F.col("_local")).cast("long")
     return numbered.withColumn(name, session).drop("_blk", "_prev_max", "_brk", "_local", "_boff")
+
+
+def with_next(df: DataFrame, keys: Sequence[str], order: str, name: str, rows_per_block: int | None = None) -> DataFrame:
+    """Add the next larger value of ``order`` within the key; null for the last one. Values are unique in a key."""
+    back = running_totals(df.withColumn("_back", -F.col(order)), keys, ["_back"], {name: ("max", F.col("_back"))}, inclusive=False,
+                          rows_per_block=rows_per_block)
+    return back.withColumn(name, -F.col(name)).drop("_back")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sluice.functions.timing import event_time
 from sluice.operators import relational as R
 from sluice.operators import sequence as S
-from sluice.operators import episodes, stats, windows
+from sluice.operators import episodes, levels, stats, windows
+from sluice.operators.clocks import clock_drift
 from sluice.operators.lateness import delay_advice, late_readings
 from sluice.operators.session_lateness import late_session_readings
 from sluice.sources.tables import read_table
@@ -169,6 +170,21 @@ def high_level_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.high_level_episodes(_readings(spark, data_dir))
 
 
+def worst_hour_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, the event-time hour on a 5 s grid with the most readings of 20 or more."""
+    return levels.worst_window(_readings(spark, data_dir))
+
+
+def time_weighted_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean level per sensor and minute, each reading weighted by the time until the next one."""
+    return levels.time_weighted_means(_readings(spark, data_dir))
+
+
+def sensor_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offset and drift of each sensor's clock against arrival time, apart from delays of delivery."""
+    return clock_drift(_readings(spark, data_dir))
+
+
 def time_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with event time ``rt`` from ``ts`` in epoch seconds."""
     return _readings(spark, data_dir).select("seq", "id", "ts", "vc", _rt().alias("rt"))
@@ -415,3 +431,22 @@ SELECT seq, id, vc, CAST(sum(vc) OVER w AS BIGINT) AS sum3, count(id) OVER w AS
 FROM sensor_readings
 WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
 """
+
+_LEVELS_DUCKDB = """
+WITH levels AS (SELECT id, ts, max(vc) AS vc FROM sensor_readings
+                WHERE ts BETWEEN 0 AND 253402300000 AND vc IS NOT NULL AND vc NOT IN (-1, 65535) GROUP BY id, ts)
+"""
+
+WORST_HOUR_BY_SENSOR_DUCKDB = _LEVELS_DUCKDB + """,
+windows AS (SELECT id, vc, unnest(range((ts - 3600) // 5 * 5 + 5, ts // 5 * 5 + 1, 5)) AS w FROM levels WHERE vc >= 20),
+counts AS (SELECT id, w, count(*) AS ct, CAST(sum(vc) AS BIGINT) AS sum_vc FROM windows GROUP BY id, w)
+SELECT DISTINCT ON (id) id, make_timestamp(w * 1000000) AS window_start, ct, sum_vc FROM counts ORDER BY id, ct DESC, w
+"""
+
+TIME_WEIGHTED_LEVELS_DUCKDB = _LEVELS_DUCKDB + """,
+held AS (SELECT id, ts, vc, least(coalesce(lead(ts) OVER (PARTITION BY id ORDER BY ts), ts + 300), ts + 300) AS e FROM levels),
+parts AS (SELECT id, vc, w, least(e, w + 60) - greatest(ts, w) AS s
+          FROM (SELECT *, unnest(range(ts // 60 * 60, e, 60)) AS w FROM held))
+SELECT id, make_timestamp(w * 1000000) AS window_start, CAST(sum(s) AS BIGINT) AS covered_s, sum(s * vc) / sum(s) AS mean_vc
+FROM parts GROUP BY id, w
+"""

@@ -9,6 +9,7 @@ what has arrived since. ``files_per_batch`` bounds the files of one micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from sluice.sources import catalog as catalogs
 from sluice.sources import topics as TP
 from sluice.sources.lines import parse_lines as parse
 from sluice.sources.tables import read_table, stream_files, stream_table, table_path
+from sluice.streaming.phrases import PositionalIndex
 from sluice.streaming.running import RunningRows
 from sluice.streaming.sinks import UpsertLog, run_to_end
 from sluice.streaming.windows import open_windows
@@ -452,6 +454,17 @@ def snippet_tokenize(spark: SparkSession, data_dir: str, *,
     return spark.read.parquet(f"{root}/tokens")
 
 
+DEFAULT_PHRASES = ("if (", "a + b", "} else {", "total = 0")
+
+
+def phrase_search(spark: SparkSession, data_dir: str, phrases: Sequence[str] = DEFAULT_PHRASES, *,
+                  root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Snippets indexed by token and position as they are submitted; those that hold each phrase, with its places."""
+    index = PositionalIndex(root or scratch_path(spark, "phrase_search"))
+    index.follow(stream_table(spark, data_dir, "source_snippets", files_per_batch))
+    return index.search(spark, phrases)
+
+
 # Reference statements for DuckDB over the same tables: the final tables of the
 # jobs above, which equal batch computations when no row is late.
 
