@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators import change_events as C
 from sluice.operators import ddl
+from sluice.operators.migration import migration_script
 from sluice.operators.replay import replay_tables, replica_script
 from sluice.session import scratch_path
 from sluice.sources.tables import read_table
@@ -80,6 +81,11 @@ def replica_schema_script(spark: SparkSession, data_dir: str, root: str | None =
     return replica_script(tables)
 
 
+def ddl_migration_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``ALTER TABLE`` text from each version of a replica table to the next, with the fewest column changes."""
+    return migration_script(ddl.read_events(_events(spark, data_dir)))
+
+
 # Reference statements for DuckDB over the same tables.
 def _header_duckdb(name: str) -> str:
     return f"\"values\"[list_position(list_transform(headers, lambda h: lower(h)), '{name}')]"

@@ -34,6 +34,7 @@ from sluice.sources.tables import read_table, stream_files, stream_table, table_
 from sluice.streaming.phrases import PositionalIndex
 from sluice.streaming.running import RunningRows
 from sluice.streaming.sinks import UpsertLog, run_to_end
+from sluice.streaming.top_list import TopList
 from sluice.streaming.windows import open_windows
 
 DEFAULT_SENSOR = "hub-east-01"
@@ -130,6 +131,13 @@ def readings_count_changelog(spark: SparkSession, data_dir: str, *,
                        "id string, seq long, is_add boolean, ct long").follow(readings)
 
 
+def top_sensors_changelog(spark: SparkSession, data_dir: str, k: int = 10, *,
+                          root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Withdraw/add changelog of the list of the ``k`` sensors with the most readings, after every reading."""
+    root = root or scratch_path(spark, "top_sensors_changelog")
+    return TopList(f"{root}/top", k).follow(stream_table(spark, data_dir, "sensor_readings", files_per_batch).select("seq", "id"))
+
+
 def over_running_stream(spark: SparkSession, data_dir: str, *,
                         root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """For each arriving reading, the sum of its sensor's ``vc`` so far; null until there is one."""

@@ -4,6 +4,7 @@ import datetime
 import os
 import random
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from sluice.schemas import READINGS, TOPIC_RECORDS
 from sluice.session import scratch_path
 from sluice.sources import topics
 from sluice.sources.tables import stream_files
-from sluice.streaming import sinks
+from sluice.streaming import sinks, top_list
 from sluice.streaming.running import RunningRows
 from sluice.streaming.sinks import UpsertLog, run_to_end
 
@@ -102,7 +103,25 @@ def test_late_rows_dropped_and_open_windows_go_on(spark, folder):
     assert read() == [(0, 2), (5, 1), (20, 2)]
 
 
-READING_STREAMS = ["running_sum_upsert", "event_time_window_counts", "session_watermark_stream", "readings_count_changelog",
+@pytest.mark.parametrize("block, blocks, per_file", [(1000, 1000, 400), (7, 3, 90)])
+def test_top_list_after_every_reading(spark, folder, monkeypatch, block, blocks, per_file):
+    monkeypatch.setattr(top_list, "BLOCK", block)
+    monkeypatch.setattr(top_list, "BLOCKS", blocks)
+    rnd = random.Random(block)
+    # Polled in turn at first, which gives many ties, then at random.
+    ids = [f"s{i % 15}" for i in range(60)] + [f"s{int(rnd.expovariate(0.2))}" for _ in range(340)]
+    _write_files(spark, f"{folder}/in", [(i * 3, key, 1, 1, None) for i, key in enumerate(ids)], per_file)
+    found = top_list.TopList(f"{folder}/top", 4).follow(stream_files(spark, f"{folder}/in", READINGS, 1).select("seq", "id"))
+    counts, before, want = Counter(), set(), []
+    for i, key in enumerate(ids):
+        counts[key] += 1
+        after = {(rank, *e) for rank, e in enumerate(sorted(counts.items(), key=lambda e: (-e[1], e[0]))[:4], 1)}
+        want += [(i * 3, False, *row) for row in before - after] + [(i * 3, True, *row) for row in after - before]
+        before = after
+    assert _collect(found, found.columns) == sorted(want)
+
+
+READING_STREAMS = ["top_sensors_changelog", "running_sum_upsert", "event_time_window_counts", "session_watermark_stream", "readings_count_changelog",
                    "tumble_count_stream", "hop_count_stream", "over_running_stream", "over_rows_stream", "insert_select_filtered", "proc_time_tumble_stream"]
 
 
