@@ -21,6 +21,8 @@ from sluice.operators.sequence import running_totals
 from sluice.session import stored
 
 CREATE, ADD, DROP, RENAME = "create", "add", "drop", "rename"
+#: An event that only asks what its table looked like.
+LOOK = "look"
 #: Why an event was set aside.
 UNREADABLE, UNNAMED, UNKNOWN_TABLE, COLUMN_EXISTS = "unreadable", "no_schema_or_table", "unknown_table", "column_exists"
 
@@ -55,14 +57,16 @@ def _same(left: str, right: str, *pairs: tuple[str, str]) -> Column:
 def _table_lives(events: DataFrame, rows_per_block: int | None) -> tuple[DataFrame, DataFrame]:
     """What each event met, and what each name stood for after the events that may change it.
 
-    First: ``events`` with ``life``, the position of the CREATE of the table that the event is about, null if
-    there was none. Second: ``schema, name, lsn, life, moved``, a row per event and name.
+    First: ``lsn, kind, life, moved`` of every event, where ``life`` is the position of the CREATE of the table
+    that the event is about, null if there was none, and ``moved`` the last one that replaced or renamed it.
+    Second: ``schema, name, lsn, life, moved``, a row per event and name.
     """
     place = events.select("lsn", "schema", F.col("table_name").alias("name"), "kind", "target")
     taken = place.where("kind = 'rename' AND target != name").select("lsn", "schema", F.col("target").alias("name"), F.lit("taken").alias("kind"),
                                                                      F.col("name").alias("target"))
-    turn = F.when(F.col("kind") != ADD, F.col("lsn"))
-    line = stored(running_totals(place.union(taken), ["schema", "name"], ["lsn"], {"before": ("max", turn)}, inclusive=False,
+    turn = F.when(~F.col("kind").isin(ADD, LOOK), F.col("lsn"))
+    moments = place.union(taken).withColumn("acts", F.col("kind") != LOOK)  # one event may look at its table and change it
+    line = stored(running_totals(moments, ["schema", "name"], ["lsn", "acts"], {"before": ("max", turn)}, inclusive=False,
                                  rows_per_block=rows_per_block), "table-events")
     # After a rename its old name stands for nothing, whether or not there was a table, unless it is renamed to itself.
     same_name = (F.col("kind") == RENAME) & (F.col("target") == F.col("name"))
@@ -82,10 +86,42 @@ def _table_lives(events: DataFrame, rows_per_block: int | None) -> tuple[DataFra
                                 (source_done & (moves | own_done)).alias("done")), "renames")
         known = known.union(met.where("done").select("schema", "name", "lsn", "life", "moved"))
         open_ = met.where("NOT done").select(open_.columns)
-    before = line.where("kind != 'taken'").select("lsn", "schema", "name", "before")
+    before = line.where("kind != 'taken'").select("lsn", "schema", "name", "kind", "before")
     lives = (before.alias("b").join(known.alias("k"), _same("b", "k", ("schema", "schema"), ("name", "name"), ("before", "lsn")), "left")
-             .select("b.lsn", "k.life"))
-    return events.join(lives, "lsn"), known
+             .select("b.lsn", "b.kind", "k.life", "k.moved"))
+    return lives, known
+
+
+def _added_columns(met: DataFrame, creates: DataFrame) -> DataFrame:
+    """Per ``life``, the columns added to the table in order, as ``added``: ``lsn`` and ``column``.
+
+    Of columns added under one name the first counts, unless the table was created with it.
+    """
+    added = met.where("kind = 'add' AND life IS NOT NULL").select("life", "lsn", "column")
+    first = added.groupBy("life", F.col("column.name").alias("name")).agg(F.min(F.struct("lsn", "column")).alias("a"))
+    return (first.join(creates, "life").where(~F.exists("columns", lambda c: c["name"] == F.col("name")))
+            .groupBy("life").agg(F.array_sort(F.collect_list("a")).alias("added")))
+
+
+def columns_at(read: DataFrame, looks: DataFrame, rows_per_block: int | None = None) -> DataFrame:
+    """``looks`` (``lsn, schema, table_name`` and more) with the table of that name just before each ``lsn``.
+
+    New columns: ``schema_lsn``, the last event that had changed or moved the table, and ``columns``; null if
+    there was no such table. ``read`` is as for :func:`replay_tables`.
+    """
+    read = stored(read, "schema-events")
+    events = _schema_events(read).where("fault IS NULL").drop("fault", "sql")
+    asked = looks.where("schema IS NOT NULL AND table_name IS NOT NULL").select("lsn", "schema", "table_name", F.lit(LOOK).alias("kind"))
+    lives, _ = _table_lives(events.unionByName(asked, allowMissingColumns=True), rows_per_block)
+    lives = stored(lives, "table-lives")
+    creates = read.select(F.col("lsn").alias("life"), "columns")
+    added = _added_columns(events.join(lives.where("kind != 'look'").drop("kind"), "lsn"), creates)
+    earlier = F.filter("added", lambda a: a["lsn"] < F.col("lsn"))
+    then = (lives.where("kind = 'look' AND life IS NOT NULL").join(creates, "life").join(added, "life", "left")
+            .withColumn("earlier", F.coalesce(earlier, F.expr("filter(added, a -> false)")))
+            .select("lsn", F.greatest("moved", F.array_max(F.transform("earlier", lambda a: a["lsn"]))).alias("schema_lsn"),
+                    F.when(F.size("earlier") > 0, F.concat("columns", F.transform("earlier", lambda a: a["column"]))).otherwise(F.col("columns")).alias("columns")))
+    return looks.join(then, "lsn", "left")
 
 
 def replay_tables(read: DataFrame, rows_per_block: int | None = None) -> tuple[DataFrame, DataFrame]:
@@ -99,14 +135,10 @@ def replay_tables(read: DataFrame, rows_per_block: int | None = None) -> tuple[D
     """
     read = stored(read, "schema-events")
     events = stored(_schema_events(read), "table-statements")
-    met, known = _table_lives(events.where("fault IS NULL"), rows_per_block)
-    met = stored(met, "table-statements")
+    lives, known = _table_lives(events.where("fault IS NULL"), rows_per_block)
+    met = stored(events.join(lives.drop("kind", "moved"), "lsn"), "table-statements")
     creates = read.select(F.col("lsn").alias("life"), "columns")
-    added = met.where("kind = 'add' AND life IS NOT NULL").select("life", "lsn", "column")
-    # Of columns added under one name the first counts, unless the table was created with it.
-    first = added.groupBy("life", F.col("column.name").alias("name")).agg(F.min(F.struct("lsn", "column")).alias("a"))
-    applied = (first.join(creates, "life").where(~F.exists("columns", lambda c: c["name"] == F.col("name")))
-               .groupBy("life").agg(F.array_sort(F.collect_list("a")).alias("added"), F.max("a.lsn").alias("changed")))
+    applied = _added_columns(met, creates).withColumn("changed", F.array_max(F.transform("added", lambda a: a["lsn"])))
     last = known.groupBy("schema", "name").agg(F.max_by(F.struct("life", "moved"), "lsn").alias("t")).select("schema", "name", "t.*")
     tables = last.where("life IS NOT NULL").join(creates, "life").join(applied, "life", "left").select(
         "schema", F.col("name").alias("table_name"), F.greatest("moved", "changed").alias("lsn"),

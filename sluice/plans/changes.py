@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice.operators import change_events as C
 from sluice.operators import ddl
 from sluice.operators.migration import migration_script
-from sluice.operators.replay import replay_tables, replica_script
-from sluice.session import scratch_path
+from sluice.operators.replay import columns_at, replay_tables, replica_script
+from sluice.session import scratch_path, stored
 from sluice.sources.tables import read_table
 
 
@@ -81,6 +82,23 @@ def replica_schema_script(spark: SparkSession, data_dir: str, root: str | None =
     return replica_script(tables)
 
 
+def dml_event_schemas(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every row-change event with the columns its table had at that point of the log, as needed to decode it.
+
+    Events whose table did not exist then are also written to ``set_aside`` under ``root``.
+    """
+    events = C.dedup(_events(spark, data_dir))
+    changes = C.classify(events.withColumns({"schema": C.header_value("schema"), "table_name": C.header_value("table")}),
+                         keep=("lsn", "schema", "table_name")).where("is_dml").select("lsn", "kind", "schema", "table_name")
+    found = columns_at(ddl.read_events(events, deduplicate=False), changes).select(
+        "lsn", "kind", "schema", "table_name", "schema_lsn", F.transform("columns", lambda c: c["name"]).alias("column_names"),
+        F.transform("columns", lambda c: c["source_type"]).alias("source_types"))
+    found = stored(found, "dml-event-schemas")
+    found.where("schema_lsn IS NULL").select("lsn", "kind", "schema", "table_name").write.mode("overwrite").parquet(
+        f"{root or scratch_path(spark, 'dml_event_schemas')}/set_aside")
+    return found
+
+
 def ddl_migration_script(spark: SparkSession, data_dir: str) -> DataFrame:
     """``ALTER TABLE`` text from each version of a replica table to the next, with the fewest column changes."""
     return migration_script(ddl.read_events(_events(spark, data_dir)))

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from sluice.operators import ddl
-from sluice.operators.replay import replay_tables, replica_script
+from sluice.operators.replay import columns_at, replay_tables, replica_script
 from sluice.plans.changes import replica_schema_script
 from sluice.schemas import CHANGE_EVENTS
 from sluice.session import scratch_path
@@ -44,14 +44,19 @@ def _sql(name, action, arg):
             "drop": lambda: f"DROP TABLE {name}", "rename": lambda: f"RENAME TABLE {name} TO `{arg}`"}[action]()
 
 
-@pytest.mark.parametrize("seed, rows_per_block", [(1, None), (2, 20)])
-def test_tables_equal_a_replay_one_by_one(spark, seed, rows_per_block):
+def _random_log(seed):
     rnd = random.Random(seed)
     statements = []
     for lsn in range(400):
         action = rnd.choice(["create", "add", "add", "drop", "rename", "rename", "rename"])
         arg = {"create": rnd.sample(["k", "l", "mm"], 2), "add": rnd.choice(["k", "x", "yy", "z"]), "drop": None, "rename": rnd.choice(NAMES)}[action]
         statements.append((lsn * 2, rnd.choice(["s", "t", "S"]), rnd.choice(NAMES), action, arg))
+    return statements
+
+
+@pytest.mark.parametrize("seed, rows_per_block", [(1, None), (2, 20)])
+def test_tables_equal_a_replay_one_by_one(spark, seed, rows_per_block):
+    statements = _random_log(seed)
     rows = [_event(lsn, schema, name, _sql(name, action, arg)) for lsn, schema, name, action, arg in statements]
     events = spark.createDataFrame(rows + rows[::7], CHANGE_EVENTS).repartition(3)
     tables, aside = replay_tables(ddl.read_events(events), rows_per_block)
@@ -61,6 +66,20 @@ def test_tables_equal_a_replay_one_by_one(spark, seed, rows_per_block):
     assert sorted((r.lsn, r.reason) for r in aside.collect()) == want_aside
 
 
+def test_columns_at_a_point_of_the_log(spark):
+    statements, rows = _random_log(3), []
+    for lsn, schema, name, action, arg in statements:
+        rows.append(_event(lsn, schema, name, _sql(name, action, arg)))
+    looks = [(lsn, schema, name) for lsn in range(0, 800, 7) for schema, name in [random.Random(lsn).choice([("s", "a"), ("t", "b"), ("S", "c")])]]
+    looks += [(801, None, "a"), (803, "s", "never")]
+    found = columns_at(ddl.read_events(spark.createDataFrame(rows, CHANGE_EVENTS)), spark.createDataFrame(looks, "lsn long, schema string, table_name string"))
+    want = {}
+    for lsn, schema, name in looks:
+        tables, _ = one_by_one([s for s in statements if s[0] < lsn])
+        want[lsn] = tables.get((schema, name), (None, None))
+    assert {r.lsn: (r.schema_lsn, r["columns"] and [c.name for c in r["columns"]]) for r in found.collect()} == want
+
+
 def test_script_and_events_set_aside(spark):
     rows = [_event(1, "s", "t", "create table t (id int not null, n text)"), _event(2, "s", "u", "CREATE TABLE u (id int)"),
             _event(3, "s", "u", "ALTER TABLE u ADD note varchar(5) COMMENT 'it''s'"), _event(4, "s", "u", "ALTER TABLE u DROP COLUMN id"),
