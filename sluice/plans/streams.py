@@ -25,12 +25,12 @@ from sluice.plans.lines import _PARSED_LINES_DUCKDB, SENSOR_VIEW
 from sluice.plans.readings import (HOP_COUNT_DUCKDB, SESSION_EVENT_TIME_DUCKDB, TUMBLE_COUNT_DUCKDB,
                                    TUMBLE_PROC_TIME_DUCKDB)
 from sluice.plans.topics import SOURCE_TOPIC_CSV_DUCKDB, SOURCE_TOPIC_JSON_DUCKDB
-from sluice.schemas import READINGS, SNIPPETS, TABLES
+from sluice.schemas import READINGS, TABLES
 from sluice.session import checkpoint_root, scratch_path
 from sluice.sources import catalog as catalogs
 from sluice.sources import topics as TP
 from sluice.sources.lines import parse_lines as parse
-from sluice.sources.tables import read_table, stream_files, stream_table, table_path
+from sluice.sources.tables import read_table, stream_table, table_path
 from sluice.streaming.phrases import PositionalIndex
 from sluice.streaming.running import RunningRows
 from sluice.streaming.sinks import UpsertLog, run_to_end
@@ -251,16 +251,13 @@ def sink_topic_json(spark: SparkSession, data_dir: str, location: str | None = N
 # Lines ----------------------------------------------------------------------
 
 def parse_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse every line; write accepted readings and quarantine rejected lines with their reason."""
+    """Parse every line once; accepted readings and rejected lines go to a partition each, the latter with line and reason."""
     root = scratch_path(spark, "parse_lines")
+    rejected = F.col("reason").isNotNull()
     parsed = parse(read_table(spark, data_dir, "sensor_lines"), keep=("seq", "line"))
-    parsed.where(F.col("reason").isNull()).select("seq", "id", "ts", "vc").write.parquet(f"{root}/readings")
-    parsed.where(F.col("reason").isNotNull()).select("seq", "line", "reason").write.parquet(f"{root}/quarantine")
-    ok = spark.read.parquet(f"{root}/readings").withColumn("reason", F.lit(None).cast("string"))
-    bad = spark.read.parquet(f"{root}/quarantine").select(
-        "seq", F.lit(None).cast("string").alias("id"), F.lit(None).cast("bigint").alias("ts"),
-        F.lit(None).cast("int").alias("vc"), "reason")
-    return ok.unionByName(bad)
+    (parsed.select("seq", "id", "ts", "vc", "reason", F.when(rejected, F.col("line")).alias("line"), rejected.alias("rejected"))
+     .write.partitionBy("rejected").parquet(f"{root}/lines"))
+    return spark.read.schema("seq long, id string, ts long, vc int, reason string").parquet(f"{root}/lines").drop("rejected")
 
 
 def lines_filtered_sum_changelog(spark: SparkSession, data_dir: str, *,

@@ -17,7 +17,7 @@ from sluice.sources import topics
 from sluice.sources.tables import stream_files
 from sluice.streaming import sinks, top_list
 from sluice.streaming.running import RunningRows
-from sluice.streaming.sinks import UpsertLog, run_to_end
+from sluice.streaming.sinks import UpsertLog
 
 
 def _rows(n=90):
