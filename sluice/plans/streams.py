@@ -31,6 +31,7 @@ from sluice.sources import catalog as catalogs
 from sluice.sources import topics as TP
 from sluice.sources.lines import parse_lines as parse
 from sluice.sources.tables import read_table, stream_table, table_path
+from sluice.streaming.corrections import WindowCorrections
 from sluice.streaming.phrases import PositionalIndex
 from sluice.streaming.running import RunningRows
 from sluice.streaming.sinks import UpsertLog, run_to_end
@@ -104,6 +105,14 @@ def event_time_window_counts(spark: SparkSession, data_dir: str, *,
     return spark.read.schema(out.schema).parquet(f"{root}/windows").union(still_open)
 
 
+def late_window_corrections(spark: SparkSession, data_dir: str, *,
+                            root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Per sensor 5 s event-time window counts when a 2 s watermark closes them, and again for every later reading."""
+    root = root or scratch_path(spark, "late_window_corrections")
+    readings = stream_table(spark, data_dir, "sensor_readings", files_per_batch).select("seq", "id", "ts")
+    return WindowCorrections(f"{root}/windows").follow(readings)
+
+
 def session_watermark_stream(spark: SparkSession, data_dir: str, *,
                              root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Per sensor 5 s-gap event-time sessions, each emitted once after a 2 s watermark passes its end."""

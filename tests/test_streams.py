@@ -121,7 +121,31 @@ def test_top_list_after_every_reading(spark, folder, monkeypatch, block, blocks,
     assert _collect(found, found.columns) == sorted(want)
 
 
-READING_STREAMS = ["top_sensors_changelog", "running_sum_upsert", "event_time_window_counts", "session_watermark_stream", "readings_count_changelog",
+@pytest.mark.parametrize("per_file", [120, 400])
+def test_window_counts_are_corrected_by_late_readings(spark, folder, per_file):
+    rnd = random.Random(per_file)
+    rows = [(i * 2, rnd.choice("aab"), None if i % 50 == 7 else 1000 + i // 6 - rnd.choice([0, 0, 1, 3, rnd.randrange(40)]), 1, None) for i in range(400)]
+    _write_files(spark, f"{folder}/sensor_readings.parquet", rows, per_file)
+    newest, counts, want = None, {}, []
+    for seq, key, ts, *_ in rows:
+        if ts is None:
+            continue
+        window = counts.setdefault((key, ts // 5 * 5), {"ct": 0, "late": 0, "closed": False})
+        window["ct"] += 1
+        if newest is not None and ts // 5 * 5 + 5 <= newest - 2:
+            window["late"], window["closed"] = window["late"] + 1, True
+            want.append((key, ts // 5 * 5, window["late"], seq, window["ct"]))
+        newest = ts if newest is None else max(newest, ts)
+        for (other, start), w in counts.items():
+            if not w["closed"] and start + 5 <= newest - 2:
+                w["closed"] = True
+                want.append((other, start, 0, seq, w["ct"]))
+    want += [(key, start, 0, None, w["ct"]) for (key, start), w in counts.items() if not w["closed"]]
+    found = streams.late_window_corrections(spark, folder, files_per_batch=1).withColumn("window_start", F.unix_seconds("window_start"))
+    assert _collect(found, found.columns) == sorted(want) and any(r[2] > 1 for r in want)
+
+
+READING_STREAMS = ["late_window_corrections", "top_sensors_changelog", "running_sum_upsert", "event_time_window_counts", "session_watermark_stream", "readings_count_changelog",
                    "tumble_count_stream", "hop_count_stream", "over_running_stream", "over_rows_stream", "insert_select_filtered", "proc_time_tumble_stream"]
 
 
