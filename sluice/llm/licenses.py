@@ -11,12 +11,13 @@ passed over after one look.
 
 from __future__ import annotations
 
+import json
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.spans import match_spans, no_spans
+from sluice.llm.spans import bind, match_spans, no_spans, scan
 from sluice.llm.tables import corpus_table
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -71,6 +72,60 @@ cc-by-sa | by sa | (creative commons |cc )by sa( license)?( [1-4] [05])?
 cc-by | commons attribution | creative commons attribution( license)?( [1-4] [05])?( international)?
 """
 
+#: License label, a word of its short name, and short names and identifiers as a pattern over words.
+SHORT_NAMES = """
+apache | apache | apache( version)?( v?2( 0)?| 1 [01])?
+mit | mit | mit( 0)?
+bsd | bsd | ([0-4] clause )?bsd( [0-4] clause)?
+gpl | gpl | (gnu )?gpl(v[123]| v?[123]| version [123])?( 0)?( only| or later)?
+lgpl | lgpl | (gnu )?lgpl(v[23]| v?[23]| version [23])?( [01])?( only| or later)?
+agpl | agpl | (gnu )?agpl(v[13]| v?[13]| version [13])?( 0)?( only| or later)?
+gfdl | gfdl | (gnu )?gfdl( 1 [1-3])?( only| or later)?
+mpl | mpl | mpl( v?[12])?( [01])?
+epl | epl | epl( v?[12])?( 0)?
+cddl | cddl | cddl( 1 [01])?
+cpl | cpl | cpl( 1 0)?
+eupl | eupl | eupl( 1 [0-2])?
+artistic | artistic | artistic( [12] 0)?
+zlib | zlib | zlib
+boost | bsl | bsl 1 0
+isc | isc | isc
+unlicense | unlicense | unlicense
+wtfpl | wtfpl | wtfpl
+psf | psf | psf( 2 0)?
+php | php | php 3 01?
+openssl | openssl | openssl
+ofl | ofl | (sil )?ofl( 1 [01])?
+odbl | odbl | odbl( 1 0)?
+odc-by | odc by | odc by( 1 0)?
+ogl | ogl | ogl( uk)?( [123] 0)?
+ms-pl | ms pl | ms pl
+ms-rl | ms rl | ms rl
+upl | upl | upl( 1 0)?
+ncsa | ncsa | ncsa
+postgresql | postgresql | postgresql
+sspl | sspl | sspl( 1 0)?
+bsl | busl | busl( 1 1)?
+elastic | elastic | elastic 2 0
+cc0 | cc0 | cc0( 1 0)?
+cc-by-nc-nd | nc nd | cc by nc nd( [1-4] [05])?
+cc-by-nc-sa | nc sa | cc by nc sa( [1-4] [05])?
+cc-by-nc | by nc | cc by nc( [1-4] [05])?
+cc-by-nd | by nd | cc by nd( [1-4] [05])?
+cc-by-sa | by sa | cc by sa( [1-4] [05])?
+cc-by | cc by | cc by( [1-4] [05])?
+"""
+
+#: Ways to state a license by its short name, which alone may mean something else. A tag may join identifiers.
+SHORT_STATEMENTS = """
+1 | 1.0 | spdx license identifier {name}
+1 | 1.0 | (?<=spdx license identifier .{{1,60}} (or|and) ){name}
+1 | 1.0 | (dual |re )?licensed (to you )?under (a |an |the )?(terms of )?(the )?{name}
+1 | 0.95 | (released|distributed|published|available|provided) under (a |an |the )?(terms of )?(the )?{name}
+2 | 0.9 | {name} licen[cs]ed
+2 | 0.8 | licen[cs]e {name}
+"""
+
 #: Ways to state a license: priority, confidence, and a pattern around its name.
 STATEMENTS = """
 1 | 1.0 | spdx license identifier {name}
@@ -100,9 +155,11 @@ copyright | copyright | copyright (c )?(19|20)[0-9][0-9]( (19|20)[0-9][0-9])*
 reserved | rights reserved | (all|some|no) rights reserved
 """
 
-#: Every match of a rule or phrase holds one of these in lower case, or the word "cc"; most documents hold none.
+#: Every match of a rule or phrase holds one of these in lower case, the word "cc" or a GRANT; most documents hold none.
 KEYWORDS = ("licen", "rights", "permission", "redistribution", "copyright", "verbatim", "domain", "proprietary",
             "unauthori", "contributors", "provided", "commons", "software")
+#: Grants without any of the keywords, such as "released under Apache 2.0".
+GRANT = "(?:released|distributed|published|available)[^a-z0-9]+under[^a-z0-9]"
 
 
 class Rule(NamedTuple):
@@ -120,7 +177,8 @@ def _rows(table: str) -> list[list[str]]:
 def signature_rules() -> list[Rule]:
     """Every way to state every license, then the sentences of license texts, best priority first."""
     stated = [Rule(label, word, how.format(name=f"({name})"), int(priority), float(score))
-              for priority, score, how in _rows(STATEMENTS) for label, word, name in _rows(NAMES)]
+              for ways, names in ((STATEMENTS, NAMES), (SHORT_STATEMENTS, SHORT_NAMES))
+              for priority, score, how in _rows(ways) for label, word, name in _rows(names)]
     return sorted(stated + [Rule(label, word, text, 2, 0.9) for label, word, text in _rows(TEXTS)],
                   key=lambda rule: rule.priority)
 
@@ -155,17 +213,19 @@ def _unsuppressed(detections: Column) -> Column:
         d["start"].alias("start"), (-d["end"]).alias("back"), d["priority"].alias("priority"), d["label"].alias("label"),
         d["score"].alias("score"))))
     levels = (1, 2, 3)
-    state = F.struct(*(F.lit(-1).alias(f"reach{p}") for p in levels), no_spans(_FOUND).alias("kept"))
 
-    def step(s: Column, d: Column) -> Column:
-        reach = F.element_at(F.array(*(s[f"reach{p}"] for p in levels)), d["priority"])
-        row = F.struct(d["start"].alias("start"), (-d["back"]).alias("end"), d["priority"].alias("priority"),
-                       d["label"].alias("label"), d["score"].alias("score"))
+    def reach(s: Column, d: Column) -> Column:
         return F.struct(*(F.when(d["priority"] <= p, F.greatest(s[f"reach{p}"], -d["back"])).otherwise(s[f"reach{p}"])
-                          .alias(f"reach{p}") for p in levels),
-                        F.when(-d["back"] <= reach, s["kept"]).otherwise(F.concat(s["kept"], F.array(row))).alias("kept"))
+                          .alias(f"reach{p}") for p in levels))
+
+    def kept(s: Column, d: Column) -> Column:
+        inside = -d["back"] <= F.element_at(F.array(*(s[f"reach{p}"] for p in levels)), d["priority"])
+        return F.when(~inside, F.struct(
+            d["start"].alias("start"), (-d["back"]).alias("end"), d["priority"].alias("priority"),
+            d["label"].alias("label"), d["score"].alias("score")))
 
-    return F.aggregate(ordered, state, step, lambda s: s["kept"])
+    found = scan(ordered, F.struct(*(F.lit(-1).alias(f"reach{p}") for p in levels)), reach, kept, f"struct<{_FOUND}>")
+    return F.filter(found, lambda d: d.isNotNull())
 
 
 def find_licenses(docs: DataFrame, rules: list[Rule] | None = None, *, text_col: str = "text",
@@ -175,12 +235,11 @@ def find_licenses(docs: DataFrame, rules: list[Rule] | None = None, *, text_col:
     ``n_words``; ``phrases``, every place of PHRASES, and ``licenses``, the
     unsuppressed detections of the rules, both as arrays of word ranges with a
     label (end exclusive, words from 0). Null and empty texts have no words
-    and no detections. New columns replace input columns of the same name.
+    and no detections; repeated rows each get their own. New columns replace input columns of the same name.
     """
     rules = signature_rules() if rules is None else rules
-    table = F.array(*(F.struct(F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"),
-                               F.lit(r.pattern).alias("pattern"), F.lit(r.priority).alias("priority"),
-                               F.lit(r.score).alias("score")) for r in rules))
+    table = F.from_json(F.lit(json.dumps([rule._asdict() for rule in rules])),
+                        "array<struct<label: string, keyword: string, pattern: string, priority: int, score: double>>")
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
     new = {"n_words", "phrases", "licenses"}
     kept = [F.col(f"`{c}`") for c in (docs.columns if keep is None else keep) if c not in new]
@@ -188,13 +247,13 @@ def find_licenses(docs: DataFrame, rules: list[Rule] | None = None, *, text_col:
     # "lower" stands in a projection of its own, so that each text is converted once.
     lowered = docs.select(*kept, text.alias("__text"), F.lower(text).alias("__lower"))
     some = F.col("__lower").contains("cc") & F.col("__lower").rlike("(?<![a-z0-9])cc")
+    some = some | F.col("__lower").contains("under") & F.col("__lower").rlike(GRANT)
     for keyword in KEYWORDS:
         some = some | F.col("__lower").contains(keyword)
     words = F.concat(F.lit(" "), F.regexp_replace("__text", GAP, " "), F.lit(" "))
-    lower = F.lower("__words")
     phrases = F.flatten(F.array(*(_labelled(_word_spans(F.col("__words"), phrase), label)
                                   for label, phrase in PHRASES.items())))
-    active = F.filter(table, lambda r: lower.contains(r["keyword"]))
+    active = bind(F.lower("__words"), lambda lower: F.filter(table, lambda r: lower.contains(r["keyword"])))
     detections = F.flatten(F.transform(active, lambda r: F.transform(
         _word_spans(F.col("__words"), r["pattern"]), lambda s: F.struct(
             s["start"].alias("start"), s["end"].alias("end"), r["priority"].alias("priority"),

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -28,6 +29,30 @@ def test_license_rules_and_suppression(spark):
     assert len(licenses.signature_rules()) > 200
 
 
+def test_identifiers_and_short_license_names(spark):
+    expected = {
+        "SPDX-License-Identifier: MIT": ["mit"], "SPDX-License-Identifier: Apache-2.0": ["apache"],
+        "// SPDX-License-Identifier: GPL-3.0-or-later": ["gpl"], "SPDX-License-Identifier: BSD-3-Clause": ["bsd"],
+        "SPDX-License-Identifier: MPL-2.0": ["mpl"], "SPDX-License-Identifier: (MIT OR Apache-2.0)": ["mit", "apache"],
+        "Licensed under GPLv3": ["gpl"], "licensed under the LGPL 2.1": ["lgpl"], "released under Apache 2.0": ["apache"],
+        "It is MIT licensed.": ["mit"], '{"license": "ISC"}': ["isc"], "licensed under the MIT License": ["mit"],
+        "released under pressure, mit der Zeit": [], "the apache flew over the license office": []}
+    found = licenses.find_licenses(_docs(spark, expected)).collect()
+    assert {r.text: [x.label for x in r.licenses] for r in found} == expected
+
+
+def test_phrases_equal_brute_force_also_in_long_texts(spark):
+    rnd = random.Random(12)
+    parts = ["CC", "by", "general", "Public", "license", "all", "rights", "reserved", "été", "x9"]
+    texts = ["".join(rnd.choice(parts) + rnd.choice([" ", "-", ",\n"]) for _ in range(n)) for n in (0, 1, 9, 300, 300, 30_000)]
+    for r in licenses.find_licenses(_docs(spark, texts), rules=licenses.signature_rules()[-3:]).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", r.text.lower())
+        assert r.n_words == len(words)
+        assert sorted((p.start, p.end, p.label) for p in r.phrases) == sorted(
+            (i, i + len(phrase), label) for label, phrase in ((k, v.split()) for k, v in licenses.PHRASES.items())
+            for i in range(len(words)) if words[i:i + len(phrase)] == phrase)
+
+
 def test_entities_are_checked_and_placed(spark):
     # Addresses and numbers are made up for the test.
     text = "é a.b@c.example x@y 10.0.0.256 10.0.0.25, 4111 1111 1111 1111, 4111111111111112, +1 (555) 010-9999 +12"
