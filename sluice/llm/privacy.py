@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.spans import match_spans, no_spans
+from sluice.llm.spans import bind, cut, match_spans, no_spans, replace_spans, scan, wide
 from sluice.llm.tables import corpus_table, stored
 
 #: Patterns by kind. Quantifiers that need no backtracking are possessive, and matches start
@@ -29,8 +29,10 @@ PATTERNS = {
 BYTE_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])(?:\.|$)){4}$"
 WORD_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-#: Shorter words are not judged.
-WORD_LENGTH = 3
+#: Shorter words are not judged, unless they have this many bytes: two Chinese characters can be a name.
+WORD_LENGTH, WORD_BYTES = 3, 6
+#: Stands for every word character of an entity while words are searched outside entities.
+HIDDEN = "\uE000"
 
 #: Characters read on each side of an entity.
 CONTEXT_CHARS = 60
@@ -91,7 +93,8 @@ def _row_key(id_col: str, text_col: str) -> Column:
 
 def _spellings(text: Column) -> Column:
     """Distinct words of a text as written."""
-    return F.filter(F.array_distinct(F.split(text, WORD_GAP)), lambda w: F.char_length(w) >= WORD_LENGTH)
+    return F.filter(F.array_distinct(F.split(text, WORD_GAP)), 
+                    lambda w: (F.char_length(w) >= WORD_LENGTH) | (F.octet_length(w) >= WORD_BYTES))
 
 
 def _terms(text: Column) -> Column:
@@ -100,19 +103,19 @@ def _terms(text: Column) -> Column:
 
 
 def _contexts(text: Column) -> Column:
-    """Words beside each entity, without those that the edge of the context cuts: one array per row."""
-    def beside(entity: Column) -> Column:
+    """Words beside each entity, without those that the edge of the context cuts, as ``word entity``: one array per row."""
+    def beside(characters: Column, entity: Column) -> Column:
         # One more character on each side tells whether the outermost word is whole.
         left = F.greatest(entity["start"] - CONTEXT_CHARS - 1, F.lit(0))
         right = entity["end"] + CONTEXT_CHARS + 1
-        before = F.substring(text, left + 1, entity["start"] - left)
-        after = F.substring(text, entity["end"] + 1, F.lit(CONTEXT_CHARS + 1))
+        before, after = cut(characters, left, entity["start"]), cut(characters, entity["end"], right)
         before = F.when(left > 0, F.regexp_replace(before, f"^{WORD_CHARACTER}+", "")).otherwise(before)
-        after = F.when(right < F.char_length(text), F.regexp_replace(after, f"{WORD_CHARACTER}+$", "")).otherwise(after)
-        return F.transform(_terms(F.concat_ws(" ", before, after)), lambda term: F.struct(
-            F.lower(entity["value"]).alias("entity"), term.alias("term")))
+        after = F.when(right * 4 < F.length(characters), F.regexp_replace(after, f"{WORD_CHARACTER}+$", "")).otherwise(after)
+        return F.transform(_terms(F.concat_ws(" ", before, after)), lambda term: F.concat(
+            term, F.lit(" "), F.lower(entity["value"])))
 
-    return F.array_distinct(F.flatten(F.transform("entities", beside)))
+    return F.array_distinct(bind(wide(text), lambda characters: F.flatten(
+        F.transform("entities", lambda entity: beside(characters, entity)))))
 
 
 def disclosing_terms(docs: DataFrame, contexts: DataFrame, text_col: str = "text") -> DataFrame:
@@ -141,16 +144,26 @@ def _terms_by_row(holding: DataFrame, disclosing: DataFrame) -> DataFrame:
     words = holding.select("key", F.explode(_spellings(F.col("text"))).alias("word")).withColumn("term", F.lower("word"))
     return (words.join(disclosing, "term").join(held, ["key", "entity"])
             .groupBy("key", "word").agg(F.max("disclosure").alias("disclosure"))
-            .groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("word", "disclosure"))).alias("words")))
+            .groupBy("key").agg(F.collect_list(F.struct("word", "disclosure")).alias("words")))
 
 
 def _places(text: Column, words: Column) -> Column:
-    """Every occurrence of the words outside entities, with its disclosure."""
-    pattern = F.concat(F.lit(f"(?<!{WORD_CHARACTER})(?:"), F.array_join(F.map_keys(words), "|"), F.lit(f")(?!{WORD_CHARACTER})"))
-    free = F.filter(match_spans(text, pattern), lambda w: ~F.exists(
-        "entities", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
-    return F.transform(free, lambda w: F.struct(w["start"].alias("start"), w["end"].alias("end"),
-                                                F.element_at(words, w["value"]).alias("disclosure")))
+    """Every occurrence of the words outside entities, with its disclosure.
+
+    All words of the text are sorted together with the wanted ones, each of which comes just before its occurrences.
+    """
+    outside = replace_spans(text, F.col("entities"), lambda span, value, fresh: F.regexp_replace(value, WORD_CHARACTER, HIDDEN))
+    row = lambda word, start, end, disclosure: F.struct(
+        word.alias("word"), start.alias("start"), end.alias("end"), disclosure.cast("double").alias("disclosure"))
+    together = F.array_sort(F.concat(
+        F.transform(words, lambda w: row(w["word"], F.lit(-1), F.lit(-1), w["disclosure"])),
+        F.transform(match_spans(outside, f"{WORD_CHARACTER}+"), lambda w: row(w["value"], w["start"], w["end"], F.lit(None)))))
+    found = scan(together, row(F.lit(""), F.lit(-1), F.lit(-1), F.lit(0.0)),
+                 lambda wanted, w: F.when(w["start"] < 0, w).otherwise(wanted),
+                 lambda wanted, w: F.when((w["start"] >= 0) & (w["word"] == wanted["word"]), F.struct(
+                     w["start"].alias("start"), w["end"].alias("end"), wanted["disclosure"].alias("disclosure"))),
+                 "struct<start: int, end: int, disclosure: double>")
+    return F.array_sort(F.filter(found, lambda w: w.isNotNull()))
 
 
 def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -166,7 +179,8 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
         "id", "entities", F.when(some, _row_key("id", "text")).alias("key"), F.when(some, F.col("text")).alias("text"),
         F.when(some, _contexts(F.col("text"))).alias("contexts")), "entities")
     holding = found.where("key is not null")
-    contexts = holding.select(F.xxhash64("text").alias("source"), F.explode("contexts").alias("c")).select("source", "c.*")
+    contexts = holding.select(F.xxhash64("text").alias("source"), F.explode("contexts").alias("pair")).select(
+        "source", F.substring_index("pair", " ", 1).alias("term"), F.expr("substring(pair, instr(pair, ' ') + 1)").alias("entity"))
     terms = _terms_by_row(holding, disclosing_terms(source, contexts))
     none = no_spans("start: int, end: int, disclosure: double")
     places = F.when(F.col("words").isNotNull(), _places(F.col("text"), F.col("words"))).otherwise(none)
@@ -190,14 +204,7 @@ def sanitise(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text")
     cuts = found.select(F.col("key").alias("__key"), cuts.alias("__cuts")).dropDuplicates(["__key"])
     text = F.col(f"`{text_col}`")
 
-    def step(state: Column, cut: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, cut["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], cut["end"]).alias("at"),
-                        F.when(cut["start"] >= state["at"], F.concat(state["out"], before, cut["label"]))
-                        .otherwise(state["out"]).alias("out"))
-
-    clean = F.aggregate("__cuts", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                        lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
+    clean = replace_spans(text, F.col("__cuts"), lambda span, value, fresh: F.when(fresh, span["label"]).otherwise(""))
     return (docs.withColumn("__key", _row_key(id_col, text_col)).join(cuts, "__key", "left")
             .withColumn(text_col, F.when(F.col("__cuts").isNotNull(), clean).otherwise(text)).select(*docs.columns))
 

@@ -107,6 +107,42 @@ def test_disclosing_words_are_replaced_throughout_a_text(spark):
     assert [texts[0][t.start:t.end] for t in found[0]] == ["Zorro99", "zorro99", "ZORRO99"]
 
 
+def test_texts_with_very_many_entities(spark):
+    # Made-up users, each named beside a made-up address, as in a log file.
+    text = "".join(f"é user{i} logged in as u{i}@mail.example\n" for i in range(5_000))
+    docs = _docs(spark, [text, *_notes(200)])
+    clean = {r.doc_id: r.text for r in privacy.sanitise(docs).collect()}[0]
+    lines = clean.splitlines()
+    assert len(lines) == 5_000 and all("[EMAIL]" in line and "user" not in line and "@" not in line for line in lines)
+
+
+def test_names_of_two_chinese_characters_are_judged(spark):
+    # A made-up name beside a made-up number.
+    texts = ["please ask 王芳 about it: +1 (555) 010-9999 before the end of the week", *_notes(200)]
+    clean = {r.doc_id: r.text for r in privacy.sanitise(_docs(spark, texts)).collect()}[0]
+    assert "王芳" not in clean and "[PHONE]" in clean
+
+
+def test_entities_equal_brute_force(spark):
+    rnd = random.Random(13)
+    parts = ["a", "b@", "c.", "@d", "é", " ", ", ", "1", "255.", "10.0.", "4111 1111 1111 1111", "+1 555", "-010-", "9999", "(0)"]
+    texts = ["".join(rnd.choice(parts) for _ in range(n)) for n in [*range(3, 60), 400, 4000] for _ in range(4)]
+
+    def luhn(digits):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v, d: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v, d: all(int(part) <= 255 for part in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v, d: 14 <= len(d) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v, d: 10 <= len(d) <= 15)}
+    for r in privacy.with_entities(_docs(spark, texts).drop("entities")).collect():
+        expected = [(m.start(), rank, m.end(), kind) for rank, (kind, (pattern, valid)) in enumerate(kinds.items())
+                    for m in re.finditer(pattern, r.text) if valid(m[0], re.sub("[^0-9]", "", m[0]))]
+        assert [(e.start, e.rank, e.end, e.kind) for e in r.entities] == sorted(expected)
+
+
 @pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="needs TOKENIZER_DIR")
 def test_encoding_equals_the_library_and_decodes_back(spark):
     from tokenizers import Tokenizer
