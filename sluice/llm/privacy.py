@@ -206,7 +206,8 @@ def sanitise(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text")
 
     clean = replace_spans(text, F.col("__cuts"), lambda span, value, fresh: F.when(fresh, span["label"]).otherwise(""))
     return (docs.withColumn("__key", _row_key(id_col, text_col)).join(cuts, "__key", "left")
-            .withColumn(text_col, F.when(F.col("__cuts").isNotNull(), clean).otherwise(text)).select(*docs.columns))
+            .withColumn(text_col, F.when(F.col("__cuts").isNotNull(), clean).otherwise(text))
+            .select(*(F.col(f"`{c}`") for c in docs.columns)))
 
 
 def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:

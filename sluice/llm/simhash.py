@@ -188,7 +188,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits
     keyed = docs.select(F.struct(columns[0].alias("id"), *marks).alias("key"), columns[1].alias("text"))
     first = (near_duplicate_groups(keyed, shingle, max_bits, id_col="key", text_col="text")
              .where(F.col("key").eqNullSafe(F.col("component_id"))).select("key.__a", "key.__b").distinct())
-    return (docs.select("*", *marks).join(first, ["__a", "__b"]).dropDuplicates(["__a", "__b"]).select(*docs.columns))
+    return (docs.select("*", *marks).join(first, ["__a", "__b"]).dropDuplicates(["__a", "__b"])
+            .select(*(F.col(f"`{c}`") for c in docs.columns)))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
