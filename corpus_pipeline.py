@@ -4,11 +4,17 @@ Toxic documents go, one document of each group of near-duplicates stays,
 documents that hold benchmark passages go, personal data is replaced, and what
 remains is encoded. Each stage is written to the shared folder and read again
 by the next one, so a lost executor costs part of one stage at most.
+
+Null and empty texts are clean documents; as near-duplicates of each other, one
+of them stays. Repeated rows are judged alike, and the near-duplicate stage
+keeps one of them. Further columns are carried along, whatever their names.
+An empty table gives an empty one.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +27,20 @@ from sluice.llm.tables import corpus_table, stored
 from sluice.llm.toxicity import score_toxicity, toxicity_model
 
 
+def _filtered(docs: DataFrame, judge: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``judge``, given a table and the name of its text column, keeps.
+
+    Columns have numbered names meanwhile, so that none is taken for one that ``judge`` appends.
+    """
+    names = [f"column_{i}" for i in range(len(docs.columns))]
+    return judge(docs.toDF(*names), names[docs.columns.index("text")]).select(*names).toDF(*docs.columns)
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a toxicity below one half; the model learns from the labelled ones among ``docs``."""
+    """Documents with a toxicity below one half, and those without text; the model learns from the labelled ones."""
     model = toxicity_model(docs, corpus_table(spark, data_dir, "labels"))
-    return score_toxicity(docs, model).where(F.col("toxicity") < 0.5).select(*docs.columns)
+    return _filtered(docs, lambda rows, text: score_toxicity(rows, model, text_col=text).where(
+        (F.col("toxicity") < 0.5) | ~F.coalesce(F.col(text).rlike(r"\S"), F.lit(False))))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,13 +50,14 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that share no passage with the benchmark."""
-    found = find_benchmark_text(docs, corpus_table(spark, data_dir, "benchmark"))
-    return found.where("n_hit = 0").select(*docs.columns)
+    benchmark = corpus_table(spark, data_dir, "benchmark")
+    return _filtered(docs, lambda rows, text: find_benchmark_text(rows, benchmark, text_col=text).where("n_hit = 0"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with personal data replaced and ``n_chars`` brought up to date."""
-    return sanitise(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    clean = sanitise(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    return clean.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
