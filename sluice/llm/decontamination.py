@@ -1,10 +1,13 @@
 """Find benchmark questions and answers that leaked into documents.
 
-Items and documents are reduced to lower-case words. Every run of ``window``
-consecutive item words becomes a pattern of an Aho-Corasick automaton, which
-reads each document once. Matches are mapped back to words and to character
-offsets of the original text. A large benchmark takes several automata, one
-after the other, whose matches are united.
+Items and documents are reduced to lower-case words. What counts is a run of
+``window`` consecutive words of an item. An Aho-Corasick automaton reads each
+document once and looks for short runs taken from the items at such a distance
+that every window holds one of them; where one is found, the words on both
+sides are compared with the item's. So the automaton has about four words in
+seven of the benchmark, where all windows together would have each word ten
+times. Matches are mapped back to words and to character offsets of the
+original text.
 """
 
 from __future__ import annotations
@@ -19,8 +22,12 @@ from sluice.llm.batches import annotate
 from sluice.llm.tables import corpus_table, stored
 
 WINDOW = 10
-#: Patterns of one automaton, on average where there are several: about 100 bytes of text and 5 kB of memory each.
-MAX_PATTERNS = 50_000
+#: Benchmark words of one automaton, on average where there are several: about 150 bytes of memory each.
+MAX_WORDS = 4_000_000
+#: Windows that start in one passage of an item; longer items are cut into several passages.
+PASSAGE_WINDOWS = 1_000
+#: Places compared at once.
+COMPARED = 50_000
 
 #: ASCII letters in lower case, digits and all bytes of other characters stay; the rest separates words.
 WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -31,25 +38,83 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(WORD_BYTES).split()
 
 
-def item_windows(benchmark: DataFrame, window: int = WINDOW, *, item_col: str = "item_id",
-                 text_col: str = "text") -> DataFrame:
-    """One row per distinct window: ``pattern`` and the sorted ids of its items.
+def item_passages(benchmark: DataFrame, window: int = WINDOW, *, item_col: str = "item_id",
+                  text_col: str = "text") -> DataFrame:
+    """One row per distinct ``passage`` of items: its words, their number ``n`` and the sorted ids of its ``items``.
 
-    An item shorter than the window is one pattern; an item without words has none.
+    Every window of an item lies in one of its passages. An item shorter than
+    the window is one passage; an item without words has none.
     """
     def start():
-        def work(texts):
-            found = []
-            for text in texts:
-                words = words_of(text)
-                n = min(window, len(words))
-                found.append(list({b" ".join(words[i:i + n]) for i in range(len(words) - n + 1)}) if n else [])
-            return [found]
-        return work
+        def cut(text):
+            words = words_of(text)
+            starts = range(0, max(1, len(words) - window + 1), PASSAGE_WINDOWS) if words else ()
+            return list({b" ".join(words[a:a + PASSAGE_WINDOWS + window - 1]) for a in starts})
+        return lambda texts: [list(map(cut, texts))]
+
+    return (annotate(benchmark, start, "passages array<binary>", text_col=text_col, keep=[item_col])
+            .select(F.col(item_col).cast("string").alias("item"), F.explode("passages").alias("passage"))
+            .groupBy("passage").agg(F.sort_array(F.collect_set("item")).alias("items"))
+            .withColumn("n", F.size(F.split(F.decode("passage", "ISO-8859-1"), " "))))
+
+
+class PassageFinder:
+    """Finds windows of some passages, each given with the ids of its items, in lists of words."""
 
-    return (annotate(benchmark, start, "patterns array<binary>", text_col=text_col, keep=[item_col])
-            .select(F.col(item_col).alias("item_id"), F.explode("patterns").alias("pattern"))
-            .groupBy("pattern").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
+    def __init__(self, passages: list[tuple[bytes, list[str]]], window: int):
+        import ahocorasick
+
+        self.window, self.items = window, [items for _, items in passages]
+        seed = max(1, 2 * window // 5)
+        self.numbers: dict[bytes, int] = {}
+        stream, starts, seeds = [], [], {}
+        for passage, _ in passages:
+            words = passage.split()
+            starts.append(len(stream))
+            for at in range(0, max(1, len(words) - seed + 1), window - seed + 1):
+                seeds.setdefault(b" ".join(words[at:at + seed]), []).append(len(stream) + at)
+            stream.extend(self.numbers.setdefault(word, len(self.numbers)) for word in words)
+            stream.extend([-2] * window)
+        self.stream = np.array([-2] * window + stream, np.int32)
+        self.starts = np.array(starts, np.int64)
+        #: Words that must agree around a seed: the window, or all of a shorter passage.
+        self.needed = np.minimum(window, np.diff(np.append(self.starts, len(stream))) - window)
+        self.places = np.fromiter((at for places in seeds.values() for at in places), np.int64)
+        self.first = np.concatenate(([0], np.cumsum([len(places) for places in seeds.values()], dtype=np.int64)))
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for number, words in enumerate(seeds):
+            self.automaton.add_word(f" {words.decode('latin-1')} ", number)
+        self.automaton.make_automaton()
+        self.seed_words = np.fromiter((words.count(b" ") + 1 for words in seeds), np.int64, len(seeds))
+
+    def find(self, words: list[bytes]) -> tuple[np.ndarray, list[str]]:
+        """Which words lie in a window that occurs, and the sorted ids of the items that have one."""
+        hit, found = np.zeros(len(words), bool), set()
+        clean = b" " + b" ".join(words) + b" "
+        matches = list(self.automaton.iter(clean.decode("latin-1"))) if words and len(self.automaton) else []
+        if not matches:
+            return hit, []
+        ends, seeds = np.array(matches, np.int64).T
+        at = np.searchsorted(np.flatnonzero(np.frombuffer(clean, np.uint8) == 32), ends) - self.seed_words[seeds]
+        own = np.full(len(words) + 2 * self.window, -1, np.int32)
+        own[self.window:-self.window] = [self.numbers.get(word, -1) for word in words]
+        # Each match is compared with all places of its seed; the pairs are numbered through and taken in parts.
+        upto = np.cumsum(self.first[seeds + 1] - self.first[seeds])
+        cover = np.zeros(len(words) + 1, np.int64)
+        for a in range(0, int(upto[-1]), COMPARED):
+            pair = np.arange(a, min(a + COMPARED, upto[-1]))
+            match = np.searchsorted(upto, pair, "right")
+            place = self.places[self.first[seeds[match] + 1] - (upto[match] - pair)]
+            here = at[match]
+            agree = lambda steps: np.logical_and.accumulate(
+                own[(here + self.window)[:, None] + steps] == self.stream[(place + self.window)[:, None] + steps], axis=1).sum(1)
+            before, after = agree(-np.arange(1, self.window)), agree(np.arange(self.window))
+            passage = np.searchsorted(self.starts, place, "right") - 1
+            right = before + after >= self.needed[passage]
+            np.add.at(cover, (here - before)[right], 1)
+            np.add.at(cover, (here + after)[right], -1)
+            found.update(np.unique(passage[right]).tolist())
+        return np.cumsum(cover)[:-1] > 0, sorted({item for passage in found for item in self.items[passage]})
 
 
 def _spans_in_text(text: bytes, hit: np.ndarray) -> list[dict]:
@@ -63,32 +128,17 @@ def _spans_in_text(text: bytes, hit: np.ndarray) -> list[dict]:
 _RUN = "struct<first: int, last: int, start: int, end: int>"
 
 
-def _scan(docs: DataFrame, patterns: list[tuple[bytes, list[str]]], text_col: str,
+def _scan(docs: DataFrame, passages: list[tuple[bytes, list[str]]], window: int, text_col: str,
           keep: list[str] | None) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(patterns)
+    shared = docs.sparkSession.sparkContext.broadcast(passages)
 
     def start():
-        import ahocorasick
-
-        automaton = ahocorasick.Automaton()
-        for pattern, items in shared.value:
-            automaton.add_word(f" {pattern.decode('latin-1')} ", (pattern.count(b" ") + 1, items))
-        automaton.make_automaton()
+        finder = PassageFinder(shared.value, window)
 
         def scan(text):
             words = words_of(text)
-            clean = b" " + b" ".join(words) + b" "
-            matches = list(automaton.iter(clean.decode("latin-1"))) if words and len(automaton) else []
-            if not matches:
-                return len(words), 0, [], []
-            spaces = np.flatnonzero(np.frombuffer(clean, np.uint8) == 32)
-            ends = np.searchsorted(spaces, [end for end, _ in matches])
-            cover = np.zeros(len(words) + 1, np.int64)
-            np.add.at(cover, ends - [n for _, (n, _) in matches], 1)
-            np.add.at(cover, ends, -1)
-            hit = np.cumsum(cover)[:-1] > 0
-            items = sorted({item for _, (_, some) in matches for item in some})
-            return len(words), int(hit.sum()), items, _spans_in_text(text, hit)
+            hit, items = finder.find(words)
+            return len(words), int(hit.sum()), items, _spans_in_text(text, hit) if items else []
 
         return lambda texts: list(zip(*map(scan, texts), strict=True))
 
@@ -96,8 +146,8 @@ def _scan(docs: DataFrame, patterns: list[tuple[bytes, list[str]]], text_col: st
                     f"passages array<{_RUN}>", text_col=text_col, keep=keep)
 
 
-def _collected(windows: DataFrame) -> list[tuple[bytes, list[str]]]:
-    return [(bytes(r.pattern), list(r["items"])) for r in windows.collect()]
+def _collected(passages: DataFrame) -> list[tuple[bytes, list[str]]]:
+    return [(bytes(r.passage), list(r["items"])) for r in passages.select("passage", "items").collect()]
 
 
 def _united(runs: Column) -> Column:
@@ -112,25 +162,25 @@ def _united(runs: Column) -> Column:
     return F.aggregate(F.array_sort(runs), F.expr(f"cast(array() as array<{_RUN}>)"), add)
 
 
-def _scan_in_blocks(docs: DataFrame, windows: DataFrame, text_col: str, keep: list[str] | None) -> DataFrame:
-    """The result of one automaton of all windows, from one scan for each block of them.
+def _scan_in_blocks(docs: DataFrame, passages: DataFrame, blocks: int, window: int, text_col: str,
+                    keep: list[str] | None) -> DataFrame:
+    """The result of one automaton of all passages, from one scan for each block of them.
 
     Hits are kept by text, so equal texts share them.
     """
-    blocks = -(-windows.count() // MAX_PATTERNS)
     text = F.col(f"`{text_col}`").cast("string")
     keyed = docs.withColumn("__key", F.struct(F.xxhash64(text).alias("a"), F.hash(text).alias("b")))
     hits = None
     for block in range(blocks):
-        patterns = _collected(windows.where(F.pmod(F.xxhash64("pattern"), F.lit(blocks)) == block))
-        some = stored(_scan(keyed, patterns, text_col, ["__key"]).where("n_hit > 0").select("__key", "items", "passages")
+        some = _collected(passages.where(F.pmod(F.xxhash64("passage"), F.lit(blocks)) == block))
+        some = stored(_scan(keyed, some, window, text_col, ["__key"]).where("n_hit > 0").select("__key", "items", "passages")
                       .dropDuplicates(["__key"]), "benchmark-hits")
         hits = some if hits is None else hits.union(some)
     hits = (hits.groupBy("__key").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("__items"),
                                       _united(F.flatten(F.collect_list("passages"))).alias("__passages")))
     kept = None if keep is None else [*keep, "__key"]
     n_hit = F.aggregate("__passages", F.lit(0).cast("long"), lambda n, p: n + p["last"] - p["first"])
-    return (_scan(keyed, [], text_col, kept).join(hits, "__key", "left")
+    return (_scan(keyed, [], window, text_col, kept).join(hits, "__key", "left")
             .withColumn("n_hit", F.coalesce(n_hit, F.lit(0))).withColumn("items", F.coalesce("__items", "items"))
             .withColumn("passages", F.coalesce("__passages", "passages")).drop("__key", "__items", "__passages"))
 
@@ -145,13 +195,14 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     Null and empty texts have no words and no hits; an empty benchmark hits
     nothing; repeated items are found under each of their ids.
 
-    An automaton travels to every task, so it holds about MAX_PATTERNS windows
-    at most; a benchmark with more of them is searched for in blocks.
+    An automaton is built in every task, so it holds about MAX_WORDS benchmark
+    words at most, which is some 100,000 questions; a benchmark with more of
+    them is searched for in blocks.
     """
-    windows = item_windows(benchmark, window, item_col=item_col)
-    patterns = _collected(windows.limit(MAX_PATTERNS + 1))
-    found = _scan(docs, patterns, text_col, keep) if len(patterns) <= MAX_PATTERNS else _scan_in_blocks(
-        docs, stored(windows, "benchmark-windows"), text_col, keep)
+    passages = stored(item_passages(benchmark, window, item_col=item_col), "benchmark-passages")
+    blocks = -(-(passages.agg(F.sum("n")).first()[0] or 0) // MAX_WORDS)
+    found = (_scan(docs, _collected(passages), window, text_col, keep) if blocks <= 1
+             else _scan_in_blocks(docs, passages, blocks, window, text_col, keep))
     return found.withColumn("passages", F.transform("passages", lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end"))))
 
 

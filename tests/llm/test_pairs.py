@@ -62,9 +62,11 @@ def test_near_duplicate_groups_and_representatives(spark):
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("patterns", [decontamination.MAX_PATTERNS, 4])
-def test_benchmark_hits_equal_brute_force(spark, monkeypatch, patterns):
-    monkeypatch.setattr(decontamination, "MAX_PATTERNS", patterns)
+@pytest.mark.parametrize(("words_at_once", "windows", "compared"), [(decontamination.MAX_WORDS, 1000, 1000), (15, 2, 3)])
+def test_benchmark_hits_equal_brute_force(spark, monkeypatch, words_at_once, windows, compared):
+    monkeypatch.setattr(decontamination, "MAX_WORDS", words_at_once)
+    monkeypatch.setattr(decontamination, "PASSAGE_WINDOWS", windows)
+    monkeypatch.setattr(decontamination, "COMPARED", compared)
     rnd = random.Random(2)
     word = lambda: rnd.choice("alpha beta gamma delta été x9".split())
     items = [(i, " ".join(word() for _ in range(n))) for i, n in enumerate([3, 12, 4, 11, 0, 10])] + [(7, None), (1, "short item")]
@@ -94,6 +96,38 @@ def test_benchmark_hits_equal_brute_force(spark, monkeypatch, patterns):
         assert sum(len(words(r.text[p.start:p.end])) for p in r.passages) == r.n_hit
 
 
+def test_windows_found_through_seeds_equal_brute_force():
+    rnd = random.Random(5)
+    for _ in range(300):
+        window, letters = rnd.randrange(1, 12), [b"a", b"b", b"\xc3\xa9"][:rnd.randrange(1, 4)]
+        some = lambda n: [rnd.choice(letters) for _ in range(n)]
+        passages = [some(rnd.randrange(1, 30)) for _ in range(rnd.randrange(4))]
+        own = some(rnd.randrange(40))
+        hit, found = [False] * len(own), set()
+        for number, words in enumerate(passages):
+            n = min(window, len(words))
+            known = {tuple(words[a:a + n]) for a in range(len(words) - n + 1)}
+            for b in range(len(own) - n + 1):
+                if tuple(own[b:b + n]) in known:
+                    hit[b:b + n] = [True] * n
+                    found.add(str(number))
+        finder = decontamination.PassageFinder([(b" ".join(words), [str(i)]) for i, words in enumerate(passages)], window)
+        got, items = finder.find(own)
+        assert (got.tolist(), items) == (hit, sorted(found))
+
+
+def test_a_benchmark_of_100_000_questions_needs_one_automaton():
+    rnd = random.Random(6)
+    words = [f"word{i}".encode() for i in range(30_000)]
+    questions = [rnd.choices(words, k=37) for _ in range(100_000)]
+    assert sum(map(len, questions)) <= decontamination.MAX_WORDS
+    finder = decontamination.PassageFinder([(b" ".join(q), [str(i)]) for i, q in enumerate(questions)], 10)
+    text = rnd.choices(words, k=500) + questions[777][5:17] + rnd.choices(words, k=500)
+    hit, items = finder.find(text)
+    assert items == ["777"] and hit.sum() == 12 and hit[500:512].all()
+    assert finder.automaton.get_stats()["total_size"] < 150 * decontamination.MAX_WORDS
+
+
 def test_winnowing_keeps_the_rightmost_minimum_and_finds_shared_passages():
     rnd = random.Random(1)
     text = lambda n: "".join(rnd.choice("abcdefgh") for _ in range(n))
