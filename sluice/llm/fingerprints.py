@@ -3,7 +3,9 @@
 Every run of GRAM characters is hashed, and of every WINDOW consecutive hashes
 the smallest is kept with its position, the rightmost one if several are
 equal. Two texts that share a passage of at least GRAM + WINDOW - 1 characters
-therefore share a kept hash. Case (of ASCII letters) and white space are ignored.
+therefore share a kept hash. A short text has a narrower window, so that it still
+keeps about eight hashes; those of the full window are among them, so texts of any
+lengths can be compared. Case (of ASCII letters) and white space are ignored.
 """
 
 from __future__ import annotations
@@ -20,8 +22,10 @@ from pyspark.sql import functions as F
 from sluice.llm.batches import SLICE_BYTES, annotate
 from sluice.llm.tables import corpus_table
 
-GRAM = 32
-WINDOW = 64
+GRAM = 16
+WINDOW = 32
+#: Parts of a text that its window takes at most.
+SHORT_TEXT_WINDOWS = 4
 #: Documents that one range of ids holds at least, and the largest number of ranges.
 RANGE_ROWS, MAX_RANGES = 5_000, 10_000
 
@@ -29,7 +33,7 @@ RANGE_ROWS, MAX_RANGES = 5_000, 10_000
 def winnow(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Kept hashes (32 bits) and the positions of their first characters, in text order.
 
-    A text shorter than one gram is one gram; a text without characters has none.
+    A text shorter than one gram has grams of the largest power of two that fits; a text without characters has none.
     """
     points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     at = np.flatnonzero((points > 32) & (points != 160))
@@ -44,7 +48,7 @@ def winnow(text: str) -> tuple[np.ndarray, np.ndarray]:
     code = (code ^ code >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)
     # The lower half counts down, so that the smallest of equal hashes is the rightmost.
     best = code << np.uint64(32) | np.uint64(0xFFFFFFFF) - np.arange(len(code), dtype=np.uint64)
-    width = min(WINDOW, len(best))
+    width = min(WINDOW, max(1, len(best) // SHORT_TEXT_WINDOWS))
     span = 1
     while span < width:
         step = min(span, width - span)
@@ -118,19 +122,20 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 _EDITED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-           "near_edited double, near_next double")
+           "near_edited double, near_next double, positions array<int>")
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each document with its edited text and with its successor, which is the next row."""
     def read(row):
         text = (row[3] or b"").decode("utf-8", "replace")
-        hashes = winnow(text)[0]
-        return *row[:3], text, hashes, frozenset(hashes.tolist())
+        hashes, at = winnow(text)
+        return *row[:3], text, hashes, frozenset(hashes.tolist()), at
 
     def batch(rows):
         names = [column.split()[0] for column in _EDITED.split(", ")]
-        kinds = [{"long": pa.int64(), "string": pa.string(), "double": pa.float64()}[c.split()[1]] for c in _EDITED.split(", ")]
+        kinds = [{"long": pa.int64(), "string": pa.string(), "double": pa.float64(),
+                  "array<int>": pa.list_(pa.int32())}[c.split()[1]] for c in _EDITED.split(", ")]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
     before, out, size = None, [], 0
@@ -139,13 +144,13 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue  # a range is closed by one guest
         now = read(row)
         if before is not None and not before[1]:
-            _, _, doc_id, text, hashes, known = before
+            _, _, doc_id, text, hashes, known, at = before
             cut = len(text) // 4
             edited = text[:len(text) - cut] + now[3][:cut]
             changed = winnow(edited)[0]
             out.append((doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(), hashes.astype(">u4").tobytes().hex(),
                         changed.astype(">u4").tobytes().hex(), likeness(known, frozenset(changed.tolist())),
-                        likeness(known, now[5])))
+                        likeness(known, now[5]), at))
             size += len(text)
             if size > SLICE_BYTES:
                 yield batch(out)
@@ -159,7 +164,8 @@ def edited_document_fingerprints(spark: SparkSession, data_dir: str) -> DataFram
     """How fingerprints react to an edit: every document against itself with another ending.
 
     The last quarter of a text is replaced by the beginning of the next
-    document. A fingerprint is the hexadecimal form of the kept hashes.
+    document. A fingerprint is the hexadecimal form of the kept hashes;
+    ``positions`` says where in the text their characters begin.
     """
     docs = corpus_table(spark, data_dir, "documents").select(F.col("doc_id").alias("id"), "text")
     return (with_following(docs).withColumn("text", F.col("text").cast("binary")).mapInArrow(_compare, _EDITED))

@@ -137,7 +137,30 @@ def test_winnowing_keeps_the_rightmost_minimum_and_finds_shared_passages():
     hashes, at = fingerprints.winnow("z" * 200)
     assert len(set(hashes.tolist())) == 1
     assert at.tolist() == list(range(fingerprints.WINDOW - 1, 200 - fingerprints.GRAM + 1))
-    assert [len(fingerprints.winnow(t)[0]) for t in ("", " \n", "a", "a" * 31)] == [0, 0, 1, 1]
+    assert [len(fingerprints.winnow(t)[0]) for t in ("", " \n", "a", "ab" * (fingerprints.GRAM // 2))] == [0, 0, 1, 1]
+
+
+def test_kept_hashes_equal_brute_force():
+    rnd = random.Random(3)
+    for _ in range(200):
+        text = "".join(rnd.choice("ab") for _ in range(rnd.randrange(1, 300)))
+        size = max(k for k in (1, 2, 4, 8, fingerprints.GRAM) if k <= len(text))
+        grams = [fingerprints.winnow(text[i:i + size])[0][0] for i in range(len(text) - size + 1)]
+        width = min(fingerprints.WINDOW, max(1, len(grams) // fingerprints.SHORT_TEXT_WINDOWS))
+        kept = {max(range(a, a + width), key=lambda i: (-int(grams[i]), i)) for a in range(len(grams) - width + 1)}
+        hashes, at = fingerprints.winnow(text)
+        assert at.tolist() == sorted(kept)
+        assert hashes.tolist() == [grams[i] for i in sorted(kept)]
+
+
+def test_short_texts_are_like_their_edited_forms_and_unlike_others():
+    rnd = random.Random(4)
+    text = lambda n: "".join(rnd.choice("abcdefghijklmnop") for _ in range(n))
+    like = lambda a, b: fingerprints.likeness(*(frozenset(fingerprints.winnow(t)[0].tolist()) for t in (a, b)))
+    for n in range(60, 120):
+        own = text(n)
+        assert like(own, own[:n - n // 4] + text(n // 4)) > 0
+        assert like(own, text(n)) == 0
 
 
 def test_each_document_meets_its_successor_across_ranges(spark, monkeypatch):
