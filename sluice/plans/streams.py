@@ -34,6 +34,7 @@ from sluice.sources.tables import read_table, stream_table, table_path
 from sluice.streaming.corrections import WindowCorrections
 from sluice.streaming.phrases import PositionalIndex
 from sluice.streaming.running import RunningRows
+from sluice.streaming.silences import ALERTS, keyed_state_store, silence_alerts
 from sluice.streaming.sinks import UpsertLog, run_to_end
 from sluice.streaming.top_list import TopList
 from sluice.streaming.windows import open_windows
@@ -130,6 +131,21 @@ def session_watermark_stream(spark: SparkSession, data_dir: str, *,
     return spark.read.schema(out.schema).parquet(f"{root}/sessions").union(still_open)
 
 
+def sensor_silence_alerts(spark: SparkSession, data_dir: str, limit_s: int = 60, *,
+                          root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Alerts ``silent`` and ``back`` for sensors not heard for more than ``limit_s`` seconds of event time.
+
+    The watermark is 2 s behind the latest reading. A sensor still silent at the end
+    of the input has no ``back`` yet; it comes when the input goes on.
+    """
+    root = root or scratch_path(spark, "sensor_silence_alerts")
+    readings = stream_table(spark, data_dir, "sensor_readings", files_per_batch).where(F.col("ts").isNotNull())
+    timed = readings.withColumn("rt", event_time(F.col("ts"))).withWatermark("rt", "2 seconds")
+    with keyed_state_store(spark):
+        run_to_end(_sink(silence_alerts(timed, limit_s), f"{root}/alerts", f"{root}/_checkpoints/alerts"))
+    return spark.read.schema(ALERTS).parquet(f"{root}/alerts")
+
+
 def readings_count_changelog(spark: SparkSession, data_dir: str, *,
                              root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Withdraw/add changelog of each sensor's reading count, with the count carried from batch to batch."""
@@ -494,6 +510,16 @@ FROM sensor_readings WHERE ts IS NOT NULL
 GROUP BY id, CAST(floor(ts / 5) * 5 AS BIGINT)
 """
 
+SENSOR_SILENCE_ALERTS_DUCKDB = """
+WITH w AS (SELECT max(ts) - 2 AS mark FROM sensor_readings),
+r AS (SELECT DISTINCT id, ts FROM sensor_readings, w WHERE floor(ts / 5) * 5 + 5 <= mark),
+g AS (SELECT id, ts, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS next FROM r)
+SELECT id, 'silent' AS kind, make_timestamp((ts + 60) * 1000000) AS at, make_timestamp(ts * 1000000) AS last_heard
+FROM g, w WHERE next - ts > 60 OR (next IS NULL AND ts + 65 < mark)
+UNION ALL
+SELECT id, 'back', make_timestamp(next * 1000000), make_timestamp(ts * 1000000) FROM g WHERE next - ts > 60
+"""
+
 SESSION_WATERMARK_STREAM_DUCKDB = SESSION_EVENT_TIME_DUCKDB
 
 READINGS_COUNT_CHANGELOG_DUCKDB = """
