@@ -26,7 +26,9 @@ def _parentheses(depth: int) -> str:
     return r"\((?:" + _TEXT + inner + r")*+\)"
 
 
-_PAREN = _parentheses(5)
+#: Parentheses may be nested this deep inside a column list.
+NESTING = 40
+_PAREN = _parentheses(NESTING)
 NAME = r"(?:" + _BQ + r"|[^\s`'\"(),.]++)"
 
 # Statement up to the end of its column list, which is group 1; what follows is not read.

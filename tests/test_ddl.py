@@ -76,6 +76,8 @@ def test_a_statement_is_matched_once(spark):
     ("create table t )a int(", "unbalanced"),
     ("create table t (a int, PRIMARY KEY (a))", "table_constraint"),
     ("create table t (a int DEFAULT (f(g(1))), PRIMARY KEY (a))", "table_constraint"),
+    ("create table t (a int DEFAULT " + "(" * 39 + "1" + ")" * 39 + ", PRIMARY KEY (a))", "table_constraint"),
+    ("create table t (a int DEFAULT " + "(" * 5000, "unbalanced"),
     ("create table t (a varchar(99999999999))", "bad_column"),
     ("create table t (a int,)", "bad_column"),
     ("create table t ()", "bad_column"),
