@@ -31,7 +31,8 @@ from sluice.llm.tables import corpus_table, stored
 CLASSES = 32
 #: The most frequent words, each of which is a class of its own; the others share classes by their endings.
 OWN_CLASS = 12
-FEATURE_BITS = 13
+#: Rows of feature weights grow with the vocabulary, from 2^13 to 2^16: one for about eight distinct words.
+FEATURE_BITS = (13, 16)
 #: Most frequent words sent to every task (16 bytes each).
 SHARED_WORDS = 300_000
 STEP_TOKENS = 16_384
@@ -95,18 +96,22 @@ class ClassModel:
             found[i] = self.own[int(hashes[i])]
         return found
 
+    @property
+    def feature_bits(self) -> int:
+        return len(self.weights).bit_length() - 1
+
     def bias(self) -> np.ndarray:
         return np.log((self.class_tokens + 1) / (self.class_tokens + 1).sum()).astype(np.float32)
 
 
-def _features(hashes: np.ndarray, number: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def _features(hashes: np.ndarray, number: np.ndarray, lengths: np.ndarray, bits: int) -> np.ndarray:
     """Rows of weights for each token: by the last word, by the one before it, and by both."""
     word = hashes[number]
     place = np.arange(len(number)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     last = np.where(place > 0, np.roll(word, 1), _START)
     skip = np.where(place > 1, np.roll(word, 2), _START)
     mix = np.stack([last, skip * np.uint64(3) + np.uint64(1), (last ^ skip * np.uint64(5)) + np.uint64(2)])
-    return (mix * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
+    return (mix * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def _class_probability(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -148,7 +153,7 @@ def _train_pass(docs: DataFrame, model: ClassModel, text_col: str) -> np.ndarray
         def learn(texts):
             words, number, lengths = _tokens(texts)
             hashes = _hashes(words)
-            features, classes = _features(hashes, number, lengths), model.classes(words, hashes)[number]
+            features, classes = _features(hashes, number, lengths, model.feature_bits), model.classes(words, hashes)[number]
             for a in range(0, len(number), STEP_TOKENS):
                 step(features[:, a:a + STEP_TOKENS], classes[a:a + STEP_TOKENS])
 
@@ -177,13 +182,17 @@ def _train_pass(docs: DataFrame, model: ClassModel, text_col: str) -> np.ndarray
 def fit_language_model(training: DataFrame, *, text_col: str = "text", passes: int = PASSES) -> tuple[ClassModel, DataFrame]:
     """The model, and the stored counts of all words of the training texts."""
     counts = stored(count_words(training, text_col), "word-counts")
-    spread = sorted(((r.n, r.words) for r in counts.groupBy("n").agg(F.count("*").alias("words")).collect()), reverse=True)
+    # Words by frequency in steps of 1/16 of a power of two, which is at most 1,024 rows.
+    spread = (counts.groupBy(F.floor(F.log2("n") * 16).alias("step"))
+              .agg(F.min("n").alias("least"), F.count("*").alias("words"), F.sum("n").alias("tokens")).collect())
     least, words = 1 << 62, 0
-    for n, more in spread:
-        words += more
+    for r in sorted(spread, reverse=True):
+        words += r.words
         if words > SHARED_WORDS:
             break
-        least = n
+        least = r.least
+    distinct = sum(r.words for r in spread)
+    feature_bits = min(FEATURE_BITS[1], max(FEATURE_BITS[0], distinct.bit_length() - 3))
     frequent = counts.where(F.col("n") >= least).toPandas().sort_values(["n", "hash"], ascending=[False, True])
     own = frequent[:OWN_CLASS]
     tokens, vocabulary = np.zeros(CLASSES), np.zeros(CLASSES)
@@ -195,8 +204,8 @@ def fit_language_model(training: DataFrame, *, text_col: str = "text", passes: i
     hashes = frequent["hash"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     model = ClassModel(hashes[order], frequent["n"].to_numpy(np.int64)[order], {int(h): i for i, h in enumerate(hashes[:OWN_CLASS])},
-                       sum(n * more for n, more in spread), sum(more for _, more in spread), tokens, vocabulary,
-                       np.zeros((1 << FEATURE_BITS, CLASSES), np.float32))
+                       sum(r.tokens for r in spread), distinct, tokens, vocabulary,
+                       np.zeros((1 << feature_bits, CLASSES), np.float32))
     for _ in range(passes if len(hashes) else 0):
         model.weights = _train_pass(training, model, text_col)
     return model, counts
@@ -210,7 +219,7 @@ def _score_texts(model: ClassModel, texts: list[bytes | None], first_row: int) -
     shared = model.hashes[at] == hashes if len(model.hashes) else np.zeros(len(words), bool)
     log_count = np.where(shared, np.log10(model.counts[at] + 1.0), 0.0) if len(model.hashes) else np.zeros(len(words))
     within = -np.log10(model.class_tokens + model.class_words + 1)
-    features, token_class = _features(hashes, number, lengths), classes[number]
+    features, token_class = _features(hashes, number, lengths, model.feature_bits), classes[number]
     log_class = np.concatenate([
         np.log10(_class_probability(model.weights, model.bias(), features[:, a:a + STEP_TOKENS])[
             np.arange(min(STEP_TOKENS, len(number) - a)), token_class[a:a + STEP_TOKENS]]) for a in range(0, len(number), STEP_TOKENS)])

@@ -16,7 +16,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     """Texts with a 0/1 ``label``, at most ``per_class`` ids of each value.
 
     Ids are taken in the order of their hash, so the sample is the same for
-    the same labels. An id labelled twice counts by its largest label; null ids and
+    the same labels. Of documents with the same id, the first text in order is taken. An id labelled twice counts by its largest label; null ids and
     null labels are left out. Only the sampled ids, whose number is bounded,
     are sent to the tasks that read the documents.
     """
@@ -28,4 +28,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     chosen = (known.where("label = 1").orderBy(*order).limit(per_class)
               .union(known.where("label = 0").orderBy(*order).limit(per_class)))
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .join(F.broadcast(chosen), "id").select("id", "text", "label"))
+            .join(F.broadcast(chosen), "id").groupBy("id").agg(F.min("text").alias("text"), F.first("label").alias("label")))

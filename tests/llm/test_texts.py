@@ -162,6 +162,8 @@ def test_sample_takes_each_labelled_id_once(spark):
     labels = spark.createDataFrame([(0, 1), (0, 0), (1, 0), (2, None), (None, 1), (3, 0)], "doc_id long, toxic int")
     assert {(r.id, r.label) for r in labelled_sample(docs, labels, "toxic", 5).collect()} == {(0, 1), (1, 0), (3, 0)}
     assert labelled_sample(docs, labels, "toxic", 1).count() == 2
+    repeated = labelled_sample(docs.union(docs).union(docs.selectExpr("doc_id", "'z' AS text", *docs.columns[2:])), labels, "toxic", 5)
+    assert sorted((r.id, r.text) for r in repeated.collect()) == [(0, "a"), (1, "b"), (3, "z")]
 
 
 def test_toxicity_learns_word_parts(spark):
@@ -226,6 +228,8 @@ def test_language_model_scores_equal_word_counts_and_improve_on_them(spark, monk
         words = [*text.split(), "\n"]
         assert rows[i].n_tokens == len(words) and rows[i].n_known == sum(w in known for w in words)
         assert math.isclose(rows[i].unigram_score, sum(math.log10((known[w] + 1) / (total + size + 1)) for w in words))
+    features = np.random.default_rng(1).integers(0, len(model.weights), (3, 50))
+    assert np.allclose(language_model._class_probability(model.weights, model.bias(), features).sum(1), 1)
     held_out = [rows[i] for i in range(60, 80)]
     assert sum(r.score for r in held_out) > sum(r.unigram_score for r in held_out)
     empty = language_model.fit_language_model(docs.limit(0))
