@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from sluice.llm import bpe, language, language_model, licenses, privacy, quality, toxicity
