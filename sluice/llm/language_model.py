@@ -31,8 +31,8 @@ from sluice.llm.tables import corpus_table, stored
 CLASSES = 32
 #: The most frequent words, each of which is a class of its own; the others share classes by their endings.
 OWN_CLASS = 12
-#: Rows of feature weights grow with the vocabulary, from 2^13 to 2^16: one for about eight distinct words.
-FEATURE_BITS = (13, 16)
+#: Rows of feature weights grow with the vocabulary, from 2^13 to 2^15: one for about eight distinct words.
+FEATURE_BITS = (13, 15)
 #: Most frequent words sent to every task (16 bytes each).
 SHARED_WORDS = 300_000
 STEP_TOKENS = 16_384
