@@ -111,3 +111,13 @@ def test_bursts_are_cut_into_even_blocks(spark, keys):
     blocked = S.with_blocks(spark.createDataFrame(rows, "id string, t long"), keys, "t", 200)
     sizes = [r["count"] for r in blocked.groupBy(*keys, "_blk").count().collect()]
     assert sum(sizes) == len(rows) and max(sizes) <= 400 and len(sizes) <= 90
+
+
+@pytest.mark.parametrize("keys", [["id"], []])
+def test_placing_a_row_takes_few_steps_among_many_blocks(spark, keys):
+    """Rows are compared with a few block bounds each, not with all of them."""
+    df = spark.range(2000).select(F.lit("busy").alias("id"), F.col("id").alias("t"))
+    blocked = S.with_blocks(df, keys, "t", 20)
+    assert blocked.select("_blk").distinct().count() >= 90
+    plan = blocked._jdf.queryExecution().optimizedPlan().toString()
+    assert "_blk" in plan and "filter(" not in plan.split("Aggregate")[0] and plan.count("CASE WHEN") <= 10
