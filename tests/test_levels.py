@@ -8,6 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from sluice.operators import clocks
 from sluice.operators.clocks import clock_drift
 from sluice.operators.panes import sliding_totals
 from sluice.operators.tokens import token_table
@@ -92,3 +93,19 @@ def test_phrases_are_found_where_a_scan_finds_them(spark):
                 want.append((phrase, snippet, len(places), places[0]))
     assert run("extended") == run("at once") == sorted(want)
     assert PositionalIndex(f"{folder}/none").search(spark, phrases).count() == 0
+
+
+def test_clock_lines_read_fewer_points_at_each_step(spark, monkeypatch):
+    sizes = []
+
+    def stored(df, name):
+        out = df.localCheckpoint()
+        sizes.extend([out.count()] if name == "clock-points" else [])
+        return out
+
+    monkeypatch.setattr(clocks, "stored", stored)
+    rng = random.Random(3)
+    start = datetime.datetime(2026, 3, 14, 8, tzinfo=datetime.timezone.utc)
+    rows = [(i, f"s{i % 4}", int(start.timestamp()) + i, 1, start + datetime.timedelta(seconds=i + 3 * rng.random())) for i in range(2000)]
+    assert clocks.clock_drift(spark.createDataFrame(rows, READINGS)).count() == 4
+    assert sizes[0] == 2000 and len(sizes) > 2 and sum(sizes[1:]) < 2 * sizes[0]
