@@ -18,7 +18,7 @@ def levels_by_second(df: DataFrame, last_ts: int) -> DataFrame:
 
 def worst_window(df: DataFrame, level: int = 20, size_s: int = 3600, slide_s: int = 5, rows_per_block: int | None = None) -> DataFrame:
     """Per sensor, the sliding window with the most readings of at least ``level``; of several, the earliest."""
-    high = levels_by_second(df, 253_402_300_799).where(F.col("vc") >= level)
+    high = levels_by_second(df.where(F.col("vc") >= level), 253_402_300_799)
     steps = window_steps(high, ["id"], "ts", size_s, slide_s, {"sum_vc": F.col("vc")}, rows_per_block)
     worst = steps.groupBy("id").agg(F.max_by(F.struct("start", "ct", "sum_vc"), F.struct("ct", -F.col("start"))).alias("w"))
     return worst.select("id", F.timestamp_seconds("w.start").alias("window_start"), "w.ct", "w.sum_vc")

@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.operators import clocks
+from sluice.operators import clocks, levels
 from sluice.operators.clocks import clock_drift
 from sluice.operators.panes import sliding_totals
 from sluice.operators.tokens import token_table
@@ -109,3 +109,12 @@ def test_clock_lines_read_fewer_points_at_each_step(spark, monkeypatch):
     rows = [(i, f"s{i % 4}", int(start.timestamp()) + i, 1, start + datetime.timedelta(seconds=i + 3 * rng.random())) for i in range(2000)]
     assert clocks.clock_drift(spark.createDataFrame(rows, READINGS)).count() == 4
     assert sizes[0] == 2000 and len(sizes) > 2 and sum(sizes[1:]) < 2 * sizes[0]
+
+
+def test_worst_window_groups_high_readings_only(spark, monkeypatch):
+    seen = []
+    by_second = levels.levels_by_second
+    monkeypatch.setattr(levels, "levels_by_second", lambda df, last_ts: seen.append(df.agg(F.min("vc")).first()[0]) or by_second(df, last_ts))
+    readings = spark.createDataFrame([(1, "a", 7200, 25, AT), (2, "a", 7200, 3, AT), (3, "b", 7200, 19, AT)], READINGS)
+    assert [(r.id, r.ct, r.sum_vc) for r in levels.worst_window(readings).collect()] == [("a", 1, 25)]
+    assert seen == [25]
