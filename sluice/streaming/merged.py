@@ -78,7 +78,8 @@ class MergedReadings:
         rows.where("reason IS NOT NULL").select("reason", "record").write.mode("overwrite").parquet(f"{self.path}/rejects/{place}")
         fresh = rows.where("reason IS NULL").select("id", "ts", "vc").distinct().withColumn("day", F.floor(F.col("ts") / 86_400))
         same = ((F.col("n.id") == F.col("k.id")) & (F.col("n.ts") == F.col("k.ts")) & F.col("n.vc").eqNullSafe(F.col("k.vc")))
-        added = fresh.alias("n").join(self._known(spark, fresh, feed, batch_id).alias("k"), same, "left_anti")
+        earlier = not self.readings(spark).isEmpty()
+        added = fresh.alias("n").join(self._known(spark, fresh, feed, batch_id).alias("k"), same, "left_anti") if earlier else fresh
         # Evenly sized files, few for a day of few readings.
         added.hint("rebalance", F.col("day")).write.mode("overwrite").partitionBy("day").parquet(f"{self.path}/readings/{place}")
         rows.unpersist()

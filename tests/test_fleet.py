@@ -69,3 +69,16 @@ def test_a_batch_repeated_after_a_later_feed_counts_once(spark):
     merged.add("two", batch("b", "c"), 0)
     assert _rows(merged.totals(spark)) == want and [r[2] for r in want] == [1, 1, 1]
     assert merged.readings(spark).count() == 3
+
+
+def test_first_batch_is_not_compared_with_an_empty_table(spark, monkeypatch):
+    asked = []
+    known = MergedReadings._known
+    monkeypatch.setattr(MergedReadings, "_known", lambda self, spark, fresh, feed, batch: asked.append(batch) or known(self, spark, fresh, feed, batch))
+    merged = MergedReadings(scratch_path(spark, "first-batch"))
+    rows = spark.createDataFrame([("a", 10, 20)], "id string, ts bigint, vc int").select(
+        "*", F.lit(None).cast("string").alias("reason"), F.struct("id").alias("record"))
+    merged.add("readings", rows, 0)
+    assert asked == []
+    merged.add("readings", rows, 1)
+    assert asked == [1] and [(r.ct, r.sum_vc) for r in merged.totals(spark).collect()] == [(1, 20)]
