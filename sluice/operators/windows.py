@@ -30,10 +30,16 @@ def tumble(df: DataFrame, keys: Sequence[str], time: Column, size_s: float,
 
 def hop(df: DataFrame, keys: Sequence[str], time: Column, size_s: float, slide_s: float,
         aggregates: Sequence[Column]) -> DataFrame:
-    """Aggregate per key and sliding window (``size_s`` long, one starting every ``slide_s``)."""
+    """Aggregate per key and sliding window (``size_s`` long, one starting every ``slide_s``).
+
+    A task keeps a group for nearly every window of a reading. Grouping by the
+    start alone, not by start and end, keeps these groups small.
+    """
     w = F.window(time, interval(size_s), interval(slide_s))
-    out = df.where(time.isNotNull()).groupBy(*keys, w.alias("window")).agg(*aggregates)
-    return out.select(*keys, *_bounds(), *[c for c in out.columns if c not in (*keys, "window")])
+    out = (df.where(time.isNotNull()).withColumn("_window", w)
+           .groupBy(*keys, F.col("_window.start").alias("window_start")).agg(*aggregates))
+    end = F.timestamp_micros(F.unix_micros("window_start") + seconds_to_micros(size_s)).alias("window_end")
+    return out.select(*keys, "window_start", end, *[c for c in out.columns if c not in (*keys, "window_start")])
 
 
 def sessions(df: DataFrame, keys: Sequence[str], time: Column, gap_s: float,

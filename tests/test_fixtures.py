@@ -87,3 +87,11 @@ def test_first_of_each_null_keys(spark):
                                "seq long, id string, ts long, vc int, pt string")
     got = sorted((r.seq, r.pt) for r in relational.first_of_each(df, ["id", "ts", "vc"], "seq").collect())
     assert got == [(1, "y"), (2, "z")]
+
+
+def test_sliding_windows_are_grouped_by_their_start_alone(spark):
+    """Groups hold one time each, as a task keeps several for every reading."""
+    readings = spark.createDataFrame([("a", 1)], "id string, ts long")
+    plan = windows.hop(readings, ["id"], F.timestamp_seconds("ts"), 5, 2, [F.count("*").alias("ct")])._jdf.queryExecution().optimizedPlan()
+    grouped = next(line for line in plan.toString().splitlines() if "Aggregate" in line)
+    assert "window_start" in grouped and "window#" not in grouped.split("]")[0]
