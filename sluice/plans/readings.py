@@ -65,9 +65,9 @@ GROUP BY id, window(pt, '5 seconds')
 
 # Arrival-time sliding counts (6 s windows every 2 s) with the window start, in SQL.
 HOP_SQL_START = """
-SELECT id, window.start AS window_start, count(id) AS ct
-FROM readings
-GROUP BY id, window(pt, '6 seconds', '2 seconds')
+SELECT id, w.start AS window_start, count(id) AS ct
+FROM (SELECT id, window(pt, '6 seconds', '2 seconds') AS w FROM readings)
+GROUP BY id, w.start
 """
 
 
