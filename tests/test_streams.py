@@ -121,6 +121,17 @@ def test_top_list_after_every_reading(spark, folder, monkeypatch, block, blocks,
     assert _collect(found, found.columns) == sorted(want)
 
 
+def test_only_readings_of_keys_near_the_top_are_put_in_order(spark, folder, monkeypatch):
+    sizes, in_order = [], top_list.with_position
+    monkeypatch.setattr(top_list, "with_position", lambda df, *rest: sizes.append(df.count()) or in_order(df, *rest))
+    busy = "IF(id % 3 = 0, IF(id % 2 = 0, 'a', 'b'), CONCAT('s', id))"
+    table = top_list.TopList(f"{folder}/top", 2)
+    table.write(spark.range(3000).selectExpr("id AS seq", f"{busy} AS id"), 0)
+    assert 1000 <= max(sizes) < 1200
+    last = table.read(spark).where("is_add").groupBy("rank_no").agg(F.max_by(F.struct("id", "readings"), "seq").alias("e"))
+    assert _collect(last.select("rank_no", "e.*"), ["rank_no", "id", "readings"]) == [(1, "a", 500), (2, "b", 500)]
+
+
 @pytest.mark.parametrize("per_file", [120, 400])
 def test_window_counts_are_corrected_by_late_readings(spark, folder, per_file):
     rnd = random.Random(per_file)
