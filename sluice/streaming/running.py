@@ -17,13 +17,15 @@ into batches does not change the result as long as it arrives in order.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sluice.operators.sequence import frame_aggregates, running_totals
+from sluice.operators.sequence import frame_buckets, running_totals
 from sluice.streaming.sinks import BATCH_COLUMN, UpsertLog, run_to_end
 
 
@@ -65,6 +67,25 @@ class RunningRows:
             F.when(oldest, F.col("_total")).otherwise(F.coalesce(value, F.lit(0))).alias("step"),
             F.when(oldest, F.col("_known")).otherwise(value.isNotNull().cast("long")).alias("_is"))
 
+    def _framed(self, run: DataFrame) -> DataFrame:
+        """Add sum and count of each row's frame, and its values as ``recent`` where no later row of the bucket follows.
+
+        Frames are short, so their values are fetched from the rows before, which is much
+        cheaper than to aggregate or to collect them anew for every row.
+        """
+        size = self.preceding + 1
+        bucket = Window.partitionBy(self.key, "_bk").orderBy("n")
+        names = [f"_v{i}" for i in range(self.preceding, 0, -1)]
+        seen = frame_buckets(run, "n", self.preceding, self.rows_per_block).select(
+            "*", *[F.lag("_v", int(name[2:])).over(bucket).alias(name) for name in names], F.lead("n").over(bucket).isNull().alias("_last"))
+        values = [F.col(name) for name in [*names, "_v"]]
+        total = reduce(add, [F.coalesce(v, F.lit(0)) for v in values])
+        count = F.least("n", F.lit(size))
+        frame = F.slice(F.array(*[F.struct(v.alias("v")) for v in values]), -count.cast("int"), size)
+        return seen.where("NOT _halo").select(
+            *run.columns, F.when(F.coalesce(*values).isNotNull(), total).alias("frame_sum"), count.alias("frame_count"),
+            F.when(F.col("_last"), frame).alias("recent"))
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
         value = self.value.cast("long")
         rows = batch.select("*", F.lit(0).alias("_pos"), value.alias("_v"), F.lit(True).alias("_new"),
@@ -75,16 +96,10 @@ class RunningRows:
         run = running_totals(rows, [self.key], [*self.order, "_pos"],
                              {"n": ("sum", F.col("_one")), "total": ("sum", F.col("step")),
                               "known": ("sum", F.col("_is"))}, rows_per_block=self.rows_per_block)
-        last = F.struct(F.col("_v").alias("v"))
-        if self.preceding:
-            run = frame_aggregates(run, [self.key], "n", self.preceding, {
-                "recent": F.collect_list(last), "frame_sum": F.sum("_v"), "frame_count": F.count(F.lit(1))},
-                rows_per_bucket=self.rows_per_block)
-        else:
-            run = run.withColumn("recent", F.array(last))
+        run = self._framed(run) if self.preceding else run.withColumn("recent", F.array(F.struct(F.col("_v").alias("v"))))
         run = run.persist()
         self.result(run.where("_new")).write.mode("overwrite").parquet(f"{self.path}/rows/{BATCH_COLUMN}={batch_id}")
-        carry = run.groupBy(self.key).agg(F.max_by(F.struct("n", "total", "known", "recent"), "n").alias("s"))
+        carry = run.where("recent IS NOT NULL").groupBy(self.key).agg(F.max_by(F.struct("n", "total", "known", "recent"), "n").alias("s"))
         self._state(batch).write(carry.select(self.key, "s.*"), batch_id)
         run.unpersist()
 

@@ -71,6 +71,13 @@ def test_running_rows_independent_of_batch_cuts_and_blocks(spark, folder, per_fi
     assert _collect(got, ["seq", *values]) == want
 
 
+def test_values_are_gathered_for_the_last_row_of_a_key_alone(spark):
+    table = RunningRows("unused", "id", ["seq"], F.col("vc"), lambda df: df, "id string", preceding=2)
+    framed = table._framed(spark.createDataFrame([("a", n, n * 10) for n in range(1, 6)] + [("b", 1, None)], "id string, n long, _v long"))
+    gathered = framed.where("recent IS NOT NULL").select("id", "n", F.col("recent.v").alias("v"), "frame_sum", "frame_count")
+    assert sorted(map(tuple, gathered.collect())) == [("a", 5, [30, 40, 50], 120, 3), ("b", 1, [None], None, 1)]
+
+
 def test_a_repeated_batch_replaces_itself(spark, folder):
     table = RunningRows(f"{folder}/out", "id", ["seq"], F.col("vc"), lambda df: df.select("seq", "total"),
                         "seq long, total long")
