@@ -9,7 +9,7 @@ import pytest
 from sluice.plans import streams
 from sluice.schemas import READINGS
 from sluice.session import scratch_path
-from sluice.streaming.silences import silence_alerts
+from sluice.streaming.silences import keyed_state_store, silence_alerts
 
 LIMIT, DELAY, PANE = 20, 2, 5
 
@@ -62,3 +62,11 @@ def test_alerts_across_batches_and_restarts(spark):
 def test_limit_shorter_than_a_pane_is_refused(spark):
     with pytest.raises(ValueError):
         silence_alerts(spark.range(1), PANE - 1)
+
+
+def test_settings_of_the_state_store_hold_for_its_streams_only(spark):
+    counted = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    before = spark.conf.get(counted, None)
+    with keyed_state_store(spark):
+        assert spark.conf.get(counted) == "false"
+    assert spark.conf.get(counted, None) == before
