@@ -15,7 +15,7 @@ from sluice.schemas import READINGS, TOPIC_RECORDS
 from sluice.session import scratch_path
 from sluice.sources import topics
 from sluice.sources.tables import stream_files
-from sluice.streaming import sinks, top_list
+from sluice.streaming import corrections, sinks, top_list
 from sluice.streaming.running import RunningRows
 from sluice.streaming.sinks import UpsertLog
 
@@ -163,6 +163,18 @@ def test_window_counts_are_corrected_by_late_readings(spark, folder, per_file):
     assert _collect(found, found.columns) == sorted(want) and any(r[2] > 1 for r in want)
 
 
+def test_window_corrections_order_event_times_and_late_readings_only(spark, folder, monkeypatch):
+    sizes = []
+    for name in ("running_totals", "with_position"):
+        monkeypatch.setattr(corrections, name, lambda df, *rest, in_order=getattr(corrections, name), **options:
+                            sizes.append(df.count()) or in_order(df, *rest, **options))
+    table = corrections.WindowCorrections(f"{folder}/windows")
+    table.write(spark.range(3000).selectExpr("id AS seq", "CONCAT('s', id % 7) AS id", "IF(id % 300 = 299, 0, id DIV 100) AS ts"), 0)
+    assert 0 < max(sizes) < 100
+    last = table.read(spark).groupBy("id", "window_start").agg(F.max("ct").alias("ct"))
+    assert last.agg(F.sum("ct")).first()[0] == 3000
+
+
 READING_STREAMS = ["late_window_corrections", "top_sensors_changelog", "running_sum_upsert", "event_time_window_counts", "session_watermark_stream", "readings_count_changelog",
                    "tumble_count_stream", "hop_count_stream", "over_running_stream", "over_rows_stream", "insert_select_filtered", "proc_time_tumble_stream"]
 
