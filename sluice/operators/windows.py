@@ -8,6 +8,7 @@ combined map-side before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from sluice.functions.timing import interval, seconds_to_micros
 from sluice.operators.sequence import gap_sessions
 
+#: Scans among which the windows of a sliding aggregate are dealt out.
+MAX_TURNS = 4
+
 
 def _bounds(window_col: str = "window") -> list[Column]:
     return [F.col(f"{window_col}.start").alias("window_start"), F.col(f"{window_col}.end").alias("window_end")]
@@ -32,12 +36,16 @@ def hop(df: DataFrame, keys: Sequence[str], time: Column, size_s: float, slide_s
         aggregates: Sequence[Column]) -> DataFrame:
     """Aggregate per key and sliding window (``size_s`` long, one starting every ``slide_s``).
 
-    A task keeps a group for nearly every window of a reading. Grouping by the
-    start alone, not by start and end, keeps these groups small.
+    A task keeps a group for nearly every window of a reading. So that these groups stay
+    small, they are told apart by the start alone, and windows are dealt out in turn to up to
+    ``MAX_TURNS`` scans of the rows: each task then holds only its share of the windows.
     """
-    w = F.window(time, interval(size_s), interval(slide_s))
-    out = (df.where(time.isNotNull()).withColumn("_window", w)
-           .groupBy(*keys, F.col("_window.start").alias("window_start")).agg(*aggregates))
+    starts = (df.where(time.isNotNull()).withColumn("_window", F.window(time, interval(size_s), interval(slide_s)))
+              .withColumn("window_start", F.col("_window.start")).drop("_window"))
+    slide = seconds_to_micros(slide_s)
+    turns = min(-(-seconds_to_micros(size_s) // slide), MAX_TURNS)
+    turn = F.pmod(F.unix_micros("window_start"), F.lit(turns * slide))
+    out = reduce(DataFrame.unionAll, [starts.where(turn == i * slide) for i in range(turns)]).groupBy(*keys, "window_start").agg(*aggregates)
     end = F.timestamp_micros(F.unix_micros("window_start") + seconds_to_micros(size_s)).alias("window_end")
     return out.select(*keys, "window_start", end, *[c for c in out.columns if c not in (*keys, "window_start")])
 

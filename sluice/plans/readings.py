@@ -63,10 +63,14 @@ FROM readings
 GROUP BY id, window(pt, '5 seconds')
 """
 
-# Arrival-time sliding counts (6 s windows every 2 s) with the window start, in SQL.
+# Arrival-time sliding counts (6 s windows every 2 s) with the window start, in SQL. Every third
+# window starts where one has ended, so three series of windows side by side give all of them,
+# and a task holds the groups of one series only.
 HOP_SQL_START = """
 SELECT id, w.start AS window_start, count(id) AS ct
-FROM (SELECT id, window(pt, '6 seconds', '2 seconds') AS w FROM readings)
+FROM (SELECT id, window(pt, '6 seconds', '6 seconds', '0 seconds') AS w FROM readings
+      UNION ALL SELECT id, window(pt, '6 seconds', '6 seconds', '2 seconds') AS w FROM readings
+      UNION ALL SELECT id, window(pt, '6 seconds', '6 seconds', '4 seconds') AS w FROM readings)
 GROUP BY id, w.start
 """
 

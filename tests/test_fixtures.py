@@ -1,8 +1,10 @@
 """Small fixed inputs with known results: a few sensor readings, count windows and edge cases."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from sluice.functions.timing import event_time
@@ -95,3 +97,16 @@ def test_sliding_windows_are_grouped_by_their_start_alone(spark):
     plan = windows.hop(readings, ["id"], F.timestamp_seconds("ts"), 5, 2, [F.count("*").alias("ct")])._jdf.queryExecution().optimizedPlan()
     grouped = next(line for line in plan.toString().splitlines() if "Aggregate" in line)
     assert "window_start" in grouped and "window#" not in grouped.split("]")[0]
+
+
+@pytest.mark.parametrize("size, slide, most", [(5, 2, 1), (6, 2, 1), (20, 2, 3)])
+def test_a_task_holds_a_share_of_the_sliding_windows(spark, size, slide, most):
+    """A reading adds one group to a task where it lies in several windows, or few where it lies in many."""
+    readings = spark.createDataFrame([("a", 9), ("a", -3), (None, 9)], "id string, ts long").coalesce(1)
+    counts = windows.hop(readings, ["id"], F.timestamp_seconds("ts"), size, slide, [F.count("*").alias("ct")])
+    want = Counter((key, s, s + size) for key, ts in [("a", 9), ("a", -3), (None, 9)] for s in range(-40, 40, slide) if s <= ts < s + size)
+    assert _windows(counts) == {(*window, n) for window, n in want.items()}
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    per_task = windows.hop(readings.where("ts = 9 AND id = 'a'"), ["id"], F.timestamp_seconds("ts"), size, slide, [F.collect_set(task("ts")).alias("tasks")])
+    held = Counter(task for row in per_task.collect() for task in row.tasks)
+    assert len(held) > 1 and max(held.values()) <= most
