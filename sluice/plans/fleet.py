@@ -11,7 +11,7 @@ from sluice.plans.topics import _DISTINCT_DECODED_DUCKDB
 from sluice.session import scratch_path
 from sluice.sources import topics as TP
 from sluice.sources.lines import parse_lines
-from sluice.sources.tables import read_table, stream_table, table_path
+from sluice.sources.tables import read_table, stream_table, table_bytes, table_path
 from sluice.streaming.merged import MergedReadings
 
 _ROW = ("id", "ts", "vc", "reason")
@@ -44,6 +44,7 @@ def _topic_records(spark: SparkSession, data_dir: str, files: int | None = None,
 
 
 FEEDS = {"readings": _typed_readings, "lines": _lines, "topics": _topic_records}
+_FEED_TABLES = {"readings": "sensor_readings", "lines": "sensor_lines", "topics": "topic_records"}
 
 
 def fleet_level_totals(spark: SparkSession, data_dir: str, feeds: tuple[str, ...] = tuple(FEEDS), *,
@@ -52,9 +53,12 @@ def fleet_level_totals(spark: SparkSession, data_dir: str, feeds: tuple[str, ...
 
     A reading counts once, through whichever feed and however often it came.
     Run again with the same ``root``, the job reads what has arrived since.
+
+    Each feed is compared with what the feeds before it brought, so the largest
+    comes last: its readings are then looked at once, not again for every other feed.
     """
     merged = MergedReadings(root or scratch_path(spark, "fleet_level_totals"))
-    for feed in feeds:
+    for feed in sorted(feeds, key=lambda feed: table_bytes(spark, data_dir, _FEED_TABLES[feed])):
         merged.follow(feed, FEEDS[feed](spark, data_dir, files_per_batch))
     return merged.totals(spark)
 

@@ -82,3 +82,21 @@ def test_first_batch_is_not_compared_with_an_empty_table(spark, monkeypatch):
     assert asked == []
     merged.add("readings", rows, 1)
     assert asked == [1] and [(r.ct, r.sum_vc) for r in merged.totals(spark).collect()] == [(1, 20)]
+
+
+def test_largest_feed_is_compared_last(spark, monkeypatch):
+    folder, compared = scratch_path(spark, "fleet-order"), []
+    rows = [(f"s{i % 7}", 1000 + i, 20 + i % 5) for i in range(3000)]
+    odd = [("a", 1000, None), ("a", 1000, None), ("", 1000, 30), ("a", None, 30), (None, 1000, 30)]
+    spark.createDataFrame([(i, *r, AT) for i, r in enumerate(rows + odd)], READINGS).coalesce(1).write.parquet(f"{folder}/sensor_readings.parquet")
+    # The lines and payloads are made up for the test.
+    spark.createDataFrame([(1, "s0,1000,20", AT), (2, "b,1000,40", AT), (3, "b,1000,40", AT)], LINES).coalesce(1).write.parquet(
+        f"{folder}/sensor_lines.parquet")
+    spark.createDataFrame([(None, b"b,1000,40", topics.CSV_TOPIC, 0, 1, AT, 0)], TOPIC_RECORDS).coalesce(1).write.parquet(
+        f"{folder}/topic_records.parquet")
+    known = MergedReadings._known
+    monkeypatch.setattr(MergedReadings, "_known", lambda *given: compared.append(known(*given)) or compared[-1])
+    totals = fleet_level_totals(spark, folder)
+    assert totals.agg(F.sum("ct")).first()[0] == len(rows) + 2
+    assert {(r.id, r.ct, r.sum_vc) for r in totals.where("id IN ('', 'a', 'b')").collect()} == {("", 1, 30), ("b", 1, 40)}
+    assert len(compared) == 2 and max(df.where("feed = 'readings'").count() for df in compared) == 0
