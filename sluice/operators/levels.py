Sum the windows of worst_hour_by_sensor by stretches of time

Symptom: worst_hour_by_sensor shuffled far more than it read, as it worked out all changes of its sliding windows three times, twice only to count them.
Evidence: over 8,000,000 readings it wrote 667 MB of shuffle, 363 MB of it in the two runs that only counted.
Fix: windows are summed by sensor and stretch of a day. That bounds the rows in one place, so nothing is counted first, and changes at the same time are summed together without a grouping of their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1262 -> 632 s, shuffle 7.59 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.30 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 973 -> 872 MB; at 6 GB of input CPU 8191 -> 2789 s, shuffle 48.10 -> 15.26 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 1.79 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 1311 -> 559 s, shuffle 6.67 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.29 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -9,6 +9,9 @@ from sluice.operators.episodes import FAULT_CODES
 from sluice.operators.panes import window_steps
 from sluice.operators.sequence import with_next
 
+#: Length of a stretch of time in windows; one reading in so many is copied into a second stretch.
+STRETCH = 24
+
 
 def levels_by_second(df: DataFrame, last_ts: int) -> DataFrame:
     """Usable readings as ``id, ts, vc``, those of one second as one with their largest level."""
@@ -17,9 +20,18 @@ def levels_by_second(df: DataFrame, last_ts: int) -> DataFrame:
 
 
 def worst_window(df: DataFrame, level: int = 20, size_s: int = 3600, slide_s: int = 5, rows_per_block: int | None = None) -> DataFrame:
-    """Per sensor, the sliding window with the most readings of at least ``level``; of several, the earliest."""
+    """Per sensor, the sliding window with the most readings of at least ``level``; of several, the earliest.
+
+    Time is cut into stretches, and a reading goes to those in which a window that holds it starts: one, or two
+    near a border. So a sensor has a bounded number of panes to sum in order, however many readings it sent. A window
+    that starts outside a stretch may lack readings there; it is whole in its own and cannot win without them.
+    """
     high = levels_by_second(df.where(F.col("vc") >= level), 253_402_300_799)
-    steps = window_steps(high, ["id"], "ts", size_s, slide_s, {"sum_vc": F.col("vc")}, rows_per_block)
+    stretch_s = STRETCH * size_s
+    stretch = lambda second: F.floor(second / stretch_s)
+    stretches = F.array_distinct(F.array(stretch(F.col("ts") - size_s + 1), stretch(F.col("ts"))))
+    steps = window_steps(high.select("*", F.explode(stretches).alias("stretch")), ["id", "stretch"], "ts", size_s, slide_s,
+                         {"sum_vc": F.col("vc")}, rows_per_block, span_s=stretch_s + size_s)
     worst = steps.groupBy("id").agg(F.max_by(F.struct("start", "ct", "sum_vc"), F.struct("ct", -F.col("start"))).alias("w"))
     return worst.select("id", F.timestamp_seconds("w.start").alias("window_start"), "w.ct", "w.sum_vc")
 

@@ -20,11 +20,13 @@ from sluice.operators.sequence import running_totals, with_next
 
 
 def window_steps(df: DataFrame, keys: Sequence[str], ts: str, size_s: int, slide_s: int, sums: dict[str, Column],
-                 rows_per_block: int | None = None) -> DataFrame:
+                 rows_per_block: int | None = None, span_s: int | None = None) -> DataFrame:
     """Totals of sliding windows where they change: ``keys``, ``start`` in epoch seconds, ``ct`` and ``sums``.
 
     The totals hold for the windows from ``start`` up to the key's next ``start``. Windows are
     ``[start, start + size_s)`` for all multiples of ``slide_s``; rows without ``ts`` are left out.
+    Where several panes come in or drop out at once, the same totals come as often. If all rows of a
+    key are known to lie within ``span_s`` seconds, its changes need not be counted first.
     """
     pane_s = gcd(size_s, slide_s)
     pane = F.floor(F.col(ts) / pane_s) * pane_s
@@ -34,15 +36,17 @@ def window_steps(df: DataFrame, keys: Sequence[str], ts: str, size_s: int, slide
     after = lambda second: (F.floor(second / slide_s) + 1) * slide_s  # the first window that starts later
     moves = F.array(F.struct(after(F.col("_pane") - size_s).alias("start"), *names),
                     F.struct(after(F.col("_pane")).alias("start"), *[(-F.col(n)).alias(n) for n in names]))
-    changes = panes.select(*keys, F.inline(moves)).groupBy(*keys, "start").agg(*[F.sum(n).alias(n) for n in names])
-    totals = running_totals(changes, keys, ["start"], {f"_{n}": ("sum", F.col(n)) for n in names}, rows_per_block=rows_per_block)
+    most = None if span_s is None else 2 * (span_s // pane_s + 2)
+    totals = running_totals(panes.select(*keys, F.inline(moves)), keys, ["start"], {f"_{n}": ("sum", F.col(n)) for n in names},
+                            rows_per_block=rows_per_block, most_rows=most, ties_together=True)
     return totals.select(*keys, "start", *[F.col(f"_{n}").alias(n) for n in names])
 
 
 def sliding_totals(df: DataFrame, keys: Sequence[str], ts: str, size_s: int, slide_s: int, sums: dict[str, Column],
                    rows_per_block: int | None = None) -> DataFrame:
     """Every sliding window that holds a row: ``keys``, ``window_start``, ``window_end``, ``ct`` and ``sums``."""
-    steps = with_next(window_steps(df, keys, ts, size_s, slide_s, sums, rows_per_block), keys, "start", "_next", rows_per_block)
+    steps = window_steps(df, keys, ts, size_s, slide_s, sums, rows_per_block).distinct()
+    steps = with_next(steps, keys, "start", "_next", rows_per_block)
     starts = F.explode(F.sequence("start", F.col("_next") - slide_s, F.lit(slide_s).cast("long")))
     windows = steps.where("ct > 0").select(*keys, starts.alias("_start"), "ct", *sums)
     return windows.select(*keys, F.timestamp_seconds("_start").alias("window_start"),

@@ -53,15 +53,20 @@ def _placed(df: DataFrame, order: str, bounds: Column, most: int) -> DataFrame:
     return out.withColumn("_blk", F.when(F.col(order).isNull(), _FIRST_BLOCK).otherwise(F.col("_blk")).cast("long"))
 
 
-def with_blocks(df: DataFrame, keys: Sequence[str], order: str, rows_per_block: int | None = None) -> DataFrame:
+def with_blocks(df: DataFrame, keys: Sequence[str], order: str, rows_per_block: int | None = None,
+                most_rows: int | None = None) -> DataFrame:
     """Add ``_blk``, the block of each row of a busy key; null for all other keys.
 
     Blocks are cut at quantiles of each busy key, so a burst of rows is spread over
     several. Rows with equal ``order`` share a block. Without ``keys`` all rows
-    count as one busy key.
+    count as one busy key. Rows are not counted if no key can have more than
+    ``most_rows`` and a block holds as many.
     """
+    per_block = rows_per_block or DEFAULT_ROWS_PER_BLOCK
+    if keys and most_rows is not None and most_rows <= per_block:
+        return df.withColumn("_blk", F.lit(None).cast("long"))
     rows = df.agg(F.count(order)).first()[0]
-    target = max(rows_per_block or DEFAULT_ROWS_PER_BLOCK, rows // MAX_BLOCKS)
+    target = max(per_block, rows // MAX_BLOCKS)
     if rows <= target:
         return df.withColumn("_blk", F.lit(None if keys else 0).cast("long"))
     if keys:
@@ -92,17 +97,18 @@ def _attach(rows: DataFrame, small: DataFrame, on: Sequence[str]) -> DataFrame:
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    measures: dict[str, tuple[str, Column]], inclusive: bool = True,
-                   rows_per_block: int | None = None) -> DataFrame:
+                   rows_per_block: int | None = None, most_rows: int | None = None, ties_together: bool = False) -> DataFrame:
     """Add running ``sum`` or ``max`` columns per key, in ``order``.
 
     ``measures`` maps an output name to ``("sum" | "max", expression)``. With
     ``inclusive`` the row itself counts; otherwise only rows strictly before it.
     The first ``order`` column must be an integer (or a timestamp cast to long);
-    the rest break ties.
+    the rest break ties. With ``ties_together``, rows that still tie all get the value
+    after the last of them. ``most_rows`` bounds the rows of a key, if that is known.
     """
     keys, order = list(keys), list(order)
     base = df.select("*", *[expr.alias(f"_m_{n}") for n, (_, expr) in measures.items()])
-    blocked = with_blocks(base, keys, order[0], rows_per_block)
+    blocked = with_blocks(base, keys, order[0], rows_per_block, most_rows)
     agg_of = {"sum": F.sum, "max": F.max}
     stats = blocked.where(F.col("_blk").isNotNull()).groupBy(*keys, "_blk").agg(
         *[agg_of[kind](f"_m_{n}").alias(f"_b_{n}") for n, (kind, _) in measures.items()])
@@ -111,7 +117,8 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                            *[agg_of[kind](f"_b_{n}").over(before).alias(f"_o_{n}")
                              for n, (kind, _) in measures.items()])
     joined = _attach(blocked, offsets, [*keys, "_blk"])
-    inner = Window.partitionBy(*keys, "_blk").orderBy(*order).rowsBetween(_UNBOUNDED, 0 if inclusive else -1)
+    ordered = Window.partitionBy(*keys, "_blk").orderBy(*order)
+    inner = ordered.rangeBetween(_UNBOUNDED, 0) if ties_together else ordered.rowsBetween(_UNBOUNDED, 0 if inclusive else -1)
     out = []
     for n, (kind, _) in measures.items():
         local = agg_of[kind](f"_m_{n}").over(inner)

@@ -118,3 +118,34 @@ def test_worst_window_groups_high_readings_only(spark, monkeypatch):
     readings = spark.createDataFrame([(1, "a", 7200, 25, AT), (2, "a", 7200, 3, AT), (3, "b", 7200, 19, AT)], READINGS)
     assert [(r.id, r.ct, r.sum_vc) for r in levels.worst_window(readings).collect()] == [("a", 1, 25)]
     assert seen == [25]
+
+
+@pytest.mark.parametrize("rows_per_block", [None, 7])
+def test_worst_window_across_borders_of_time(spark, rows_per_block):
+    rng = random.Random(5)
+    rows = [(rng.choice(["a", "b", "", None]), rng.choice([None, -3, *range(2000)]), rng.choice([None, -1, 65535, 5, 20, 21, 90])) for _ in range(700)]
+    rows += [("a", ts, 30) for ts in range(470, 490)] + [("b", ts, 30) for ts in (*range(100, 118), *range(1000, 1018))]  # a border at 480; a tie
+    readings = spark.createDataFrame([(i, *r, AT) for i, r in enumerate(rows + rows[::3])], "seq long, id string, ts long, vc int, pt timestamp")
+    want = set()
+    for key in ("a", "b", "", None):
+        high = {}
+        for other, ts, vc in rows:
+            if other == key and ts is not None and ts >= 0 and vc not in (None, -1, 65535) and vc >= 20:
+                high[ts] = max(vc, high.get(ts, 0))
+        windows = [(sum(s <= t < s + 20 for t in high), -s, sum(v for t, v in high.items() if s <= t < s + 20)) for s in range(-20, 2000, 5)]
+        ct, start, total = max(windows)
+        want.add((key, -start, ct, total))
+    found = levels.worst_window(readings, size_s=20, rows_per_block=rows_per_block).select("id", F.unix_seconds("window_start"), "ct", "sum_vc")
+    assert {tuple(r) for r in found.collect()} == want
+
+
+def test_worst_window_is_planned_without_reading_anything(spark):
+    readings = spark.createDataFrame([(1, "a", 7200, 25, AT)], READINGS)
+    context = spark.sparkContext
+    context.setJobGroup("plan-worst-window", "")
+    try:
+        worst = levels.worst_window(readings)
+        assert not context.statusTracker().getJobIdsForGroup("plan-worst-window")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert [(r.id, r.ct, r.sum_vc) for r in worst.collect()] == [("a", 1, 25)]
