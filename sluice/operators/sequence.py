Count the rows of busy keys in one pass for over_running_stream

Symptom: over_running_stream read its readings once to count them all and again to find sensors with too many for one block.
Evidence: over 8,000,000 readings it read 32,001,610 rows: two counts, the running sums, and the finished table.
Fix: rows are counted by key once, and both the total and the largest count come from that. Other jobs that need the rows of a key in order gain the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1179 -> 1110 s, shuffle 2.65 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 12.30 -> 4.84 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6146 -> 5020 s, shuffle 15.95 -> 13.59 GB, spill 2.86 -> 1.91 GB, read 70.57 -> 28.71 GB, longest task 35 -> 24 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1146 -> 1054 s, shuffle 2.52 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 4.66 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -65,18 +65,13 @@ def with_blocks(df: DataFrame, keys: Sequence[str], order: str, rows_per_block:
     per_block = rows_per_block or DEFAULT_ROWS_PER_BLOCK
     if keys and most_rows is not None and most_rows <= per_block:
         return df.withColumn("_blk", F.lit(None).cast("long"))
-    rows = df.agg(F.count(order)).first()[0]
+    counts = df.groupBy(*keys).agg(F.count(order).alias("_n"))
+    rows, most = (n or 0 for n in counts.agg(F.sum("_n"), F.max("_n")).first())
     target = max(per_block, rows // MAX_BLOCKS)
-    if rows <= target:
+    if most <= target:
         return df.withColumn("_blk", F.lit(None if keys else 0).cast("long"))
-    if keys:
-        busy = df.groupBy(*keys).agg(F.count(order).alias("_n")).where(F.col("_n") > target)
-        most = busy.agg(F.max("_n")).first()[0] or 0
-    else:
-        most = rows
+    busy = counts.where(F.col("_n") > target)
     blocks = min(-(-most // target), MAX_CUTS)
-    if blocks < 2:
-        return df.withColumn("_blk", F.lit(None).cast("long"))
     if not keys:
         cuts = F.array(*map(F.lit, df.agg(_bounds(order, blocks)).first()[0]))
         return _placed(df, order, cuts, blocks)

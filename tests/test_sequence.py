@@ -121,3 +121,16 @@ def test_placing_a_row_takes_few_steps_among_many_blocks(spark, keys):
     assert blocked.select("_blk").distinct().count() >= 90
     plan = blocked._jdf.queryExecution().optimizedPlan().toString()
     assert "_blk" in plan and "filter(" not in plan.split("Aggregate")[0] and plan.count("CASE WHEN") <= 10
+
+
+def test_busy_keys_are_found_in_one_pass(spark, monkeypatch):
+    rows = [(i, None if i % 2 else f"k{i % 10}") for i in range(600)]
+    df = spark.createDataFrame(rows, "t long, id string")
+    asked, first = [], type(df).first
+    monkeypatch.setattr(type(df), "first", lambda self: asked.append(self) or first(self))
+    assert S.with_blocks(df, ["id"], "t", 400).where("_blk IS NOT NULL").isEmpty() and len(asked) == 1
+    blocked = S.with_blocks(df, ["id"], "t", 100)
+    assert len(asked) == 2
+    assert {r.id: r.n for r in blocked.groupBy("id").agg(F.count_distinct("_blk").alias("n")).collect()} == {
+        None: 3, "k0": 0, "k2": 0, "k4": 0, "k6": 0, "k8": 0}
+    assert S.with_blocks(df.limit(0), ["id"], "t", 100).isEmpty()
