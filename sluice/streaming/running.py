Keep fewer columns of running rows in over_running_stream

Symptom: over_running_stream shuffled and kept helper columns of every reading, and a list for each of them, though only the last reading of a sensor needs one.
Evidence: for 8,000,000 readings, 468 MB of kept rows were read for the table and again for the sums carried on, after a shuffle of 275 MB.
Fix: helper columns are dropped before rows are kept, and the list is made only where sums are carried on. Other running streams gain the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1179 -> 1110 s, shuffle 2.65 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 12.30 -> 4.84 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6146 -> 5020 s, shuffle 15.95 -> 13.59 GB, spill 2.86 -> 1.91 GB, read 70.57 -> 28.71 GB, longest task 35 -> 24 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1146 -> 1054 s, shuffle 2.52 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 4.66 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -95,11 +95,11 @@ class RunningRows:
             rows = rows.unionByName(self._carried(batch, batch_id), allowMissingColumns=True)
         run = running_totals(rows, [self.key], [*self.order, "_pos"],
                              {"n": ("sum", F.col("_one")), "total": ("sum", F.col("step")),
-                              "known": ("sum", F.col("_is"))}, rows_per_block=self.rows_per_block)
-        run = self._framed(run) if self.preceding else run.withColumn("recent", F.array(F.struct(F.col("_v").alias("v"))))
-        run = run.persist()
+                              "known": ("sum", F.col("_is"))}, rows_per_block=self.rows_per_block).drop("_pos", "_one", "_is")
+        run = (self._framed(run) if self.preceding else run).persist()
         self.result(run.where("_new")).write.mode("overwrite").parquet(f"{self.path}/rows/{BATCH_COLUMN}={batch_id}")
-        carry = run.where("recent IS NOT NULL").groupBy(self.key).agg(F.max_by(F.struct("n", "total", "known", "recent"), "n").alias("s"))
+        last = run.where("recent IS NOT NULL") if self.preceding else run.withColumn("recent", F.array(F.struct(F.col("_v").alias("v"))))
+        carry = last.groupBy(self.key).agg(F.max_by(F.struct("n", "total", "known", "recent"), "n").alias("s"))
         self._state(batch).write(carry.select(self.key, "s.*"), batch_id)
         run.unpersist()
 

@@ -89,6 +89,16 @@ def test_a_repeated_batch_replaces_itself(spark, folder):
     assert _collect(table.read(spark), ["seq", "total"]) == want and len(want) == 6
 
 
+def test_rows_are_kept_without_helper_columns(spark, folder):
+    kept = []
+    table = RunningRows(f"{folder}/out", "id", ["seq"], F.col("vc"), lambda df: kept.append(set(df.columns)) or df.select("seq", "known", "total"),
+                        "seq long, known long, total long")
+    for batch_id, rows in enumerate([[(1, None, 1, None, None), (2, "", 1, 5, None)], [(3, None, 1, 7, None), (4, "", 1, None, None)]]):
+        table.write(spark.createDataFrame(rows, "seq long, id string, ts long, vc int, pt timestamp"), batch_id)
+    assert _collect(table.read(spark), ["seq", "known", "total"]) == [(1, 0, 0), (2, 1, 5), (3, 1, 7), (4, 1, 5)]
+    assert not any(columns & {"_pos", "_one", "_is", "recent"} for columns in kept)
+
+
 def test_state_of_a_batch_is_that_of_its_keys(spark, folder, monkeypatch):
     monkeypatch.setattr(sinks, "FOLD_EVERY", 3)
     table = RunningRows(f"{folder}/out", "id", ["seq"], F.col("vc"), lambda df: df.select("seq", "id", "total"), "seq long, id string, total long")
